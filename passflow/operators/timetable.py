@@ -23,7 +23,7 @@ def timetable_legs(stop_calls: DataFrame) -> DataFrame:
     (a plain ``lead`` would bridge it). Legs whose departure or arrival
     contains '-' drop. Equal legs of different runs all stay.
     """
-    calls = stop_calls.select("lcxh", "xh", "cz_id", "arr_time", "dep_time").distinct()
+    calls = stop_calls.distinct()
     a = calls.select(F.col("lcxh").alias("run_id"), F.col("xh").alias("stop_no"),
                      decimal_id("cz_id").alias("start_station_id"),
                      F.col("dep_time").alias("departure_time"))
