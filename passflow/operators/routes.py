@@ -76,9 +76,11 @@ def k_shortest_routes(pairs: DataFrame, edges: DataFrame, k: int | None = None,
             .where(F.col("origin").isNotNull() & F.col("destination").isNotNull()
                    & (F.col("origin") != F.col("destination")))
             .distinct())
-    # An explicit partition count keeps adaptive execution from packing all
-    # origins of this small input into one search task.
-    return (todo.repartition(_search_tasks(spark), "origin")
+    # The pair list is tiny next to the search work it drives, so adaptive
+    # execution would pack it into one partition. A range partitioning on
+    # origin with an explicit count spreads the pairs evenly over the search
+    # tasks and is never coalesced; it also clusters each origin in one task.
+    return (todo.repartitionByRange(_search_tasks(spark), "origin")
             .groupBy("origin").applyInPandas(search, RAW_ROUTES))
 
 
