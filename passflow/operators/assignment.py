@@ -179,6 +179,11 @@ def _grain_rollup(fine: DataFrame, keys: Sequence[str], measures: Sequence[str],
     aligned to midnight UTC, so a finest window lies inside exactly one
     window of every grain."""
     g = F.col("granularity")
+    if len(granularities) == 1:
+        only = granularities[0]
+        return fine.select("start_time", F.timestamp_seconds(F.unix_seconds("start_time") + only * 60).alias("end_time"),
+                           *keys, *measures, utc_date("start_time").alias("ds"),
+                           F.lit(only).cast("int").alias("granularity"))
     rolled = (fine.withColumn("granularity", F.explode(F.array(*[F.lit(x) for x in granularities])))
               .withColumn("start_time", F.timestamp_seconds(
                   F.floor(F.unix_seconds("start_time") / (g * 60)) * g * 60)))

@@ -14,10 +14,13 @@ assignment later needs one join, one multiplication and one aggregate.
 
 from __future__ import annotations
 
+import hashlib
+
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from passflow.functions.joins import require_small
 from passflow.operators.search import Graph, routes_from
@@ -32,16 +35,16 @@ RAW_ROUTES = T.StructType([
     T.StructField("transfers", T.ArrayType(T.BooleanType())),
 ])
 
-_GRAPHS: dict[int, Graph] = {}
+_GRAPHS: dict[str, Graph] = {}
 
 
-def _graph(token: int, payload) -> Graph:
-    g = _GRAPHS.get(token)
+def _graph(key: str, payload) -> Graph:
+    g = _GRAPHS.get(key)
     if g is None:
         src, dst, cost, kind = payload
         g = Graph(src, dst, cost, kind)
         _GRAPHS.clear()
-        _GRAPHS[token] = g
+        _GRAPHS[key] = g
     return g
 
 
@@ -49,41 +52,86 @@ def _search_tasks(spark) -> int:
     return max(int(spark.sparkContext.defaultParallelism) * 2, 1)
 
 
-def k_shortest_routes(pairs: DataFrame, edges: DataFrame, k: int | None = None,
-                      params: FlowParams = DEFAULT) -> DataFrame:
-    """Up to ``k`` loopless least-cost routes for every (origin, destination)
-    of ``pairs``, in ascending (raw_cost, nodes) order, numbered by
-    ``route_rank`` from 1. Unreachable pairs and pairs of one station give no
-    row. ``transfers`` flags the transfer edges of each route.
-    """
-    k = params.k if k is None else k
-    spark = pairs.sparkSession
+def edge_payload(edges: DataFrame, params: FlowParams = DEFAULT):
+    """The search graph as plain lists, after checking its size, and a
+    fingerprint of its content."""
     small = edges.select("from_id", "to_id", "cost", "is_transfer")
     require_small(small, params.max_network_rows, "network edges")
-    rows = small.collect()
-    payload = ([r[0] for r in rows], [r[1] for r in rows], [r[2] for r in rows],
-               [bool(r[3]) for r in rows])
-    token = hash((tuple(payload[0]), tuple(payload[1]), tuple(payload[2]), tuple(payload[3])))
+    rows = sorted((int(r[0]), int(r[1]), int(r[2]), bool(r[3])) for r in small.collect())
+    payload = ([r[0] for r in rows], [r[1] for r in rows], [r[2] for r in rows], [r[3] for r in rows])
+    digest = hashlib.sha1(repr(rows).encode()).hexdigest()
+    return payload, digest
+
+
+def _run_search(todo: DataFrame, payload, key: str, k: int, every_target: bool) -> DataFrame:
+    spark = todo.sparkSession
     shared = spark.sparkContext.broadcast(payload)
 
     def search(pdf: pd.DataFrame) -> pd.DataFrame:
-        g = _graph(token, shared.value)
+        g = _graph(key, shared.value)
         origin = int(pdf["origin"].iloc[0])
-        out = list(routes_from(g, origin, pdf["destination"].tolist(), k))
+        targets = g.nodes if every_target else pdf["destination"].tolist()
+        out = list(routes_from(g, origin, targets, k))
         return pd.DataFrame(out, columns=[f.name for f in RAW_ROUTES.fields])
 
-    todo = (pairs.select("origin", "destination")
-            .where(F.col("origin").isNotNull() & F.col("destination").isNotNull()
-                   & (F.col("origin") != F.col("destination")))
-            .distinct())
     # The pair list is tiny next to the search work it drives, so adaptive
     # execution would pack it into one partition. A range partitioning on
-    # origin with an explicit count spreads the pairs evenly over the search
+    # origin with an explicit count spreads the work evenly over the search
     # tasks and is never coalesced; it also clusters each origin in one task.
     return (todo.repartitionByRange(_search_tasks(spark), "origin")
             .groupBy("origin").applyInPandas(search, RAW_ROUTES))
 
 
+def k_shortest_routes(pairs: DataFrame, edges: DataFrame, k: int | None = None,
+                      params: FlowParams = DEFAULT) -> DataFrame:
+    """Up to ``k`` loopless least-cost routes for every (origin, destination)
+    of ``pairs``, in ascending (raw_cost, nodes) order, numbered by
+    ``route_rank`` from 1. Unreachable pairs and pairs of one station give no
+    row. ``transfers`` flags the transfer edges of each route.
+    """
+    k = params.k if k is None else k
+    payload, digest = edge_payload(edges, params)
+    todo = (pairs.select("origin", "destination")
+            .where(F.col("origin").isNotNull() & F.col("destination").isNotNull()
+                   & (F.col("origin") != F.col("destination")))
+            .distinct())
+    return _run_search(todo, payload, digest, k, every_target=False)
+
+
+def all_pairs_routes(edges: DataFrame, k: int | None = None, params: FlowParams = DEFAULT) -> DataFrame:
+    """``k_shortest_routes`` for every ordered pair of nodes of the graph.
+
+    Each task takes whole origins and searches every other node as a target,
+    so the quadratic pair list is never materialised.
+    """
+    k = params.k if k is None else k
+    payload, digest = edge_payload(edges, params)
+    origins = (edges.select(F.col("from_id").alias("origin"))
+               .unionByName(edges.select(F.col("to_id").alias("origin")))
+               .distinct().withColumn("destination", F.lit(None).cast("int")))
+    return _run_search(origins, payload, digest, k, every_target=True)
+
+
+def stored_routes(edges: DataFrame, store: str, k: int | None = None,
+                  params: FlowParams = DEFAULT) -> DataFrame:
+    """All-pairs routes of a network from a table stored under ``store``.
+
+    The table's folder is named after a fingerprint of the edge list and
+    ``k``, so it is searched once per network and reused by every later
+    assignment; a changed network gets a new folder.
+    """
+    k = params.k if k is None else k
+    _, digest = edge_payload(edges, params)
+    path = f"{store.rstrip('/')}/k{k}-{digest[:20]}"
+    spark = edges.sparkSession
+    try:
+        return spark.read.schema(RAW_ROUTES).parquet(path + "/routes")
+    except AnalysisException:
+        pass
+    all_pairs_routes(edges, k, params).write.mode("overwrite").parquet(path + "/routes")
+    return spark.read.schema(RAW_ROUTES).parquet(path + "/routes")
+
+
 def shortest_routes(k_routes: DataFrame) -> DataFrame:
     """The least-cost route of each pair: rank 1 of the K-route search."""
     return (k_routes.where(F.col("route_rank") == 1)

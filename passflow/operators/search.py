@@ -49,6 +49,7 @@ class Graph:
             lst.sort()
         self.out = out
         self.inc = inc
+        self.nodes = sorted(set(out) | set(inc))
         self.kind = kind
         self.cost = best
         self._to_target: dict[int, dict[int, int]] = {}

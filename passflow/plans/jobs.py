@@ -145,10 +145,7 @@ def store_dimension(spark: SparkSession, df: DataFrame, lake: Lake, name: str) -
 def build_route_table(spark: SparkSession, network: Network, lake: Lake) -> DataFrame:
     """Search routes for every ordered station pair once and store the
     corrected route table for the daily assignment."""
-    from passflow.operators.network import station_pairs
-
-    found = cut_lineage(R.k_shortest_routes(station_pairs(network.stations), network.edges,
-                                            params=network.params))
+    found = cut_lineage(R.all_pairs_routes(network.edges, params=network.params))
     save_routes(R.correct_routes(found, network.params), lake.routes)
     return load_routes(spark, lake.routes)
 

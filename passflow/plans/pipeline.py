@@ -24,7 +24,7 @@ from passflow.operators import stations as S
 from passflow.operators import timetable as TT
 from passflow.operators import trips as P
 from passflow.params import DEFAULT, FlowParams
-from passflow.session import cut_lineage
+from passflow.session import cut_lineage, lake_root
 from passflow.sources.tables import RawTables
 
 
@@ -88,7 +88,9 @@ class Network:
 
     @cached_property
     def edges(self) -> DataFrame:
-        return N.network_edges(self.ride_edges, self.transfer_edges, self.params)
+        """The search graph, materialised once: the route search, its size
+        check and the leg lookup all read it."""
+        return cut_lineage(N.network_edges(self.ride_edges, self.transfer_edges, self.params))
 
     @cached_property
     def train_operations(self) -> DataFrame:
@@ -98,21 +100,33 @@ class Network:
     def departure_slots(self) -> DataFrame:
         return TT.departure_slots(self.train_operations, self.params.granularities)
 
-    def search(self, pairs: DataFrame) -> "RouteSet":
-        return RouteSet(self, pairs)
+    def search(self, pairs: DataFrame, store: str | None = None) -> "RouteSet":
+        return RouteSet(self, pairs, store)
 
 
 class RouteSet:
-    """K routes, corrected routes, shares and legs for a set of pairs."""
+    """K routes, corrected routes, shares and legs for a set of pairs.
 
-    def __init__(self, network: Network, pairs: DataFrame):
+    With ``store`` the routes come from the all-pairs route table of the
+    network, searched once and kept under that folder (see
+    ``passflow.operators.routes.stored_routes``); otherwise the pairs are
+    searched now.
+    """
+
+    def __init__(self, network: Network, pairs: DataFrame, store: str | None = None):
         self.network = network
         self.pairs = pairs
+        self.store = store
 
     @cached_property
     def raw(self) -> DataFrame:
         """Search output, materialised so the search never runs twice."""
-        found = R.k_shortest_routes(self.pairs, self.network.edges, params=self.network.params)
+        params = self.network.params
+        if self.store:
+            table = R.stored_routes(self.network.edges, self.store, params=params)
+            return table.join(self.pairs.select("origin", "destination").distinct(),
+                              ["origin", "destination"], "left_semi")
+        found = R.k_shortest_routes(self.pairs, self.network.edges, params=params)
         return cut_lineage(found)
 
     @property
@@ -156,8 +170,10 @@ class Pipeline(Network):
 
     @cached_property
     def routes(self) -> RouteSet:
-        """Routes of the pairs that carry demand."""
-        return self.search(self.demand.select("origin", "destination"))
+        """Routes of the pairs that carry demand, from the network's stored
+        all-pairs route table."""
+        store = lake_root(self.spark) + "/route-store"
+        return self.search(self.demand.select("origin", "destination"), store)
 
     # ---- assignment
     @cached_property

@@ -244,9 +244,10 @@ def station_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _all_routes(spark: SparkSession, tables_dir: str, k: int | None = None) -> DataFrame:
+    """A fresh search of every station pair (pairs of stations without track
+    have no route, so searching every node of the graph covers them)."""
     net = Network(spark, tables_dir)
-    found = R.k_shortest_routes(N.station_pairs(net.stations), net.edges, k=k, params=net.params)
-    return cut_lineage(found)
+    return cut_lineage(R.all_pairs_routes(net.edges, k=k, params=net.params))
 
 
 def shortest_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
