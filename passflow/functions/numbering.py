@@ -2,11 +2,17 @@
 
 ``row_number() over (partition by k order by o)`` sends every row of a key to
 one task. A single card or gate can hold a large share of all taps, so that
-task would sort a large share of the data alone. Here the rows are first
-range-partitioned on ``(k, o)``, which splits a hot key over many slices
-while keeping each slice's rows after those of earlier slices. Each slice
-numbers its part of a key locally, and a small table with one row per
-(slice, key) supplies how many rows of the key lie in earlier slices.
+task would sort a large share of the data alone.
+
+``ordinal`` first counts the rows of every key (a partial aggregate, cheap
+even for a hot key). Keys with at most ``hot_rows`` rows are numbered by the
+plain window, one shuffle. The hot keys, of which there are at most
+``rows / hot_rows``, are numbered apart: their rows are range-partitioned on
+``(k, o)``, which splits a hot key over many slices while keeping every
+slice's rows after those of earlier slices; each slice numbers its part
+locally. Since slices are contiguous ranges of the sort order, only the
+first key of a slice can have rows in earlier slices, so the offsets fit in
+a table of at most two rows per slice, which is broadcast back.
 """
 
 from __future__ import annotations
@@ -16,13 +22,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+DEFAULT_HOT_ROWS = 1_000_000
+
 
 def _as_col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _same_keys(keys: Sequence[str], prefix: str) -> Column:
+    cond = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col(f"{prefix}{k}"))
+        cond = c if cond is None else cond & c
+    return cond
+
+
 def ordinal(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
-            name: str = "seq", slices: int | None = None) -> DataFrame:
+            name: str = "seq", slices: int | None = None,
+            hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Add ``name`` = 1, 2, ... within each ``keys`` group in ``order``.
 
     Equal to ``row_number()`` over the same window; rows that are equal on
@@ -31,20 +48,41 @@ def ordinal(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
     """
     keys = list(keys)
     order_cols = [_as_col(o) for o in order]
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    # At most rows / hot_rows keys qualify, so the list is small enough to
+    # broadcast whatever the data volume.
+    hot = F.broadcast(counts.where(F.col("_rows") > hot_rows)
+                      .select(*[F.col(k).alias(f"_h_{k}") for k in keys]))
+    is_hot = _same_keys(keys, "_h_")
+    normal = df.join(hot, is_hot, "left_anti")
+    plain = normal.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order_cols))
+                              .cast("int"))
+    heavy = _ranged_ordinal(df.join(hot, is_hot, "left_semi"), keys, order_cols, name, slices)
+    return plain.unionByName(heavy)
+
+
+def _ranged_ordinal(df: DataFrame, keys: list[str], order_cols: list[Column], name: str,
+                    slices: int | None) -> DataFrame:
     sort_cols = [F.col(k) for k in keys] + order_cols
     ranged = (df.repartitionByRange(slices, *sort_cols) if slices
               else df.repartitionByRange(*sort_cols))
     ranged = ranged.withColumn("_slice", F.spark_partition_id())
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_slice", *keys).orderBy(*order_cols)))
+    # Rows per (slice, key), then the first and last key of every slice.
     sizes = local.groupBy("_slice", *keys).agg(F.max("_local").alias("_size"))
-    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        F.col("_slice").alias("_o_slice"), *[F.col(k).alias(f"_o_{k}") for k in keys],
-        F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
-    cond = F.col("_slice") == F.col("_o_slice")
-    for k in keys:
-        cond = cond & F.col(k).eqNullSafe(F.col(f"_o_{k}"))
-    out = local.join(offsets, cond, "inner")
-    return (out.withColumn(name, (F.col("_local") + F.col("_offset")).cast("int"))
+    key = F.struct(*[F.col(k) for k in keys])
+    entry = F.struct(key.alias("k"), F.col("_size").alias("n"))
+    ends = sizes.groupBy("_slice").agg(F.min_by(entry, key).alias("_first"), F.max_by(entry, key).alias("_last"))
+    bounds = (ends.select("_slice", F.explode(F.array("_first", "_last")).alias("_e"))
+              .select("_slice", "_e.k", F.col("_e.n").alias("_size")).distinct())
+    earlier = Window.partitionBy("k").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (bounds.withColumn("_offset", F.sum("_size").over(earlier))
+               .where(F.col("_offset") > 0)
+               .select(F.col("_slice").alias("_o_slice"), *[F.col(f"k.{k}").alias(f"_o_{k}") for k in keys],
+                       "_offset"))
+    # At most two rows per slice: bounded by the partition count.
+    cond = (F.col("_slice") == F.col("_o_slice")) & _same_keys(keys, "_o_")
+    out = local.join(F.broadcast(offsets), cond, "left")
+    return (out.withColumn(name, (F.col("_local") + F.coalesce(F.col("_offset"), F.lit(0))).cast("int"))
             .drop("_slice", "_local", "_offset", "_o_slice", *[f"_o_{k}" for k in keys]))

@@ -77,9 +77,13 @@ def test_ordinal_equals_row_number_with_a_hot_key(spark):
     rows = [("HOT" if rng.random() < 0.6 else f"c{rng.randrange(40)}", rng.choice("xy"),
              rng.randrange(300), rng.choice([None, 1, 2])) for _ in range(6000)]
     df = spark.createDataFrame(rows, "k string, e string, ts int, st int")
-    got = ordinal(df, ["k", "e"], [F.col("ts"), F.col("st").asc_nulls_first()], name="n", slices=7)
     want = df.withColumn("n", F.row_number().over(
         Window.partitionBy("k", "e").orderBy(F.col("ts"), F.col("st").asc_nulls_first())))
     key = ["k", "e", "ts", "st", "n"]
-    assert sorted(map(tuple, got.select(key).collect()), key=repr) == \
-        sorted(map(tuple, want.select(key).collect()), key=repr)
+    expected = sorted(map(tuple, want.select(key).collect()), key=repr)
+    # A low threshold sends the hot card and a few others down the
+    # range-partitioned path; the default sends every key to the window.
+    for hot_rows in (50, 1_000_000):
+        got = ordinal(df, ["k", "e"], [F.col("ts"), F.col("st").asc_nulls_first()], name="n", slices=7,
+                      hot_rows=hot_rows)
+        assert sorted(map(tuple, got.select(key).collect()), key=repr) == expected
