@@ -53,6 +53,7 @@ class Graph:
         self.kind = kind
         self.cost = best
         self._to_target: dict[int, dict[int, int]] = {}
+        self._from_source: dict[int, dict[int, int]] = {}
 
     def distances_to(self, target: int) -> dict[int, int]:
         """Least cost from every node to ``target`` (cached per target)."""
@@ -99,38 +100,63 @@ class Graph:
             u = nxt
         return path
 
+    def distances_from(self, source: int) -> dict[int, int]:
+        """Least cost from ``source`` to every node (cached per source)."""
+        d = self._from_source.get(source)
+        if d is None:
+            settled: dict[int, int] = {}
+            heap = [(0, source)]
+            out = self.out
+            while heap:
+                du, u = heapq.heappop(heap)
+                if u in settled:
+                    continue
+                settled[u] = du
+                for v, w in out.get(u, ()):
+                    if v not in settled:
+                        heapq.heappush(heap, (du + w, v))
+            if len(self._from_source) > 4096:
+                self._from_source.clear()
+            self._from_source[source] = d = settled
+        return d
+
     def spur(self, spur: int, target: int, banned: set, banned_next: set,
              limit: float) -> tuple[int, list[int]] | None:
         """Least-cost, then lexicographically smallest, path from ``spur`` to
         ``target`` that avoids ``banned`` nodes (the root, spur included) and
         whose first hop is not in ``banned_next``. None when there is no such
-        path or it would cost more than ``limit``."""
+        path or it would cost more than ``limit``.
+
+        The search runs backwards from the target, directed towards the spur
+        node by the unrestricted least cost from the spur (a consistent
+        lower bound). It stops only when the smallest key exceeds the best
+        cost found, so every node on a least-cost path is settled with its
+        exact distance and the walk can pick the smallest next node.
+        """
         first = {v: w for v, w in self.out.get(spur, ())
                  if v not in banned and v not in banned_next}
         if not first:
             return None
+        h = self.distances_from(spur)
         settled: dict[int, int] = {}
-        heap = [(0, target)]
+        heap = [(h.get(target, 0), 0, target)]
         inc = self.inc
         best = INF
-        remaining = len(first)
         while heap:
-            d, u = heapq.heappop(heap)
+            f, d, u = heapq.heappop(heap)
             if u in settled:
                 continue
-            if d >= best or d > limit:
+            if f > best or f > limit:
                 break
             settled[u] = d
             w0 = first.get(u)
-            if w0 is not None:
-                if w0 + d < best:
-                    best = w0 + d
-                remaining -= 1
-                if remaining == 0:
-                    break
+            if w0 is not None and w0 + d < best:
+                best = w0 + d
             for p, w in inc.get(u, ()):
                 if p not in settled and p not in banned:
-                    heapq.heappush(heap, (d + w, p))
+                    hp = h.get(p)
+                    if hp is not None:
+                        heapq.heappush(heap, (d + w + hp, d + w, p))
         if best == INF or best > limit:
             return None
         hop = None
@@ -163,12 +189,20 @@ def k_routes(g: Graph, origin: int, target: int, k: int) -> list[tuple[int, tupl
             need = k - len(found)
             bound = heapq.nsmallest(need, waiting)[-1][0] if len(waiting) >= need else INF
             root_cost = prefix[i]
-            lower = dist.get(path[i])
-            if lower is None or root_cost + lower > bound:
-                continue
             root = path[:i + 1]
             banned_next = {q[i + 1] for _, q, _ in found if len(q) > i + 1 and q[:i + 1] == root}
-            res = g.spur(path[i], target, set(root), banned_next, bound - root_cost)
+            banned = set(root)
+            # Lower bound of any spur path: an allowed first hop plus the
+            # unrestricted least cost from there to the target.
+            lower = INF
+            for v, w in g.out.get(path[i], ()):
+                if v not in banned and v not in banned_next:
+                    dv = dist.get(v)
+                    if dv is not None and w + dv < lower:
+                        lower = w + dv
+            if lower == INF or root_cost + lower > bound:
+                continue
+            res = g.spur(path[i], target, banned, banned_next, bound - root_cost)
             if res is None:
                 continue
             c, tail = res
