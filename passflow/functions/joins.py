@@ -29,3 +29,14 @@ def require_small(df: DataFrame, max_rows: int, what: str) -> int:
     if n > max_rows:
         raise TableTooLarge(f"{what} has {n} rows, more than the bound {max_rows}")
     return n
+
+
+def shuffled(df: DataFrame) -> DataFrame:
+    """Mark a table derived from the route set (routes, legs, route ends) to
+    be joined by shuffle.
+
+    Its size grows with the square of the number of stations, and the size
+    Spark estimates before running (compressed files, exploded arrays) can
+    be far below the real one, so it is never broadcast on an estimate.
+    """
+    return df.hint("shuffle_merge")

@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from passflow.functions.joins import require_small
+from passflow.functions.joins import require_small, shuffled
 from passflow.functions.timecols import add_seconds, utc_date, window_start
 from passflow.params import DEFAULT, FlowParams
 
@@ -43,7 +43,7 @@ def map_od_stations(od: DataFrame, crosswalk: DataFrame, params: FlowParams = DE
 
 def unroutable_demand(demand: DataFrame, routes: DataFrame) -> DataFrame:
     """Demand rows whose pair has no route, with the reason they are lost."""
-    pairs = routes.select("origin", "destination").distinct()
+    pairs = shuffled(routes.select("origin", "destination").distinct())
     lost = demand.join(pairs, ["origin", "destination"], "left_anti")
     return lost.select("start", "end", "trading_date", "origin", "destination", "passengers",
                        F.when(F.col("origin") == F.col("destination"), "same_station")
@@ -52,7 +52,7 @@ def unroutable_demand(demand: DataFrame, routes: DataFrame) -> DataFrame:
 
 def attach_routes(demand: DataFrame, routes: DataFrame) -> DataFrame:
     """Each demand row with each route of its pair; demand without routes drops."""
-    r = routes.select("origin", "destination", "route_rank", "cost", "nodes")
+    r = shuffled(routes.select("origin", "destination", "route_rank", "cost", "nodes"))
     return (demand.join(r, ["origin", "destination"], "inner")
             .select("start", "end", "trading_date", "origin", "destination", "passengers",
                     "route_rank", "cost", "nodes"))
@@ -66,7 +66,7 @@ def assign_demand(demand: DataFrame, shared_routes: DataFrame) -> DataFrame:
     no feedback from crowding; the flows of a demand row sum to its
     passengers.
     """
-    r = shared_routes.select("origin", "destination", "route_rank", "share")
+    r = shuffled(shared_routes.select("origin", "destination", "route_rank", "share"))
     return (demand.join(r, ["origin", "destination"], "inner")
             .select("start", "end", "trading_date", "origin", "destination", "passengers",
                     "route_rank", (F.col("passengers") * F.col("share")).alias("flow")))
@@ -77,7 +77,7 @@ def section_traversals(assigned: DataFrame, legs: DataFrame) -> DataFrame:
     ride = legs.where(~F.col("is_transfer")).select(
         "origin", "destination", "route_rank", "leg_no", "from_id", "to_id",
         "offset_seconds", "duration_seconds")
-    t = assigned.join(ride, ["origin", "destination", "route_rank"], "inner")
+    t = assigned.join(shuffled(ride), ["origin", "destination", "route_rank"], "inner")
     start = add_seconds("start", F.col("offset_seconds"))
     return t.select("origin", "destination", "route_rank", "leg_no",
                     start.alias("start_time"),
@@ -91,7 +91,7 @@ def transfer_traversals(assigned: DataFrame, legs: DataFrame) -> DataFrame:
     tr = legs.where(F.col("is_transfer")).select(
         "origin", "destination", "route_rank", "leg_no", "from_id", "to_id",
         "out_line", "in_line", "offset_seconds", "duration_seconds")
-    t = assigned.join(tr, ["origin", "destination", "route_rank"], "inner")
+    t = assigned.join(shuffled(tr), ["origin", "destination", "route_rank"], "inner")
     start = add_seconds("start", F.col("offset_seconds"))
     return t.select("origin", "destination", "route_rank", "leg_no",
                     start.alias("start_time"),
@@ -109,7 +109,8 @@ def _route_ends(legs: DataFrame) -> DataFrame:
             .agg(F.min_by("from_id", "leg_no").alias("first_node"),
                  F.min_by("duration_seconds", "leg_no").alias("first_duration"),
                  F.max_by("to_id", "leg_no").alias("last_node"),
-                 F.max_by("duration_seconds", "leg_no").alias("last_duration")))
+                 F.max_by("duration_seconds", "leg_no").alias("last_duration"),
+                 F.max("share").alias("share")))
 
 
 def station_events(assigned: DataFrame, legs: DataFrame) -> DataFrame:
@@ -120,7 +121,8 @@ def station_events(assigned: DataFrame, legs: DataFrame) -> DataFrame:
     window end (the end of the entry window, not a real exit time) and spans
     the last leg before it.
     """
-    t = assigned.join(_route_ends(legs), ["origin", "destination", "route_rank"], "inner")
+    ends = shuffled(_route_ends(legs).drop("share"))
+    t = assigned.join(ends, ["origin", "destination", "route_rank"], "inner")
     ins = t.select("origin", "destination", "route_rank", F.lit("in").alias("kind"),
                    F.col("first_node").alias("station_id"), F.col("start").alias("event_start"),
                    add_seconds("start", F.col("first_duration")).alias("event_end"), "flow")
@@ -217,9 +219,7 @@ def collapsed_transfer_legs(legs: DataFrame) -> DataFrame:
 def collapsed_route_ends(legs: DataFrame) -> DataFrame:
     """Entry and exit events of all routes of a pair summed by (kind,
     station, leg duration)."""
-    ends = _route_ends(legs).join(
-        legs.select("origin", "destination", "route_rank", "share").distinct(),
-        ["origin", "destination", "route_rank"])
+    ends = _route_ends(legs)
     ins = ends.select("origin", "destination", F.lit("in").alias("kind"),
                       F.col("first_node").alias("station_id"),
                       F.col("first_duration").alias("duration_seconds"), "share")
@@ -238,7 +238,7 @@ def section_flow_marts(demand: DataFrame, ride_legs: DataFrame,
     ``ride_legs`` is ``collapsed_ride_legs`` of the route legs.
     """
     grains = _check_grains(granularities)
-    t = demand.join(ride_legs, ["origin", "destination"], "inner")
+    t = demand.join(shuffled(ride_legs), ["origin", "destination"], "inner")
     start = add_seconds("start", F.col("offset_seconds"))
     fine = (t.groupBy(window_start(start, grains[0]).alias("start_time"),
                       F.col("from_id").alias("start_station_id"), F.col("to_id").alias("end_station_id"))
@@ -250,7 +250,7 @@ def transfer_flow_marts(demand: DataFrame, transfer_legs: DataFrame,
                         granularities: Sequence[int] = (15, 30, 60)) -> DataFrame:
     """Transfer flow at every grain with the window date ``ds``."""
     grains = _check_grains(granularities)
-    t = demand.join(transfer_legs, ["origin", "destination"], "inner")
+    t = demand.join(shuffled(transfer_legs), ["origin", "destination"], "inner")
     start = add_seconds("start", F.col("offset_seconds"))
     keys = ["transfer_out_station_id", "transfer_in_station_id", "transfer_out_line", "transfer_in_line"]
     fine = (t.groupBy(window_start(start, grains[0]).alias("start_time"),
@@ -267,7 +267,7 @@ def station_flow_marts(demand: DataFrame, route_ends: DataFrame,
     ``route_ends`` is ``collapsed_route_ends`` of the route legs.
     """
     grains = _check_grains(granularities)
-    t = demand.join(route_ends, ["origin", "destination"], "inner")
+    t = demand.join(shuffled(route_ends), ["origin", "destination"], "inner")
     event_start = F.when(F.col("kind") == "in", F.col("start")).otherwise(
         add_seconds("end", -F.col("duration_seconds")))
     flow = F.col("passengers") * F.col("share")
@@ -282,12 +282,12 @@ def station_flow_marts(demand: DataFrame, route_ends: DataFrame,
 def assignment_conservation(demand: DataFrame, shared_routes: DataFrame, route_ends: DataFrame) -> DataFrame:
     """Per trading date: routable demand, lost demand, and the assigned
     entries and exits, which must equal the routable demand."""
-    pairs = shared_routes.select("origin", "destination").distinct().withColumn("_routable", F.lit(True))
+    pairs = shuffled(shared_routes.select("origin", "destination").distinct().withColumn("_routable", F.lit(True)))
     d = demand.join(pairs, ["origin", "destination"], "left")
     totals = d.groupBy("trading_date").agg(
         F.sum(F.when(F.col("_routable"), F.col("passengers")).otherwise(0)).cast("double").alias("demand"),
         F.sum(F.when(F.col("_routable").isNull(), F.col("passengers")).otherwise(0)).cast("double").alias("lost"))
-    ev = demand.join(route_ends, ["origin", "destination"], "inner")
+    ev = demand.join(shuffled(route_ends), ["origin", "destination"], "inner")
     flow = F.col("passengers") * F.col("share")
     moved = ev.groupBy("trading_date").agg(
         F.sum(F.when(F.col("kind") == "in", flow).otherwise(0.0)).alias("entries"),

@@ -112,6 +112,35 @@ def all_pairs_routes(edges: DataFrame, k: int | None = None, params: FlowParams
     return _run_search(origins, payload, digest, k, every_target=True)
 
 
+def _stored(spark, path: str, schema, build):
+    """Read the table at ``path``; build and write it first if it is absent."""
+    try:
+        return spark.read.schema(schema).parquet(path) if schema else spark.read.parquet(path)
+    except AnalysisException:
+        pass
+    build().write.mode("overwrite").parquet(path)
+    return spark.read.schema(schema).parquet(path) if schema else spark.read.parquet(path)
+
+
+def stored_leg_tables(edges: DataFrame, store: str, collapse: dict, params: FlowParams = DEFAULT) -> dict:
+    """Network-only tables derived from the all-pairs routes, stored next to
+    them under a fingerprint of the edge list and every model parameter.
+
+    ``collapse`` maps a table name to a function of the route legs (for
+    example the legs of a pair's routes summed by edge and clock offset).
+    """
+    _, digest = edge_payload(edges, params)
+    tag = hashlib.sha1(repr((digest, params.k, params.dwell_seconds, params.theta,
+                             params.transfer_seconds, params.transfer_penalty)).encode()).hexdigest()[:20]
+    spark = edges.sparkSession
+    out = {}
+    for name, fn in collapse.items():
+        out[name] = _stored(spark, f"{store.rstrip('/')}/legs-{tag}/{name}", None,
+                            lambda fn=fn: fn(route_legs(correct_routes(stored_routes(edges, store, params=params),
+                                                                       params), edges, params)))
+    return out
+
+
 def stored_routes(edges: DataFrame, store: str, k: int | None = None,
                   params: FlowParams = DEFAULT) -> DataFrame:
     """All-pairs routes of a network from a table stored under ``store``.
@@ -123,13 +152,8 @@ def stored_routes(edges: DataFrame, store: str, k: int | None = None,
     k = params.k if k is None else k
     _, digest = edge_payload(edges, params)
     path = f"{store.rstrip('/')}/k{k}-{digest[:20]}"
-    spark = edges.sparkSession
-    try:
-        return spark.read.schema(RAW_ROUTES).parquet(path + "/routes")
-    except AnalysisException:
-        pass
-    all_pairs_routes(edges, k, params).write.mode("overwrite").parquet(path + "/routes")
-    return spark.read.schema(RAW_ROUTES).parquet(path + "/routes")
+    return _stored(edges.sparkSession, path + "/routes", RAW_ROUTES,
+                   lambda: all_pairs_routes(edges, k, params))
 
 
 def shortest_routes(k_routes: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from passflow.operators import assignment as A
 from passflow.operators import crowding as C
 from passflow.operators import routes as R
 from passflow.operators import trips as P
+from passflow.functions.joins import shuffled
 from passflow.params import DEFAULT, FlowParams
 from passflow.plans.pipeline import Network
 from passflow.session import cut_lineage
@@ -171,7 +172,8 @@ def daily_flow_assignment(spark: SparkSession, network: Network, lake: Lake, dat
     od = read_partition(spark, lake.od, trading_date=date, granularity=15)
     demand = cut_lineage(A.map_od_stations(od, network.crosswalk, params))
     stored = route_table(spark, network, lake)
-    routes = stored.join(demand.select("origin", "destination").distinct(), ["origin", "destination"], "left_semi")
+    routes = shuffled(stored).join(demand.select("origin", "destination").distinct(), ["origin", "destination"],
+                                   "left_semi")
     legs = R.route_legs(routes, network.edges, params)
     marts = {
         "section_flow": A.section_flow_marts(demand, A.collapsed_ride_legs(legs), params.granularities),

@@ -23,6 +23,7 @@ from passflow.operators import routes as R
 from passflow.operators import stations as S
 from passflow.operators import timetable as TT
 from passflow.operators import trips as P
+from passflow.functions.joins import shuffled
 from passflow.params import DEFAULT, FlowParams
 from passflow.session import cut_lineage, lake_root
 from passflow.sources.tables import RawTables
@@ -124,8 +125,8 @@ class RouteSet:
         params = self.network.params
         if self.store:
             table = R.stored_routes(self.network.edges, self.store, params=params)
-            return table.join(self.pairs.select("origin", "destination").distinct(),
-                              ["origin", "destination"], "left_semi")
+            return shuffled(table).join(self.pairs.select("origin", "destination").distinct(),
+                                        ["origin", "destination"], "left_semi")
         found = R.k_shortest_routes(self.pairs, self.network.edges, params=params)
         return cut_lineage(found)
 
@@ -172,8 +173,11 @@ class Pipeline(Network):
     def routes(self) -> RouteSet:
         """Routes of the pairs that carry demand, from the network's stored
         all-pairs route table."""
-        store = lake_root(self.spark) + "/route-store"
-        return self.search(self.demand.select("origin", "destination"), store)
+        return self.search(self.demand.select("origin", "destination"), self.route_store)
+
+    @cached_property
+    def route_store(self) -> str:
+        return lake_root(self.spark) + "/route-store"
 
     # ---- assignment
     @cached_property
@@ -181,16 +185,25 @@ class Pipeline(Network):
         return A.assign_demand(self.demand, self.routes.shared)
 
     @cached_property
+    def _collapsed(self) -> dict:
+        """Legs of every pair's routes collapsed for assignment; they depend
+        on the network and the parameters only, so they are stored with the
+        route table and read back by every flow job."""
+        return R.stored_leg_tables(self.edges, self.route_store, {
+            "ride": A.collapsed_ride_legs, "transfer": A.collapsed_transfer_legs,
+            "ends": A.collapsed_route_ends}, self.params)
+
+    @property
     def ride_legs(self) -> DataFrame:
-        return A.collapsed_ride_legs(self.routes.legs)
+        return self._collapsed["ride"]
 
-    @cached_property
+    @property
     def transfer_legs(self) -> DataFrame:
-        return A.collapsed_transfer_legs(self.routes.legs)
+        return self._collapsed["transfer"]
 
-    @cached_property
+    @property
     def route_ends(self) -> DataFrame:
-        return A.collapsed_route_ends(self.routes.legs)
+        return self._collapsed["ends"]
 
     @cached_property
     def section_marts(self) -> DataFrame:

@@ -24,7 +24,7 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="passflow-test-", dir="/tmp")
     session = build_session(
         "local[8]", app_name="passflow-tests", shuffle_partitions=8,
-        extra={"spark.ui.showConsoleProgress": "false",
+        extra={"spark.ui.showConsoleProgress": "false", "spark.driver.memory": "4g",
                "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
                "passflow.lake.dir": os.path.join(scratch, "lake")})
     session.sparkContext.setLogLevel("ERROR")
