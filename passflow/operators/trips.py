@@ -138,6 +138,32 @@ def shift_od(od: DataFrame, date: str, days: int = 1) -> DataFrame:
             .select(*od.columns))
 
 
+def late_taps(raw: DataFrame, import_hour: int = 10) -> DataFrame:
+    """Taps per trading date by how late the gate sent them.
+
+    The daily chain imports a trading date on the next day at
+    ``import_hour`` UTC; taps sent after that are not in the imported day and
+    need a re-run of that date. Bands: 'on_time' (sent before the import),
+    'after_import' (sent after it).
+    """
+    day = utc_date("trading_time")
+    cutoff = F.timestamp_seconds((F.unix_date(day) + 1) * 86_400 + import_hour * 3600)
+    band = F.when(F.col("sending_time") >= cutoff, "after_import").otherwise("on_time")
+    return (raw.select(day.alias("trading_date"), band.alias("band"),
+                       (F.unix_seconds("sending_time") - F.unix_seconds("trading_time")).alias("_delay"))
+            .groupBy("trading_date", "band")
+            .agg(F.count(F.lit(1)).alias("taps"), F.max("_delay").cast("long").alias("max_delay_seconds")))
+
+
+def duplicate_taps(raw: DataFrame) -> DataFrame:
+    """Exact copies of gate records (resends) per trading date: how many
+    distinct records were sent more than once and how many extra rows they
+    add."""
+    copies = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    return (copies.groupBy(utc_date("trading_time").alias("trading_date"))
+            .agg(F.count(F.lit(1)).alias("records"), F.sum(F.col("_n") - 1).cast("long").alias("extra_rows")))
+
+
 def _union_all(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:

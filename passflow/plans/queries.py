@@ -133,6 +133,17 @@ def od_export_shifted(spark: SparkSession, tables_dir: str) -> DataFrame:
     return J.export_shifted_od(spark, od, _lake(spark, tables_dir), BUSINESS_DAY)
 
 
+def late_taps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Taps per trading date sent before or after the next day's 10:00 UTC
+    import, i.e. those the daily chain misses until the date is re-run."""
+    return P.late_taps(read_raw(spark, tables_dir, "gate_taps"))
+
+
+def duplicate_taps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gate records sent more than once, per trading date."""
+    return P.duplicate_taps(read_raw(spark, tables_dir, "gate_taps"))
+
+
 # ------------------------------------------------------------------ stations
 
 def normalize_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -267,6 +278,15 @@ def route_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.route_legs(R.correct_routes(_all_routes(spark, tables_dir)), net.edges, net.params)
 
 
+def route_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Route-choice table: the logit share of every corrected route of every
+    station pair, read from the network's stored route table."""
+    p = Pipeline(spark, tables_dir)
+    routes = R.stored_routes(p.edges, p.route_store, params=p.params)
+    return R.route_shares(R.correct_routes(routes, p.params), p.params).select(
+        "origin", "destination", "route_rank", "cost", "share")
+
+
 def route_table_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     return J.build_route_table(spark, Network(spark, tables_dir), _lake(spark, tables_dir))
 

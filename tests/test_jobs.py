@@ -97,3 +97,9 @@ def test_merge_equals_all_grains(spark, small_dir):
     joined = merged.alias("a").join(direct.alias("b"), key)
     assert joined.count() == direct.count()
     assert joined.where(F.abs(F.col("a.flow") - F.col("b.flow")) > 1e-9).count() == 0
+
+
+def test_route_shares_sum_to_one(spark, small_dir):
+    shares = Q.route_shares(spark, small_dir)
+    bad = shares.groupBy("origin", "destination").agg(F.sum("share").alias("s")).where(F.abs(F.col("s") - 1) > 1e-9)
+    assert shares.count() > 0 and bad.count() == 0
