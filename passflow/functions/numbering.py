@@ -48,21 +48,32 @@ def ordinal(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
     """
     keys = list(keys)
     order_cols = [_as_col(o) for o in order]
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    # At most rows / hot_rows keys qualify, so the list is small enough to
-    # broadcast whatever the data volume.
-    hot = F.broadcast(counts.where(F.col("_rows") > hot_rows)
-                      .select(*[F.col(k).alias(f"_h_{k}") for k in keys]))
-    is_hot = _same_keys(keys, "_h_")
-    normal = df.join(hot, is_hot, "left_anti")
+    normal, heavy = split_hot(df, keys, hot_rows)
     plain = normal.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order_cols))
                               .cast("int"))
-    heavy = _ranged_ordinal(df.join(hot, is_hot, "left_semi"), keys, order_cols, name, slices)
-    return plain.unionByName(heavy)
+    return plain.unionByName(ranged_ordinal(heavy, keys, order_cols, name, slices))
+
+
+def hot_keys(df: DataFrame, keys: Sequence[str], hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+    """Keys holding more than ``hot_rows`` rows, broadcast-hinted: there are
+    at most ``rows / hot_rows`` of them. Columns are prefixed with ``_h_``."""
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    return F.broadcast(counts.where(F.col("_rows") > hot_rows)
+                       .select(*[F.col(k).alias(f"_h_{k}") for k in keys]))
 
 
-def _ranged_ordinal(df: DataFrame, keys: list[str], order_cols: list[Column], name: str,
-                    slices: int | None) -> DataFrame:
+def split_hot(df: DataFrame, keys: Sequence[str], hot_rows: int = DEFAULT_HOT_ROWS) -> tuple[DataFrame, DataFrame]:
+    """(rows of ordinary keys, rows of hot keys)."""
+    hot = hot_keys(df, keys, hot_rows)
+    cond = _same_keys(list(keys), "_h_")
+    return df.join(hot, cond, "left_anti"), df.join(hot, cond, "left_semi")
+
+
+def ranged_ordinal(df: DataFrame, keys: Sequence[str], order_cols: Sequence[Column], name: str,
+                   slices: int | None = None) -> DataFrame:
+    """Number rows within ``keys`` over range partitions (for hot keys)."""
+    keys = list(keys)
+    order_cols = [_as_col(o) for o in order_cols]
     sort_cols = [F.col(k) for k in keys] + order_cols
     ranged = (df.repartitionByRange(slices, *sort_cols) if slices
               else df.repartitionByRange(*sort_cols))

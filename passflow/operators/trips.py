@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from passflow.functions.ids import text_id
-from passflow.functions.numbering import ordinal
+from passflow.functions.numbering import DEFAULT_HOT_ROWS, ordinal, ranged_ordinal, split_hot
 from passflow.functions.timecols import utc_date, window_start
 
 ENTRY = "21"
@@ -33,6 +33,21 @@ def extract_taps(raw: DataFrame) -> DataFrame:
                       utc_date("trading_time").alias("trading_date"))
 
 
+def _kept_taps(taps: DataFrame) -> DataFrame:
+    """Entry and exit taps with integer station ids and the UTC date."""
+    if "trading_date" not in taps.columns:
+        taps = taps.withColumn("trading_date", utc_date("trading_time"))
+    return (taps.where(F.col("transaction_event").isin(ENTRY, EXIT))
+            .select("ticket_id", "trading_time", "transaction_event",
+                    text_id("station_id").alias("station_id"), "trading_date"))
+
+
+# Taps of one ticket and event code are numbered in time order; equal times
+# go by station id, nulls first.
+def _tap_order() -> list:
+    return [F.col("trading_time").asc(), F.col("station_id").asc_nulls_first()]
+
+
 def sequence_taps(taps: DataFrame, per_day: bool = False) -> DataFrame:
     """Number each ticket's entries by time, and its exits separately.
 
@@ -40,36 +55,56 @@ def sequence_taps(taps: DataFrame, per_day: bool = False) -> DataFrame:
     Equal times are ordered by station id, nulls first. With ``per_day`` the
     numbering restarts on each trading date. Repeated rows count separately.
     """
-    if "trading_date" not in taps.columns:
-        taps = taps.withColumn("trading_date", utc_date("trading_time"))
-    kept = (taps.where(F.col("transaction_event").isin(ENTRY, EXIT))
-            .select("ticket_id", "trading_time", "transaction_event",
-                    text_id("station_id").alias("station_id"), "trading_date"))
     keys = ["ticket_id", "transaction_event"] + (["trading_date"] if per_day else [])
-    return ordinal(kept, keys, [F.col("trading_time").asc(), F.col("station_id").asc_nulls_first()],
-                   name="seq")
-
-
-def _pair(seq: DataFrame, per_day: bool) -> DataFrame:
-    keys = ["ticket_id", "seq"] + (["trading_date"] if per_day else [])
+    return ordinal(_kept_taps(taps), keys, _tap_order(), name="seq")
+
+
+def _pair_by_lead(taps: DataFrame, keys: list[str]) -> DataFrame:
+    """Pair ordinary tickets: one shuffle by ticket, then numbering and
+    pairing are two windows over that partitioning. In (seq, event) order an
+    entry is directly followed by the exit of the same number, if any."""
+    clustered = taps.repartition(*keys)
+    numbered = clustered.withColumn("seq", F.row_number().over(
+        Window.partitionBy(*keys, "transaction_event").orderBy(*_tap_order())).cast("int"))
+    w = Window.partitionBy(*keys).orderBy("seq", "transaction_event")
+    nxt = [F.lead(c).over(w).alias(f"_next_{c}")
+           for c in ("seq", "transaction_event", "trading_time", "station_id")]
+    paired = numbered.select("*", *nxt)
+    return (paired.where((F.col("transaction_event") == ENTRY) & (F.col("_next_transaction_event") == EXIT)
+                         & (F.col("_next_seq") == F.col("seq")))
+            .select(*keys, "seq", F.col("trading_time").alias("in_station_time"),
+                    F.col("station_id").alias("in_station_id"),
+                    F.col("_next_trading_time").alias("out_station_time"),
+                    F.col("_next_station_id").alias("out_station_id"),
+                    *([] if "trading_date" in keys else ["trading_date"])))
+
+
+def _pair_by_join(taps: DataFrame, keys: list[str]) -> DataFrame:
+    """Pair hot tickets: number over range partitions, then join entries to
+    exits on (ticket, number), which spreads a hot ticket over many tasks."""
+    seq = ranged_ordinal(taps, keys + ["transaction_event"], _tap_order(), name="seq")
+    jk = keys + ["seq"]
     entries = seq.where(F.col("transaction_event") == ENTRY).select(
-        *keys, F.col("trading_time").alias("in_station_time"),
-        F.col("station_id").alias("in_station_id"),
-        *([] if per_day else [F.col("trading_date")]))
+        *jk, F.col("trading_time").alias("in_station_time"), F.col("station_id").alias("in_station_id"),
+        *([] if "trading_date" in keys else ["trading_date"]))
     exits = seq.where(F.col("transaction_event") == EXIT).select(
-        *keys, F.col("trading_time").alias("out_station_time"),
-        F.col("station_id").alias("out_station_id"))
-    return entries.join(exits, keys, "inner")
+        *jk, F.col("trading_time").alias("out_station_time"), F.col("station_id").alias("out_station_id"))
+    return entries.join(exits, jk, "inner")
 
 
-def pair_trips(taps: DataFrame, per_day: bool = False, valid_only: bool = False) -> DataFrame:
+def pair_trips(taps: DataFrame, per_day: bool = False, valid_only: bool = False,
+               hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Pair each ticket's n-th entry with its n-th exit.
 
     ``taps`` holds at least ticket_id, trading_time, transaction_event and
     station_id (raw or detail taps). Surplus entries or exits drop. The trip's
-    date is the entry's UTC date (with ``per_day`` the shared date).
+    date is the entry's UTC date (with ``per_day`` the shared date). Tickets
+    with more than ``hot_rows`` taps are paired apart, so that no task holds a
+    whole hot ticket; all others cost one shuffle of the taps.
     """
-    trips = _pair(sequence_taps(taps, per_day=per_day), per_day)
+    keys = ["ticket_id"] + (["trading_date"] if per_day else [])
+    ordinary, hot = split_hot(_kept_taps(taps), keys, hot_rows)
+    trips = _pair_by_lead(ordinary, keys).unionByName(_pair_by_join(hot, keys))
     if valid_only:
         trips = trips.where(F.col("out_station_time") >= F.col("in_station_time"))
     cols = (["ticket_id", "trading_date", "seq"] if per_day else ["ticket_id", "seq"])

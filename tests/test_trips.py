@@ -87,3 +87,21 @@ def test_ordinal_equals_row_number_with_a_hot_key(spark):
         got = ordinal(df, ["k", "e"], [F.col("ts"), F.col("st").asc_nulls_first()], name="n", slices=7,
                       hot_rows=hot_rows)
         assert sorted(map(tuple, got.select(key).collect()), key=repr) == expected
+
+
+def test_hot_tickets_pair_like_ordinary_ones(spark):
+    rng = random.Random(11)
+    # Made-up cards; one taps far more often than the others.
+    rows = []
+    for i in range(3000):
+        card = "HOT" if i % 3 else f"c{rng.randrange(60)}"
+        rows.append((card, t(6 + rng.randrange(17), rng.randrange(60), day=2 + rng.randrange(3)),
+                     rng.choice(["21", "22", "22", "31"]), rng.choice(["01001", "01002", None])))
+    df = taps(spark, rows)
+    for per_day in (False, True):
+        key = ["ticket_id", "seq", "in_station_time", "out_station_time", "in_station_id", "out_station_id",
+               "trading_date"]
+        plain = sorted(map(tuple, P.pair_trips(df, per_day=per_day).select(key).collect()), key=repr)
+        split = sorted(map(tuple, P.pair_trips(df, per_day=per_day, hot_rows=100).select(key).collect()),
+                       key=repr)
+        assert plain == split and len(plain) > 100
