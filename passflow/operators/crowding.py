@@ -9,10 +9,9 @@ the same section, grain and slot: capacity is pre-aggregated per
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from passflow.functions.numbering import ordinal
 from passflow.functions.timecols import minute_of_day, utc_date
 from passflow.params import DEFAULT, FlowParams
 
@@ -73,8 +72,11 @@ def served_section_flow(crowded: DataFrame) -> DataFrame:
     start_time) order."""
     rows = crowded.select(utc_date("start_time").alias("ds"), "section_id", "start_time", "end_time",
                           "granularity", "flow", "crowd_degree")
-    numbered = ordinal(rows, ["ds"], [F.col("granularity"), F.col("section_id"), F.col("start_time")],
-                       name="id")
+    # A day holds at most (sections x windows per day x grains) rows, a bound
+    # set by the network and not by the number of taps, so one task per day
+    # numbers it.
+    order = Window.partitionBy("ds").orderBy("granularity", "section_id", "start_time")
+    numbered = rows.withColumn("id", F.row_number().over(order))
     return numbered.select(F.col("id").cast("long").alias("id"), "ds", "section_id", "start_time",
                            "end_time", "granularity", "flow", "crowd_degree")
 

@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from passflow.functions.numbering import ordinal
 
 
 def _date(value) -> F.Column:
@@ -56,7 +55,8 @@ def sample_sections(sections: DataFrame, n: int = 10, seed: int = 0) -> DataFram
     """
     spark = sections.sparkSession
     ids = sections.select(F.col("id").alias("section_id")).where(F.col("section_id").isNotNull()).distinct()
-    numbered = ordinal(ids.withColumn("_all", F.lit(0)), ["_all"], [F.col("section_id")], name="_pos")
+    # Sections are master data bounded by the network: one task numbers them.
+    numbered = ids.withColumn("_pos", F.row_number().over(Window.orderBy("section_id")))
     count = numbered.agg(F.count(F.lit(1)).alias("_n"))
     draws = (spark.range(1, n + 1).select(F.col("id").cast("int").alias("draw_no"))
              .withColumn("_one", F.lit(1))
