@@ -255,10 +255,11 @@ def station_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _all_routes(spark: SparkSession, tables_dir: str, k: int | None = None) -> DataFrame:
-    """A fresh search of every station pair (pairs of stations without track
-    have no route, so searching every node of the graph covers them)."""
-    net = Network(spark, tables_dir)
-    return cut_lineage(R.all_pairs_routes(net.edges, k=k, params=net.params))
+    """Routes of every station pair from the network's stored route table,
+    searched on first use (pairs of stations without track have no route, so
+    searching every node of the graph covers them)."""
+    p = Pipeline(spark, tables_dir)
+    return R.stored_routes(p.edges, p.route_store, k=k, params=p.params)
 
 
 def shortest_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
