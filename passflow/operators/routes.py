@@ -25,6 +25,7 @@ from pyspark.sql.utils import AnalysisException
 from passflow.functions.joins import require_small
 from passflow.operators.search import Graph, routes_from
 from passflow.params import DEFAULT, FlowParams
+from passflow.session import cut_lineage
 
 RAW_ROUTES = T.StructType([
     T.StructField("origin", T.IntegerType()),
@@ -133,12 +134,24 @@ def stored_leg_tables(edges: DataFrame, store: str, collapse: dict, params: Flow
     tag = hashlib.sha1(repr((digest, params.k, params.dwell_seconds, params.theta,
                              params.transfer_seconds, params.transfer_penalty)).encode()).hexdigest()[:20]
     spark = edges.sparkSession
-    out = {}
-    for name, fn in collapse.items():
-        out[name] = _stored(spark, f"{store.rstrip('/')}/legs-{tag}/{name}", None,
-                            lambda fn=fn: fn(route_legs(correct_routes(stored_routes(edges, store, params=params),
-                                                                       params), edges, params)))
-    return out
+    paths = {name: f"{store.rstrip('/')}/legs-{tag}/{name}" for name in collapse}
+
+    def readable(path: str) -> bool:
+        try:
+            spark.read.parquet(path).schema
+            return True
+        except AnalysisException:
+            return False
+
+    missing = [name for name in collapse if not readable(paths[name])]
+    if missing:
+        # The legs of all routes are computed once, then every table is
+        # derived from that materialised copy.
+        legs = cut_lineage(route_legs(correct_routes(stored_routes(edges, store, params=params), params),
+                                      edges, params))
+        for name in missing:
+            collapse[name](legs).write.mode("overwrite").parquet(paths[name])
+    return {name: spark.read.parquet(path) for name, path in paths.items()}
 
 
 def stored_routes(edges: DataFrame, store: str, k: int | None = None,
