@@ -3,26 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 class TableTooLarge(ValueError):
     """A table meant to be small (network master data) is not."""
 
 
-def bounded(df: DataFrame, max_rows: int, what: str) -> DataFrame:
-    """Broadcast-hint ``df`` after checking it holds at most ``max_rows`` rows.
-
-    Network tables are bounded by the size of the network, not by the number
-    of taps, so this check passes at any data volume; a table above the bound
-    is left to an ordinary shuffle join instead.
-    """
-    n = df.count()
-    if n > max_rows:
-        return df
-    return F.broadcast(df)
-
-
 def require_small(df: DataFrame, max_rows: int, what: str) -> int:
     """Count ``df`` and raise when it is larger than ``max_rows``."""
     n = df.count()

@@ -36,6 +36,10 @@ RAW_ROUTES = T.StructType([
     T.StructField("transfers", T.ArrayType(T.BooleanType())),
 ])
 
+# Version of the stored route and leg tables; part of their folder names, so
+# tables written by an older layout are never read back.
+STORE_VERSION = 2
+
 _GRAPHS: dict[str, Graph] = {}
 
 
@@ -131,7 +135,7 @@ def stored_leg_tables(edges: DataFrame, store: str, collapse: dict, params: Flow
     example the legs of a pair's routes summed by edge and clock offset).
     """
     _, digest = edge_payload(edges, params)
-    tag = hashlib.sha1(repr((digest, params.k, params.dwell_seconds, params.theta,
+    tag = hashlib.sha1(repr((STORE_VERSION, digest, params.k, params.dwell_seconds, params.theta,
                              params.transfer_seconds, params.transfer_penalty)).encode()).hexdigest()[:20]
     spark = edges.sparkSession
     paths = {name: f"{store.rstrip('/')}/legs-{tag}/{name}" for name in collapse}
@@ -164,7 +168,7 @@ def stored_routes(edges: DataFrame, store: str, k: int | None = None,
     """
     k = params.k if k is None else k
     _, digest = edge_payload(edges, params)
-    path = f"{store.rstrip('/')}/k{k}-{digest[:20]}"
+    path = f"{store.rstrip('/')}/v{STORE_VERSION}-k{k}-{digest[:20]}"
     return _stored(edges.sparkSession, path + "/routes", RAW_ROUTES,
                    lambda: all_pairs_routes(edges, k, params))
 

@@ -16,14 +16,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from passflow.operators import assignment as A
 from passflow.operators import network as N
 from passflow.operators import reports as RP
 from passflow.operators import routes as R
 from passflow.operators import stations as S
-from passflow.operators import timetable as TT
 from passflow.operators import trips as P
 from passflow.plans import jobs as J
 from passflow.plans.pipeline import Network, Pipeline
