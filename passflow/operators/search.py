@@ -23,6 +23,8 @@ import heapq
 from collections.abc import Iterable, Sequence
 
 INF = float("inf")
+# Distance entries kept per task across the cached distance maps.
+CACHE_ENTRIES = 4_000_000
 
 
 class Graph:
@@ -54,13 +56,16 @@ class Graph:
         self.cost = best
         self._to_target: dict[int, dict[int, int]] = {}
         self._from_source: dict[int, dict[int, int]] = {}
+        # Each cached distance map holds one entry per node; keep the caches
+        # to a few million entries in total whatever the network size.
+        self._cache_maps = max(16, CACHE_ENTRIES // max(len(self.nodes), 1))
 
     def distances_to(self, target: int) -> dict[int, int]:
         """Least cost from every node to ``target`` (cached per target)."""
         d = self._to_target.get(target)
         if d is None:
             d = self._reverse(target, frozenset())
-            if len(self._to_target) > 4096:
+            if len(self._to_target) >= self._cache_maps:
                 self._to_target.clear()
             self._to_target[target] = d
         return d
@@ -115,7 +120,7 @@ class Graph:
                 for v, w in out.get(u, ()):
                     if v not in settled:
                         heapq.heappush(heap, (du + w, v))
-            if len(self._from_source) > 4096:
+            if len(self._from_source) >= self._cache_maps:
                 self._from_source.clear()
             self._from_source[source] = d = settled
         return d
