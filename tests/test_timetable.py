@@ -59,3 +59,28 @@ def test_crowd_degree_branches(spark):
     rest = got[1:]
     assert [round(x, 6) for x in rest[1:]] == [0.0, 0.0, 1.7, 3.4, 7.95]
     assert rest[0] is None
+
+
+def test_capacity_sums_departures_of_the_same_slot(spark):
+    import datetime as dt
+
+    utc = dt.timezone.utc
+    start = dt.datetime(2026, 3, 4, 8, 45, tzinfo=utc)
+    flows = spark.createDataFrame(
+        [(100, start, start + dt.timedelta(minutes=15), 15, dt.date(2026, 3, 4), 500.0),
+         (100, start.replace(hour=8, minute=0), start.replace(hour=9, minute=0), 60, dt.date(2026, 3, 4), 900.0),
+         (101, start, start + dt.timedelta(minutes=15), 15, dt.date(2026, 3, 4), 20.0),
+         (100, start.replace(hour=23, minute=45), start.replace(day=5, hour=0, minute=0), 15,
+          dt.date(2026, 3, 4), 7.0)],
+        "section_id int, start_time timestamp, end_time timestamp, granularity int, ds date, flow double")
+    ops = spark.createDataFrame(
+        [(1, 1, 100, "08:47:00", "08:49:00", 7), (2, 1, 100, "08:59:59", "09:01:00", 3),
+         (3, 1, 100, "09:00:00", "09:02:00", 7), (4, 1, 100, "23:50:00", "23:52:00", 3)],
+        "run_id bigint, stop_no int, section_id int, start_time string, end_time string, train_id int")
+    trains = spark.createDataFrame([(7, 6059, 100), (3, 1200, 40)], "id int, transport_capacity int, staffing int")
+    got = {(r.section_id, r.granularity, r.start_time.hour): (r.transport_capacity, r.staffing)
+           for r in C.section_capacity(flows, TT.departure_slots(ops), trains).collect()}
+    # 08:45-09:00 holds the 08:47 and 08:59:59 departures; the hour 08:00
+    # holds the same two; section 101 has no departure; the last window of
+    # the day keeps its 23:50 departure.
+    assert got == {(100, 15, 8): (7259, 140), (100, 60, 8): (7259, 140), (100, 15, 23): (1200, 40)}
