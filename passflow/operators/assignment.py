@@ -110,26 +110,39 @@ def _route_ends(legs: DataFrame) -> DataFrame:
                  F.min_by("duration_seconds", "leg_no").alias("first_duration"),
                  F.max_by("to_id", "leg_no").alias("last_node"),
                  F.max_by("duration_seconds", "leg_no").alias("last_duration"),
+                 F.max_by("offset_seconds", "leg_no").alias("last_offset"),
                  F.max("share").alias("share")))
 
 
-def station_events(assigned: DataFrame, legs: DataFrame) -> DataFrame:
+def _exit_start(exit_time: str):
+    """Start of the exit event: the last leg before the end of the entry
+    window (``"window"``), or the last leg of the walked route (``"route"``).
+    Rows carry ``start``, ``end``, ``last_offset`` and ``last_duration``."""
+    if exit_time == "window":
+        return add_seconds("end", -F.col("last_duration"))
+    if exit_time == "route":
+        return add_seconds("start", F.col("last_offset"))
+    raise ValueError("exit_time must be 'window' or 'route'")
+
+
+def station_events(assigned: DataFrame, legs: DataFrame, exit_time: str = "window") -> DataFrame:
     """An entry event at the first node and an exit event at the last node of
     every assigned route.
 
-    The entry spans the first leg from the window start; the exit ends at the
-    window end (the end of the entry window, not a real exit time) and spans
-    the last leg before it.
+    The entry spans the first leg from the window start. By default the exit
+    ends at the window end (the end of the entry window, not a real exit
+    time) and spans the last leg before it; ``exit_time="route"`` places it
+    on the last leg of the route walked from the window start instead.
     """
     ends = shuffled(_route_ends(legs).drop("share"))
     t = assigned.join(ends, ["origin", "destination", "route_rank"], "inner")
     ins = t.select("origin", "destination", "route_rank", F.lit("in").alias("kind"),
                    F.col("first_node").alias("station_id"), F.col("start").alias("event_start"),
                    add_seconds("start", F.col("first_duration")).alias("event_end"), "flow")
+    exit_start = _exit_start(exit_time)
     outs = t.select("origin", "destination", "route_rank", F.lit("out").alias("kind"),
-                    F.col("last_node").alias("station_id"),
-                    add_seconds("end", -F.col("last_duration")).alias("event_start"),
-                    F.col("end").alias("event_end"), "flow")
+                    F.col("last_node").alias("station_id"), exit_start.alias("event_start"),
+                    add_seconds(exit_start, F.col("last_duration")).alias("event_end"), "flow")
     return ins.unionByName(outs)
 
 
@@ -222,12 +235,14 @@ def collapsed_route_ends(legs: DataFrame) -> DataFrame:
     ends = _route_ends(legs)
     ins = ends.select("origin", "destination", F.lit("in").alias("kind"),
                       F.col("first_node").alias("station_id"),
-                      F.col("first_duration").alias("duration_seconds"), "share")
+                      F.col("first_duration").alias("duration_seconds"),
+                      F.lit(0).alias("offset_seconds"), "share")
     outs = ends.select("origin", "destination", F.lit("out").alias("kind"),
                        F.col("last_node").alias("station_id"),
-                       F.col("last_duration").alias("duration_seconds"), "share")
+                       F.col("last_duration").alias("duration_seconds"),
+                       F.col("last_offset").alias("offset_seconds"), "share")
     return (ins.unionByName(outs)
-            .groupBy("origin", "destination", "kind", "station_id", "duration_seconds")
+            .groupBy("origin", "destination", "kind", "station_id", "duration_seconds", "offset_seconds")
             .agg(F.sum("share").alias("share")))
 
 
@@ -261,15 +276,21 @@ def transfer_flow_marts(demand: DataFrame, transfer_legs: DataFrame,
 
 
 def station_flow_marts(demand: DataFrame, route_ends: DataFrame,
-                       granularities: Sequence[int] = (15, 30, 60)) -> DataFrame:
+                       granularities: Sequence[int] = (15, 30, 60), exit_time: str = "window") -> DataFrame:
     """Station entries and exits at every grain with the window date ``ds``.
 
-    ``route_ends`` is ``collapsed_route_ends`` of the route legs.
+    ``route_ends`` is ``collapsed_route_ends`` of the route legs; ``exit_time``
+    is as in ``station_events``.
     """
     grains = _check_grains(granularities)
     t = demand.join(shuffled(route_ends), ["origin", "destination"], "inner")
-    event_start = F.when(F.col("kind") == "in", F.col("start")).otherwise(
-        add_seconds("end", -F.col("duration_seconds")))
+    if exit_time == "window":
+        exit_start = add_seconds("end", -F.col("duration_seconds"))
+    elif exit_time == "route":
+        exit_start = add_seconds("start", F.col("offset_seconds"))
+    else:
+        raise ValueError("exit_time must be 'window' or 'route'")
+    event_start = F.when(F.col("kind") == "in", F.col("start")).otherwise(exit_start)
     flow = F.col("passengers") * F.col("share")
     fine = (t.groupBy(window_start(event_start, grains[0]).alias("start_time"), "station_id")
             .agg(F.sum(F.when(F.col("kind") == "in", flow).otherwise(0.0)).alias("in_flow"),

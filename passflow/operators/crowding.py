@@ -37,12 +37,14 @@ def slot_capacity(slots: DataFrame, trains: DataFrame) -> DataFrame:
                  F.sum("staffing").cast("long").alias("staffing")))
 
 
-def section_capacity(attached: DataFrame, slots: DataFrame, trains: DataFrame) -> DataFrame:
+def section_capacity(attached: DataFrame, slots: DataFrame, trains: DataFrame,
+                     keep_unserved: bool = False) -> DataFrame:
     """Each section window with the capacity and seats of the departures in
-    its slot; windows without a departure drop."""
+    its slot; windows without a departure drop, or keep null capacity with
+    ``keep_unserved``."""
     cap = slot_capacity(slots, trains)
     f = attached.withColumn("slot", F.floor(minute_of_day("start_time") / F.col("granularity")).cast("int"))
-    return (f.join(cap, ["section_id", "granularity", "slot"], "inner")
+    return (f.join(cap, ["section_id", "granularity", "slot"], "left" if keep_unserved else "inner")
             .select("section_id", "start_time", "end_time", "granularity", "ds", "flow",
                     "transport_capacity", "staffing"))
 

@@ -38,7 +38,7 @@ RAW_ROUTES = T.StructType([
 
 # Version of the stored route and leg tables; part of their folder names, so
 # tables written by an older layout are never read back.
-STORE_VERSION = 2
+STORE_VERSION = 3
 
 _GRAPHS: dict[str, Graph] = {}
 
@@ -179,22 +179,26 @@ def shortest_routes(k_routes: DataFrame) -> DataFrame:
             .select("origin", "destination", "raw_cost", "nodes"))
 
 
-def correct_routes(routes: DataFrame, params: FlowParams = DEFAULT) -> DataFrame:
+def correct_routes(routes: DataFrame, params: FlowParams = DEFAULT, refund_trimmed: bool = False) -> DataFrame:
     """Trim transfer edges before the first and after the last ride edge and
     add the dwell cost of every intermediate stop.
 
     Routes left without edges drop. Ranks stay those of the search, so they
     may have gaps, and routes that become equal are not merged. The cost of
-    trimmed transfers stays in ``raw_cost`` and so in ``cost``.
+    trimmed transfers stays in ``raw_cost`` and so in ``cost``, unless
+    ``refund_trimmed`` subtracts their penalty from ``cost``.
     """
     first = F.array_position("transfers", False)
     last = F.size("transfers") - F.array_position(F.reverse("transfers"), False) + 1
-    trimmed = (routes.withColumn("_first", first.cast("int"))
+    trimmed = (routes.withColumn("_first", first.cast("int")).withColumn("_all", F.size("transfers"))
                .where(F.col("_first") > 0)
                .withColumn("n_edges", (last - F.col("_first") + 1).cast("int"))
                .withColumn("nodes", F.slice("nodes", F.col("_first"), F.col("n_edges") + 1))
                .withColumn("transfers", F.slice("transfers", F.col("_first"), F.col("n_edges")))
                .withColumn("cost", (F.col("raw_cost") + params.dwell_seconds * (F.col("n_edges") - 1)).cast("int")))
+    if refund_trimmed:
+        trimmed_edges = F.col("_all") - F.col("n_edges")
+        trimmed = trimmed.withColumn("cost", (F.col("cost") - params.transfer_penalty * trimmed_edges).cast("int"))
     return trimmed.select("origin", "destination", "route_rank", "raw_cost", "cost", "n_edges",
                           "nodes", "transfers")
 

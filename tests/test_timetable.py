@@ -84,3 +84,6 @@ def test_capacity_sums_departures_of_the_same_slot(spark):
     # holds the same two; section 101 has no departure; the last window of
     # the day keeps its 23:50 departure.
     assert got == {(100, 15, 8): (7259, 140), (100, 60, 8): (7259, 140), (100, 15, 23): (1200, 40)}
+    kept = {(r.section_id, r.granularity, r.start_time.hour): r.transport_capacity
+            for r in C.section_capacity(flows, TT.departure_slots(ops), trains, keep_unserved=True).collect()}
+    assert kept[(101, 15, 8)] is None and len(kept) == 4

@@ -104,3 +104,26 @@ def test_unroutable(net, spark):
     demand = net["demand"].unionByName(net["demand"].withColumn("destination", F.col("origin")))
     lost = {(r.origin, r.destination, r.reason) for r in A.unroutable_demand(demand, net["corrected"]).collect()}
     assert lost == {(1, 1, "same_station"), (2, 2, "same_station")}
+
+
+def test_refund_of_trimmed_transfers(net):
+    refunded = {(r.origin, r.destination, r.route_rank): r.cost
+                for r in R.correct_routes(net["raw"], refund_trimmed=True).collect()}
+    # 2-5-6-3 loses the transfers 2-5 and 6-3 (900 s each) from its cost.
+    assert refunded[(2, 3, 2)] == 2000 - 1800
+    assert refunded[(1, 4, 2)] == 2380 and refunded[(2, 5, 2)] == 2690
+
+
+def test_exit_timed_by_route(net):
+    assigned = A.assign_demand(net["demand"], net["shared"])
+    events = {r.kind: r for r in A.station_events(assigned, net["legs"], exit_time="route")
+              .where((F.col("origin") == 1) & (F.col("route_rank") == 2)).collect()}
+    assert events["out"].event_start.strftime("%H:%M:%S") == "08:35:00"
+    assert events["out"].event_end.strftime("%H:%M:%S") == "08:36:40"
+    per_route = A.station_flow(A.station_events(assigned, net["legs"], exit_time="route"), 15)
+    marts = A.station_flow_marts(net["demand"], A.collapsed_route_ends(net["legs"]), (15,), exit_time="route")
+    a = {(r.start_time, r.station_id): (r.in_flow, r.out_flow) for r in per_route.collect()}
+    b = {(r.start_time, r.station_id): (r.in_flow, r.out_flow) for r in marts.collect()}
+    assert a.keys() == b.keys()
+    for key in a:
+        assert a[key] == pytest.approx(b[key])
