@@ -114,19 +114,36 @@ def pair_trips(taps: DataFrame, per_day: bool = False, valid_only: bool = False,
     return trips.select(*cols)
 
 
-def unpaired_taps(taps: DataFrame) -> DataFrame:
+def _unpaired(numbered: DataFrame) -> DataFrame:
+    """Taps whose number exceeds the ticket's count of the other event."""
+    other = F.when(F.col("transaction_event") == ENTRY, F.col("_n_out")).otherwise(F.col("_n_in"))
+    return (numbered.where(F.col("seq") > other)
+            .select("ticket_id", "transaction_event", "seq", "trading_time", "station_id"))
+
+
+def unpaired_taps(taps: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Entry and exit taps that pairing leaves without a partner.
 
     An entry is unpaired when its number exceeds the ticket's count of exits,
-    and an exit when its number exceeds the count of entries.
+    and an exit when its number exceeds the count of entries. Ordinary
+    tickets are shuffled once, by ticket, and numbered and counted by
+    windows over that partitioning; hot tickets are numbered over range
+    partitions and their counts joined back.
     """
-    seq = sequence_taps(taps)
-    counts = (seq.groupBy("ticket_id")
-              .agg(F.sum(F.when(F.col("transaction_event") == ENTRY, 1).otherwise(0)).alias("n_in"),
-                   F.sum(F.when(F.col("transaction_event") == EXIT, 1).otherwise(0)).alias("n_out")))
-    other = F.when(F.col("transaction_event") == ENTRY, F.col("n_out")).otherwise(F.col("n_in"))
-    return (seq.join(counts, "ticket_id", "inner").where(F.col("seq") > other)
-            .select("ticket_id", "transaction_event", "seq", "trading_time", "station_id"))
+    ordinary, hot = split_hot(_kept_taps(taps), ["ticket_id"], hot_rows)
+    clustered = ordinary.repartition("ticket_id")
+    per_ticket = Window.partitionBy("ticket_id")
+    numbered = (clustered
+                .withColumn("seq", F.row_number().over(
+                    Window.partitionBy("ticket_id", "transaction_event").orderBy(*_tap_order())).cast("int"))
+                .withColumn("_n_in", F.sum((F.col("transaction_event") == ENTRY).cast("int")).over(per_ticket))
+                .withColumn("_n_out", F.sum((F.col("transaction_event") == EXIT).cast("int")).over(per_ticket)))
+    seq = ranged_ordinal(hot, ["ticket_id", "transaction_event"], _tap_order(), name="seq")
+    counts = (hot.groupBy("ticket_id")
+              .agg(F.sum((F.col("transaction_event") == ENTRY).cast("int")).alias("_n_in"),
+                   F.sum((F.col("transaction_event") == EXIT).cast("int")).alias("_n_out")))
+    heavy = seq.join(counts, "ticket_id", "inner")
+    return _unpaired(numbered).unionByName(_unpaired(heavy))
 
 
 def od_matrix(trips: DataFrame, minutes: int = 15) -> DataFrame:

@@ -105,3 +105,7 @@ def test_hot_tickets_pair_like_ordinary_ones(spark):
         split = sorted(map(tuple, P.pair_trips(df, per_day=per_day, hot_rows=100).select(key).collect()),
                        key=repr)
         assert plain == split and len(plain) > 100
+    cols = ["ticket_id", "transaction_event", "seq", "trading_time", "station_id"]
+    plain = sorted(map(tuple, P.unpaired_taps(df).select(cols).collect()), key=repr)
+    split = sorted(map(tuple, P.unpaired_taps(df, hot_rows=100).select(cols).collect()), key=repr)
+    assert plain == split and len(plain) > 10
