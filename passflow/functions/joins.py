@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 class TableTooLarge(ValueError):
@@ -17,6 +18,12 @@ def require_small(df: DataFrame, max_rows: int, what: str) -> int:
     return n
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` with a broadcast hint when it holds at most ``max_rows`` rows,
+    else unchanged so that the join shuffles both sides instead."""
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
 def shuffled(df: DataFrame) -> DataFrame:
     """Mark a table derived from the route set (routes, legs, route ends) to
     be joined by shuffle.

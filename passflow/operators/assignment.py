@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from passflow.functions.joins import require_small, shuffled
+from passflow.functions.joins import broadcast_if_small, shuffled
 from passflow.functions.timecols import add_seconds, utc_date, window_start
 from passflow.params import DEFAULT, FlowParams
 
@@ -31,10 +31,9 @@ def map_od_stations(od: DataFrame, crosswalk: DataFrame, params: FlowParams = DE
     Rows with an end that maps to nothing drop; a fare id with two network
     ids multiplies its rows. Rows are not merged.
     """
-    require_small(crosswalk, params.max_network_rows, "station crosswalk")
-    cw_in = F.broadcast(crosswalk.select(F.col("afc_id").alias("_in_afc"), F.col("station_id").alias("origin")))
-    cw_out = F.broadcast(crosswalk.select(F.col("afc_id").alias("_out_afc"),
-                                          F.col("station_id").alias("destination")))
+    cw = broadcast_if_small(crosswalk.select("afc_id", "station_id"), params.max_network_rows)
+    cw_in = cw.select(F.col("afc_id").alias("_in_afc"), F.col("station_id").alias("origin"))
+    cw_out = cw.select(F.col("afc_id").alias("_out_afc"), F.col("station_id").alias("destination"))
     d = od.where(F.col("granularity") == 15) if "granularity" in od.columns else od
     return (d.join(cw_in, d.in_station_id == cw_in._in_afc, "inner")
             .join(cw_out, d.out_station_id == cw_out._out_afc, "inner")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from passflow.functions.joins import require_small
+from passflow.functions.joins import broadcast_if_small, require_small
 from passflow.operators.search import Graph, routes_from
 from passflow.params import DEFAULT, FlowParams
 from passflow.session import cut_lineage
@@ -228,8 +228,8 @@ def route_legs(routes: DataFrame, edges: DataFrame, params: FlowParams = DEFAULT
     e = edges.select(F.col("from_id").alias("_f"), F.col("to_id").alias("_t"), "is_transfer",
                      F.col("from_line").alias("out_line"), F.col("to_line").alias("in_line"),
                      F.col("duration").alias("duration_seconds"))
-    require_small(e, params.max_network_rows, "network edges")
-    legs = legs.join(F.broadcast(e), (legs.from_id == e._f) & (legs.to_id == e._t), "inner")
+    e = broadcast_if_small(e, params.max_network_rows)
+    legs = legs.join(e, (legs.from_id == e._f) & (legs.to_id == e._t), "inner")
     before = (Window.partitionBy("origin", "destination", "route_rank").orderBy("leg_no")
               .rowsBetween(Window.unboundedPreceding, -1))
     legs = legs.withColumn("offset_seconds",
