@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from passflow.functions.ids import decimal_id
+from passflow.functions.joins import broadcast_if_small
 from passflow.params import DEFAULT, FlowParams
 
 
@@ -88,14 +89,15 @@ def network_edges(ride: DataFrame, transfers: DataFrame, params: FlowParams = DE
                     "is_transfer"))
 
 
-def station_pairs(stations: DataFrame) -> DataFrame:
+def station_pairs(stations: DataFrame, params: FlowParams = DEFAULT) -> DataFrame:
     """All ordered pairs of different station ids, the input of the
     all-pairs route search: n * (n - 1) rows for n ids.
 
     The output is quadratic in the number of stations by definition; the
-    station list is broadcast to a nested-loop join over the origins.
+    station list, checked against the network bound, is broadcast to a
+    nested-loop join over the origins.
     """
     ids = stations.select("id").where(F.col("id").isNotNull()).distinct()
     o = ids.select(F.col("id").alias("origin"))
-    d = ids.select(F.col("id").alias("destination"))
-    return o.join(F.broadcast(d), o.origin != d.destination, "inner")
+    d = broadcast_if_small(ids.select(F.col("id").alias("destination")), params.max_network_rows)
+    return o.join(d, o.origin != d.destination, "inner")

@@ -49,21 +49,27 @@ def test_route_table_round_trip(spark, small_dir):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_conservation(spark, small_dir):
-    for r in Q.assignment_conservation(spark, small_dir).collect():
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_conservation(spark, small_dir, odd_dir, which):
+    tables = small_dir if which == "small" else odd_dir
+    rows_ = Q.assignment_conservation(spark, tables).collect()
+    assert rows_
+    for r in rows_:
         assert r.entries == pytest.approx(r.demand, rel=1e-9, abs=1e-6)
         assert r.exits == pytest.approx(r.demand, rel=1e-9, abs=1e-6)
-    assigned = Q.assign_demand(spark, small_dir)
+    assigned = Q.assign_demand(spark, tables)
     per_row = assigned.groupBy("start", "trading_date", "origin", "destination", "passengers").agg(
         F.sum("flow").alias("f"))
     assert per_row.where(F.abs(F.col("f") - F.col("passengers")) > 1e-6).count() == 0
 
 
-def test_every_grain_has_the_same_total(spark, small_dir):
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_every_grain_has_the_same_total(spark, small_dir, odd_dir, which):
+    tables = small_dir if which == "small" else odd_dir
     for name, measures in (("section_flow_all_grains", ["flow"]),
                            ("station_flow_all_grains", ["in_flow", "out_flow"]),
                            ("transfer_flow_all_grains", ["flow"])):
-        totals = getattr(Q, name)(spark, small_dir).groupBy("granularity").agg(
+        totals = getattr(Q, name)(spark, tables).groupBy("granularity").agg(
             *[F.sum(m).alias(m) for m in measures]).collect()
         assert sorted(r.granularity for r in totals) == [15, 30, 60]
         for m in measures:
