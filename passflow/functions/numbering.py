@@ -21,6 +21,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_HOT_ROWS = 1_000_000
 
@@ -51,20 +52,34 @@ def ordinal(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
     normal, heavy = split_hot(df, keys, hot_rows)
     plain = normal.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order_cols))
                               .cast("int"))
+    if heavy is None:
+        return plain
     return plain.unionByName(ranged_ordinal(heavy, keys, order_cols, name, slices))
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str], hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
-    """Keys holding more than ``hot_rows`` rows, broadcast-hinted: there are
-    at most ``rows / hot_rows`` of them. Columns are prefixed with ``_h_``."""
+def hot_keys(df: DataFrame, keys: Sequence[str], hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame | None:
+    """Keys holding more than ``hot_rows`` rows as a small broadcast table
+    (columns prefixed ``_h_``), or None when there are none.
+
+    The keys are found with a partial count and brought to the driver: there
+    are at most ``rows / hot_rows`` of them, a bound that holds at any data
+    volume. Knowing the list before planning keeps the common case, no hot
+    key at all, a plain plan without the split.
+    """
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    return F.broadcast(counts.where(F.col("_rows") > hot_rows)
-                       .select(*[F.col(k).alias(f"_h_{k}") for k in keys]))
+    found = counts.where(F.col("_rows") > hot_rows).select(*keys).collect()
+    if not found:
+        return None
+    schema = T.StructType([T.StructField(f"_h_{f.name}", f.dataType) for f in df.select(*keys).schema.fields])
+    return F.broadcast(df.sparkSession.createDataFrame([tuple(r) for r in found], schema))
 
 
-def split_hot(df: DataFrame, keys: Sequence[str], hot_rows: int = DEFAULT_HOT_ROWS) -> tuple[DataFrame, DataFrame]:
-    """(rows of ordinary keys, rows of hot keys)."""
+def split_hot(df: DataFrame, keys: Sequence[str],
+              hot_rows: int = DEFAULT_HOT_ROWS) -> tuple[DataFrame, DataFrame | None]:
+    """(rows of ordinary keys, rows of hot keys or None when no key is hot)."""
     hot = hot_keys(df, keys, hot_rows)
+    if hot is None:
+        return df, None
     cond = _same_keys(list(keys), "_h_")
     return df.join(hot, cond, "left_anti"), df.join(hot, cond, "left_semi")
 

@@ -104,7 +104,9 @@ def pair_trips(taps: DataFrame, per_day: bool = False, valid_only: bool = False,
     """
     keys = ["ticket_id"] + (["trading_date"] if per_day else [])
     ordinary, hot = split_hot(_kept_taps(taps), keys, hot_rows)
-    trips = _pair_by_lead(ordinary, keys).unionByName(_pair_by_join(hot, keys))
+    trips = _pair_by_lead(ordinary, keys)
+    if hot is not None:
+        trips = trips.unionByName(_pair_by_join(hot, keys))
     if valid_only:
         trips = trips.where(F.col("out_station_time") >= F.col("in_station_time"))
     cols = (["ticket_id", "trading_date", "seq"] if per_day else ["ticket_id", "seq"])
@@ -138,6 +140,8 @@ def unpaired_taps(taps: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFram
                     Window.partitionBy("ticket_id", "transaction_event").orderBy(*_tap_order())).cast("int"))
                 .withColumn("_n_in", F.sum((F.col("transaction_event") == ENTRY).cast("int")).over(per_ticket))
                 .withColumn("_n_out", F.sum((F.col("transaction_event") == EXIT).cast("int")).over(per_ticket)))
+    if hot is None:
+        return _unpaired(numbered)
     seq = ranged_ordinal(hot, ["ticket_id", "transaction_event"], _tap_order(), name="seq")
     counts = (hot.groupBy("ticket_id")
               .agg(F.sum((F.col("transaction_event") == ENTRY).cast("int")).alias("_n_in"),
