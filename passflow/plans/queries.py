@@ -31,7 +31,7 @@ from passflow.streaming import taps as ST
 
 # The business day the daily jobs and day reports run for by default.
 BUSINESS_DAY = dt.date(2026, 3, 4)
-# Recent-flow report: reference day and look-back in days.
+# Recent-flow report: the day it looks back from, and how many days.
 RECENT_AS_OF = dt.date(2026, 3, 8)
 RECENT_DAYS = 3
 # Section of the default flow-series report.
