@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from passflow.llm import repeats
+from passflow.llm import repeats, shingles
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -18,3 +18,8 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose sets of three-word shingles are at least 90 % alike."""
+    return shingles.near_duplicates(_read(spark, tables_dir, "documents"), size=3, percent=90)
