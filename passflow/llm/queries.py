@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from passflow.llm import repeats, shingles
+from passflow.llm import packing, repeats, shingles, tokens
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def _vocabulary(name: str) -> str:
+    """A public tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each document keeps once passages of 200 bytes or more that repeat in the corpus are cut."""
     found = repeats.repeated_passages(_read(spark, tables_dir, "documents"), length=200)
@@ -23,3 +30,13 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose sets of three-word shingles are at least 90 % alike."""
     return shingles.near_duplicates(_read(spark, tables_dir, "documents"), size=3, percent=90)
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of each document, and whether they exceed a context of 512."""
+    return tokens.token_counts(_read(spark, tables_dir, "documents"), _vocabulary("byte_bpe_50k.json"), limit=512)
+
+
+def packed_training_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document's tokens stand in training sequences of 2,048 tokens."""
+    return packing.packed_sequences(_read(spark, tables_dir, "documents"), _vocabulary("byte_bpe_50k.json"), capacity=2048)
