@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from passflow.llm import packing, repeats, shingles, tokens
+from passflow.llm import packing, personal, quality, repeats, shingles, tokens
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -40,3 +40,21 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_training_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each document's tokens stand in training sequences of 2,048 tokens."""
     return packing.packed_sequences(_read(spark, tables_dir, "documents"), _vocabulary("byte_bpe_50k.json"), capacity=2048)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality figures of each document and whether line-first cleaning keeps it."""
+    return quality.judged_documents(_read(spark, tables_dir, "documents")).select(
+        "row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and places of personal data in each document."""
+    found = personal.personal_spans(_read(spark, tables_dir, "documents"))
+    kinds = F.array(*map(F.lit, personal.KINDS))
+    listed = lambda spans: F.array_join(F.transform(
+        spans, lambda s: F.concat_ws(":", F.element_at(kinds, s["kind"] + 1), s["start"], s["end"])), ",")
+    base = F.filter("found", lambda s: s["kind"] < personal.N_BASE)
+    count = lambda i: F.size(F.filter("found", lambda s: s["kind"] == i)).cast("long")
+    return found.select("row.doc_id", *[count(i).alias(f"n_{k}") for i, k in enumerate(personal.KINDS[: personal.N_BASE])],
+                        F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
