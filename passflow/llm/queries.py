@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from passflow.llm import packing, personal, quality, repeats, shingles, tokens
+from passflow.llm import chat, packing, personal, quality, repeats, shingles, tokens, urls, vectors
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -58,3 +58,27 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     count = lambda i: F.size(F.filter("found", lambda s: s["kind"] == i)).cast("long")
     return found.select("row.doc_id", *[count(i).alias(f"n_{k}") for i, k in enumerate(personal.KINDS[: personal.N_BASE])],
                         F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of at least 0.9, of which one is kept."""
+    return vectors.near_vectors(_read(spark, tables_dir, "embeddings"), threshold=0.9)
+
+
+#: Which parts of the web are allowed or blocked whatever the reputation of their hosts.
+URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Verdict on each page's URL by rules, else by host reputation.
+
+    ``labels`` gives the outcomes: a page is good if the text of the same id has quality and isn't toxic.
+    """
+    labels = _read(spark, tables_dir, "labels")
+    outcomes = labels.select(F.col("doc_id").alias("page_id"), ((labels["quality"] == 1) & (labels["toxic"] == 0)).alias("good"))
+    return urls.judged_pages(_read(spark, tables_dir, "pages"), outcomes, URL_RULES)
+
+
+def conversation_formats(conversations: DataFrame) -> DataFrame:
+    """Digest of each conversation as read back from its training format."""
+    return chat.conversation_digests(chat.formatted_turns(chat.canonical_turns(conversations)))
