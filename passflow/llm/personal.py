@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from passflow.llm.prints import with_row
 from passflow.session import cut_lineage
 
 KINDS = ["email", "ip", "card", "phone", "secret", "local_phone"]
@@ -161,6 +162,15 @@ def span_classifier(counts: dict[tuple[int, int], int]) -> np.ndarray:
     return (features(everything) @ weight > 0).reshape(len(KINDS), -1)
 
 
+_FOUND = "found array<struct<start: long, kind: int, end: long, votes: int>>"
+
+
+def _trained(found: DataFrame) -> np.ndarray:
+    """The classifier for the candidates in ``found``, whose outcomes number at most 27 a kind."""
+    counts = found.select(F.explode("found").alias("s")).groupBy("s.kind", "s.votes").count().collect()
+    return span_classifier({(r["kind"], r["votes"]): r["count"] for r in counts})
+
+
 def personal_spans(docs: DataFrame) -> DataFrame:
     """Personal data of every text of ``docs``.
 
@@ -170,10 +180,8 @@ def personal_spans(docs: DataFrame) -> DataFrame:
     """
     row = F.struct(*[docs[c] for c in docs.columns if c != "text"])
     source = docs.select(row.alias("row"), "text")
-    schema = f"row {source.schema['row'].dataType.simpleString()}, found array<struct<start: long, kind: int, end: long, votes: int>>"
-    found = cut_lineage(source.mapInArrow(_find, schema))
-    counts = found.select(F.explode("found").alias("s")).groupBy("s.kind", "s.votes").count().collect()
-    stays = span_classifier({(r["kind"], r["votes"]): r["count"] for r in counts})
+    found = cut_lineage(source.mapInArrow(_find, with_row(source, _FOUND)))
+    stays = _trained(found)
     good = F.array(*[F.lit(i) for i, s in enumerate(stays.ravel()) if s], F.lit(-1))
     return found.select("row", F.filter("found", lambda s: (s["kind"] < N_BASE) | F.array_contains(good, s["kind"] * 3**LABELERS + s["votes"])).alias("found"))
 
@@ -188,3 +196,25 @@ def masked(text: str | None, spans: list[dict]) -> str | None:
             out += [text[at : span["start"]], f"<{KINDS[span['kind']]}>"]
         at = max(at, span["end"])
     return "".join([*out, text[at:]])
+
+
+def masked_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` with the personal data in ``text`` masked by its kind; other columns and null texts stay.
+
+    Texts are searched twice, once to train the classifier and once to mask, and are never shuffled.
+    """
+    source = docs.select(F.struct(F.lit(0).alias("none")).alias("row"), "text")
+    stays = _trained(source.mapInArrow(_find, with_row(source, _FOUND)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = []
+            for text in batch.column(1).to_pylist():
+                base = base_spans(text or "")
+                more = [s for s in further_spans(text or "", base) if stays[s[1], votes(text, *s)]]
+                texts.append(masked(text, [{"start": a, "kind": k, "end": z} for a, k, z in sorted(base + more)]))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], names=["row", "text"])
+
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns if c != "text"]).alias("row"), "text")
+    done = rows.mapInArrow(run, with_row(rows, "text string"))
+    return done.select(*[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])

@@ -6,6 +6,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 U = np.uint64
 _BASE = 0x9E3779B97F4A7C13
@@ -49,6 +51,11 @@ class Prints:
         return mix(got + (end - start).astype(np.uint64) * U(0xC2B2AE3D27D4EB4F))
 
 
+def with_row(df: DataFrame, ddl: str) -> T.StructType:
+    """A schema of ``df``'s column ``row`` and the columns that ``ddl`` declares."""
+    return T.StructType([df.schema["row"], *T.StructType.fromDDL(ddl).fields])
+
+
 def packs(column: pa.Array, size: int = 1 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut a text column into runs of rows of about ``size`` bytes.
 

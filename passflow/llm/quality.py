@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from passflow.llm.prints import Prints, U, mix, packs
+from passflow.llm.prints import Prints, U, mix, packs, with_row
 from passflow.llm.shingles import word_bounds
 
 #: Notices that pages repeat and readers skip. A short line that holds one is boilerplate.
@@ -148,7 +148,7 @@ def judged_documents(docs: DataFrame, rules: LineRules = LineRules()) -> DataFra
                     [batch.column(1)[top:bottom], *(pa.array(found[c].astype(np.int64)) for c in _COUNTS), pa.array(cleaned, pa.binary()).cast(pa.string())],
                     names=["row", *_COUNTS, "cleaned"])
 
-    schema = f"row {source.schema['row'].dataType.simpleString()}, " + ", ".join(f"{c} long" for c in _COUNTS) + ", cleaned string"
+    schema = with_row(source, ", ".join(f"{c} long" for c in _COUNTS) + ", cleaned string")
     return (source.mapInArrow(run, schema)
             .withColumn("base_failed", F.expr("n_words < 10 or 100 * n_repeat_words > 20 * n_words"))
             .withColumn("kept", ~F.col("base_failed") & F.expr(

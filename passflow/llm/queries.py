@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from passflow.llm import chat, packing, personal, quality, repeats, shingles, tokens, urls, vectors
+from passflow.llm import chat, packing, personal, pieces, quality, repeats, shingles, tokens, urls, vectors
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -82,3 +82,12 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def conversation_formats(conversations: DataFrame) -> DataFrame:
     """Digest of each conversation as read back from its training format."""
     return chat.conversation_digests(chat.formatted_turns(chat.canonical_turns(conversations)))
+
+
+def conversation_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SentencePiece ids of every turn, and whether they decode to its text."""
+    model = _vocabulary("piece_bpe_32k.model")
+    turns = _read(spark, tables_dir, "conversations").select("conv_id", "turn", "role", "text")
+    encoded = pieces.encoded_texts(turns, model)
+    return encoded.select("conv_id", "turn", "role", F.size("ids").cast("long").alias("n_pieces"), "ids",
+                          pieces.decoded(F.col("ids"), model).eqNullSafe(F.coalesce("text", F.lit(""))).alias("round_trip"))

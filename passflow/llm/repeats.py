@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from passflow.llm.prints import Prints, U, mix, packs
+from passflow.llm.prints import Prints, U, mix, packs, with_row
 
 PIECE = 32
 BLOCK = 16
@@ -206,12 +206,7 @@ def repeats_in_rows(docs: DataFrame, text: Column, row: Column, length: int = 20
     found = (dealt.join(by_text.select("key", "settled").hint("shuffle_hash"), "key", "left")
              .join(starts.hint("shuffle_hash"), "key", "left")
              .select("key", "text", "row", "settled", "starts"))
-    schema = f"row {row_type(base)}, kept binary, removed array<struct<start: long, end: long>>"
-    return found.mapInArrow(_cut(length), schema)
-
-
-def row_type(df: DataFrame, name: str = "row") -> str:
-    return df.schema[name].dataType.simpleString()
+    return found.mapInArrow(_cut(length), with_row(base, "kept binary, removed array<struct<start: long, end: long>>"))
 
 
 def repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
@@ -221,3 +216,8 @@ def repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
     """
     cut = repeats_in_rows(docs, docs["text"], F.struct(docs["doc_id"], F.octet_length(docs["text"]).alias("n_bytes")), length)
     return cut.select("row.doc_id", F.coalesce("row.n_bytes", F.lit(0)).cast("long").alias("n_bytes"), "kept", "removed")
+
+
+def as_text(kept: Column) -> Column:
+    """Remaining bytes as text. A cut may fall inside a character; what is left of it goes too."""
+    return F.replace(F.decode(kept, F.lit("UTF-8")), F.lit("�"), F.lit(""))
