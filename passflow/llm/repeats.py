@@ -219,5 +219,5 @@ def repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
 
 
 def as_text(kept: Column) -> Column:
-    """Remaining bytes as text. A cut may fall inside a character; what is left of it goes too."""
-    return F.replace(F.decode(kept, F.lit("UTF-8")), F.lit("�"), F.lit(""))
+    """Remaining bytes as text. A cut may fall inside a character; what is left of it goes, as do replacement characters."""
+    return F.replace(F.make_valid_utf8(kept.cast("string")), F.lit("\ufffd"), F.lit(""))
