@@ -30,12 +30,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from passflow.functions.joins import broadcast_if_small
 from passflow.llm.components import components
 from passflow.llm.prints import Prints, U, mix, packs
 from passflow.session import cut_lineage
 
 BUCKETS = 1 << 20
 SLICES = 64
+#: Ids that may be broadcast at once, 8 MB.
+MOST_SENT = 1_000_000
 FIRST_REACH = 4
 REACH_GROWTH = 16
 
@@ -188,7 +191,8 @@ def _walk(percent: int):
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int, common: np.ndarray) -> DataFrame:
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    # Few ids are sent to the texts; many are met by shuffling both.
+    ids = broadcast_if_small(cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()), MOST_SENT)
     sets = cut_lineage(docs.join(ids, "id", "left_semi").select("id", "text")
                        .mapInArrow(_whole_sets(size, common), "id long, items binary"))
     wanted = pairs.union(pairs.select("a", F.col("a").alias("b")).distinct())
