@@ -39,7 +39,7 @@ BUCKETS = 1 << 20
 SLICES = 64
 #: Ids that may be broadcast at once, 8 MB.
 MOST_SENT = 1_000_000
-FIRST_REACH = 4
+FIRST_REACH = 1
 REACH_GROWTH = 16
 
 _SPACE = np.zeros(256, bool)
