@@ -152,10 +152,13 @@ def _sets(size: int, percent: int, common: np.ndarray):
 
 
 def _whole_sets(size: int, common: np.ndarray):
-    """Whole sets, most common n-gram first, so that sets share long beginnings."""
+    """Whole sets, most common n-gram first, so that sets share long beginnings.
+
+    An n-gram takes six bytes here. Two of a pair of long texts then look alike by chance once in millions of pairs.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [_ordered(g, common)[::-1].astype(">u8").tobytes()
+            sets = [(_ordered(g, common)[::-1] >> U(15)).astype(">u8").view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
                     for _, _, data, ends in packs(batch.column(1)) for g in ngrams(data, ends, size)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["id", "items"])
     return run
@@ -168,7 +171,9 @@ def _walk(percent: int):
         for batch in batches:
             links = []
             for a, b, items in zip(*(batch.column(i).to_pylist() for i in range(3))):
-                own = np.frombuffer(items, ">u8").astype(np.uint64)
+                wide = np.zeros((len(items) // 6, 8), np.uint8)
+                wide[:, 2:] = np.frombuffer(items, np.uint8).reshape(-1, 6)
+                own = wide.view(">u8").ravel().astype(np.uint64)
                 if a != probe_id or b == a:
                     probe_id, probe = a, own[::-1]
                     last, hits = own[:0], np.zeros(1, np.int64)
@@ -193,8 +198,8 @@ def _walk(percent: int):
 def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int, common: np.ndarray) -> DataFrame:
     # Few ids are sent to the texts; many are met by shuffling both.
     ids = broadcast_if_small(cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()), MOST_SENT)
-    sets = cut_lineage(docs.join(ids, "id", "left_semi").select("id", "text")
-                       .mapInArrow(_whole_sets(size, common), "id long, items binary"))
+    sets = (docs.join(ids, "id", "left_semi").select("id", "text")
+            .mapInArrow(_whole_sets(size, common), "id long, items binary"))
     wanted = pairs.union(pairs.select("a", F.col("a").alias("b")).distinct())
     return (wanted.join(sets.withColumnRenamed("id", "b"), "b").select("a", "b", "items")
             .repartition("a").sortWithinPartitions("a", F.col("a") != F.col("b"), "items")
