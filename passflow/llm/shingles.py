@@ -7,7 +7,7 @@ over the whole corpus; then
 1. texts with equal sets are put together, and one of them goes on;
 2. similar sets share an n-gram near the front, so sets meet by an equi-join on
    the first ``n - ceil(threshold * n) + 1`` n-grams of each;
-3. candidates are compared by walking the partner sets as a prefix tree: in
+3. candidates whose fronts already differ too much are left out, the rest are compared by walking the partner sets as a prefix tree: in
    sorted order, each set resumes from the overlap it shares with its
    predecessor, and a branch is left as soon as the remaining length cannot
    reach the threshold;
@@ -195,10 +195,26 @@ def _walk(percent: int):
     return run
 
 
+def _ids(pairs: DataFrame) -> DataFrame:
+    """Ids in ``pairs``: few are sent to the texts, many are met by shuffling both."""
+    return broadcast_if_small(cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()), MOST_SENT)
+
+
+def _plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs whose fronts alone don't differ in more n-grams than whole similar sets may.
+
+    Up to the smaller of their last n-grams both fronts are complete, so what only one of them holds there is a difference.
+    """
+    fronts = sets.join(_ids(pairs), "id", "left_semi").select("id", "n", "front")
+    of = lambda side: fronts.select(F.col("id").alias(side), F.col("n").alias(f"n_{side}"), F.col("front").alias(f"front_{side}"))
+    both = pairs.join(of("a"), "a").join(of("b"), "b").withColumn("end", F.least(F.element_at("front_a", -1), F.element_at("front_b", -1)))
+    return both.where(f"""
+        size(filter(front_a, x -> x <= end)) + size(filter(front_b, x -> x <= end)) - 2 * size(array_intersect(front_a, front_b))
+        <= n_a + n_b - 2 * ceil({percent} * (n_a + n_b) / {100 + percent}.0D)""").select("a", "b")
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int, common: np.ndarray) -> DataFrame:
-    # Few ids are sent to the texts; many are met by shuffling both.
-    ids = broadcast_if_small(cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()), MOST_SENT)
-    sets = (docs.join(ids, "id", "left_semi").select("id", "text")
+    sets = (docs.join(_ids(pairs), "id", "left_semi").select("id", "text")
             .mapInArrow(_whole_sets(size, common), "id long, items binary"))
     wanted = pairs.union(pairs.select("a", F.col("a").alias("b")).distinct())
     return (wanted.join(sets.withColumnRenamed("id", "b"), "b").select("a", "b", "items")
@@ -239,7 +255,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
                  .where(f"100 * n >= {percent} * p.n")
                  .where(f"(100 + {percent}) * least(n - at, p.n - p.at) >= {percent} * (n + p.n)")
                  .select(F.least("id", "p.id").alias("a"), F.greatest("id", "p.id").alias("b")).distinct())
-        links = cut_lineage(links.union(_verified(cut_lineage(pairs), docs, size, percent, common)))
+        links = cut_lineage(links.union(_verified(cut_lineage(_plausible(cut_lineage(pairs), sets, percent)), docs, size, percent, common)))
         found = components(links)
         meeting = meeting.drop("component").join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
         divided = (meeting.groupBy("gram").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
