@@ -4,15 +4,11 @@
 one task. A single card or gate can hold a large share of all taps, so that
 task would sort a large share of the data alone.
 
-``ordinal`` first counts the rows of every key (a partial aggregate, cheap
-even for a hot key). Keys with at most ``hot_rows`` rows are numbered by the
-plain window, one shuffle. The hot keys, of which there are at most
-``rows / hot_rows``, are numbered apart: their rows are range-partitioned on
-``(k, o)``, which splits a hot key over many slices while keeping every
-slice's rows after those of earlier slices; each slice numbers its part
-locally. Since slices are contiguous ranges of the sort order, only the
-first key of a slice can have rows in earlier slices, so the offsets fit in
-a table of at most two rows per slice, which is broadcast back.
+``ordinal`` looks for keys with more than ``hot_rows`` rows in a sample. All other
+keys are numbered by the plain window, one shuffle. Hot keys are numbered apart:
+their rows are cut by the hour of the order column, each piece is numbered
+alone, and the counts of earlier pieces are added. Both ways give the same
+numbers, so a key that the sample misjudges costs time and nothing else.
 """
 
 from __future__ import annotations
@@ -24,6 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DEFAULT_HOT_ROWS = 1_000_000
+PIECE_SECONDS = 3600
+SAMPLED_ROWS = 1000  # rows by which a key at the threshold shows up in the sample
 
 
 def _as_col(c) -> Column:
@@ -39,13 +37,12 @@ def _same_keys(keys: Sequence[str], prefix: str) -> Column:
 
 
 def ordinal(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
-            name: str = "seq", slices: int | None = None,
-            hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+            name: str = "seq", hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Add ``name`` = 1, 2, ... within each ``keys`` group in ``order``.
 
     Equal to ``row_number()`` over the same window; rows that are equal on
     ``keys`` and ``order`` take their numbers in an unspecified order.
-    Ascending order columns put nulls first, as the range partitioner does.
+    The first order column is a time or a number, ascending with nulls first.
     """
     keys = list(keys)
     order_cols = [_as_col(o) for o in order]
@@ -54,20 +51,21 @@ def ordinal(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
                               .cast("int"))
     if heavy is None:
         return plain
-    return plain.unionByName(ranged_ordinal(heavy, keys, order_cols, name, slices))
+    return plain.unionByName(bucketed_ordinal(heavy, keys, order_cols, name))
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str], hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame | None:
     """Keys holding more than ``hot_rows`` rows as a small broadcast table
     (columns prefixed ``_h_``), or None when there are none.
 
-    The keys are found with a partial count and brought to the driver: there
-    are at most ``rows / hot_rows`` of them, a bound that holds at any data
-    volume. Knowing the list before planning keeps the common case, no hot
-    key at all, a plain plan without the split.
+    The keys are counted in a sample in which a key at the threshold has about
+    ``SAMPLED_ROWS`` rows. There are about ``rows / hot_rows`` of them. The list
+    steers the plan alone, not the result.
     """
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    found = counts.where(F.col("_rows") > hot_rows).select(*keys).collect()
+    share = min(1.0, SAMPLED_ROWS / hot_rows)
+    rows = df.select(*keys)
+    counts = (rows.sample(share, seed=7) if share < 1 else rows).groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    found = counts.where(F.col("_rows") > hot_rows * share).select(*keys).collect()
     if not found:
         return None
     schema = T.StructType([T.StructField(f"_h_{f.name}", f.dataType) for f in df.select(*keys).schema.fields])
@@ -84,31 +82,20 @@ def split_hot(df: DataFrame, keys: Sequence[str],
     return df.join(hot, cond, "left_anti"), df.join(hot, cond, "left_semi")
 
 
-def ranged_ordinal(df: DataFrame, keys: Sequence[str], order_cols: Sequence[Column], name: str,
-                   slices: int | None = None) -> DataFrame:
-    """Number rows within ``keys`` over range partitions (for hot keys)."""
-    keys = list(keys)
-    order_cols = [_as_col(o) for o in order_cols]
-    sort_cols = [F.col(k) for k in keys] + order_cols
-    ranged = (df.repartitionByRange(slices, *sort_cols) if slices
-              else df.repartitionByRange(*sort_cols))
-    ranged = ranged.withColumn("_slice", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_slice", *keys).orderBy(*order_cols)))
-    # Rows per (slice, key), then the first and last key of every slice.
-    sizes = local.groupBy("_slice", *keys).agg(F.max("_local").alias("_size"))
-    key = F.struct(*[F.col(k) for k in keys])
-    entry = F.struct(key.alias("k"), F.col("_size").alias("n"))
-    ends = sizes.groupBy("_slice").agg(F.min_by(entry, key).alias("_first"), F.max_by(entry, key).alias("_last"))
-    bounds = (ends.select("_slice", F.explode(F.array("_first", "_last")).alias("_e"))
-              .select("_slice", "_e.k", F.col("_e.n").alias("_size")).distinct())
-    earlier = Window.partitionBy("k").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (bounds.withColumn("_offset", F.sum("_size").over(earlier))
-               .where(F.col("_offset") > 0)
-               .select(F.col("_slice").alias("_o_slice"), *[F.col(f"k.{k}").alias(f"_o_{k}") for k in keys],
-                       "_offset"))
-    # At most two rows per slice: bounded by the partition count.
-    cond = (F.col("_slice") == F.col("_o_slice")) & _same_keys(keys, "_o_")
-    out = local.join(F.broadcast(offsets), cond, "left")
-    return (out.withColumn(name, (F.col("_local") + F.coalesce(F.col("_offset"), F.lit(0))).cast("int"))
-            .drop("_slice", "_local", "_offset", "_o_slice", *[f"_o_{k}" for k in keys]))
+def bucketed_ordinal(df: DataFrame, keys: Sequence[str], order_cols: Sequence[Column], name: str) -> DataFrame:
+    """Number rows within ``keys`` piece by piece (for hot keys).
+
+    A piece holds an hour of the first order column, so it depends on the row
+    alone and is the same however often Spark evaluates the plan. The numbers
+    of a piece start after the rows of all earlier pieces of its key.
+    """
+    keys, order_cols = list(keys), [_as_col(o) for o in order_cols]
+    pieces = df.withColumn("_piece", F.floor(order_cols[0].cast("double") / PIECE_SECONDS))
+    sizes = pieces.groupBy(*keys, "_piece").agg(F.count(F.lit(1)).alias("_size"))
+    earlier = Window.partitionBy(*keys).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"),
+                           *[F.col(k).alias(f"_o_{k}") for k in [*keys, "_piece"]])
+    local = pieces.withColumn("_local", F.row_number().over(Window.partitionBy(*keys, "_piece").orderBy(*order_cols)))
+    out = local.join(offsets, _same_keys([*keys, "_piece"], "_o_"))
+    return (out.withColumn(name, (F.col("_local") + F.col("_offset")).cast("int"))
+            .drop("_piece", "_local", "_offset", *[f"_o_{k}" for k in [*keys, "_piece"]]))

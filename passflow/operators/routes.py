@@ -20,12 +20,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from passflow.functions.joins import broadcast_if_small, require_small
 from passflow.operators.search import Graph, routes_from
 from passflow.params import DEFAULT, FlowParams
 from passflow.session import cut_lineage
+from passflow.sources.lake import is_complete, write_complete
 
 RAW_ROUTES = T.StructType([
     T.StructField("origin", T.IntegerType()),
@@ -118,12 +118,9 @@ def all_pairs_routes(edges: DataFrame, k: int | None = None, params: FlowParams
 
 
 def _stored(spark, path: str, schema, build):
-    """Read the table at ``path``; build and write it first if it is absent."""
-    try:
-        return spark.read.schema(schema).parquet(path) if schema else spark.read.parquet(path)
-    except AnalysisException:
-        pass
-    build().write.mode("overwrite").parquet(path)
+    """Read the table at ``path``; build and write it first unless it is complete."""
+    if not is_complete(spark, path):
+        write_complete(build(), path)
     return spark.read.schema(schema).parquet(path) if schema else spark.read.parquet(path)
 
 
@@ -140,21 +137,14 @@ def stored_leg_tables(edges: DataFrame, store: str, collapse: dict, params: Flow
     spark = edges.sparkSession
     paths = {name: f"{store.rstrip('/')}/legs-{tag}/{name}" for name in collapse}
 
-    def readable(path: str) -> bool:
-        try:
-            spark.read.parquet(path).schema
-            return True
-        except AnalysisException:
-            return False
-
-    missing = [name for name in collapse if not readable(paths[name])]
+    missing = [name for name in collapse if not is_complete(spark, paths[name])]
     if missing:
         # The legs of all routes are computed once, then every table is
         # derived from that materialised copy.
         legs = cut_lineage(route_legs(correct_routes(stored_routes(edges, store, params=params), params),
                                       edges, params))
         for name in missing:
-            collapse[name](legs).write.mode("overwrite").parquet(paths[name])
+            write_complete(collapse[name](legs), paths[name])
     return {name: spark.read.parquet(path) for name, path in paths.items()}
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from passflow.functions.ids import decimal_id, text_id
+from passflow.functions.timecols import utc_date
 
 
 def normalize_stations(raw: DataFrame) -> DataFrame:
@@ -42,10 +43,22 @@ def unmapped_fare_stations(fare_stations: DataFrame, crosswalk: DataFrame,
     """Fare stations with no network id, with how many taps (any event code,
     repeats included) name them."""
     lost = fare_stations.join(crosswalk, fare_stations.id == crosswalk.afc_id, "left_anti")
-    counts = (taps.select(text_id("station_id").alias("afc_id"))
-              .where(F.col("afc_id").isNotNull())
-              .join(lost.select(F.col("id").alias("afc_id")), "afc_id", "left_semi")
-              .groupBy("afc_id").agg(F.count(F.lit(1)).alias("taps")))
+    counts = taps.groupBy(text_id("station_id").alias("afc_id")).agg(F.count(F.lit(1)).alias("taps"))
     return (lost.select(F.col("id").alias("afc_id"), "name", "line_name")
             .join(counts, "afc_id", "left")
             .select("afc_id", "name", "line_name", F.coalesce("taps", F.lit(0)).cast("long").alias("taps")))
+
+
+def unmapped_taps_by_day(crosswalk: DataFrame, taps: DataFrame) -> DataFrame:
+    """Taps whose fare station has no network id, per UTC date and fare station.
+
+    Stations missing from the fare list count too, and null or non-numeric
+    ones under a null id. Taps are counted before the join, so a busy station
+    is one row per day in it.
+    """
+    event = F.col("transaction_event")
+    counts = (taps.groupBy(utc_date("trading_time").alias("trading_date"), text_id("station_id").alias("afc_id"))
+              .agg(F.count(F.lit(1)).alias("taps"), F.count(F.when(event == "21", 1)).alias("entries"),
+                   F.count(F.when(event == "22", 1)).alias("exits")))
+    return counts.join(crosswalk.select("afc_id").distinct(), "afc_id", "left_anti").select(
+        "trading_date", "afc_id", "taps", "entries", "exits")

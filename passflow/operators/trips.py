@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from passflow.functions.ids import text_id
-from passflow.functions.numbering import DEFAULT_HOT_ROWS, ordinal, ranged_ordinal, split_hot
+from passflow.functions.numbering import DEFAULT_HOT_ROWS, ordinal, bucketed_ordinal, split_hot
 from passflow.functions.timecols import utc_date, window_start
 
 ENTRY = "21"
@@ -45,7 +45,7 @@ def _kept_taps(taps: DataFrame) -> DataFrame:
 # Taps of one ticket and event code are numbered in time order; equal times
 # go by station id, nulls first.
 def _tap_order() -> list:
-    return [F.col("trading_time").asc(), F.col("station_id").asc_nulls_first()]
+    return [F.col("trading_time"), F.col("station_id").asc_nulls_first()]
 
 
 def sequence_taps(taps: DataFrame, per_day: bool = False) -> DataFrame:
@@ -80,9 +80,9 @@ def _pair_by_lead(taps: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _pair_by_join(taps: DataFrame, keys: list[str]) -> DataFrame:
-    """Pair hot tickets: number over range partitions, then join entries to
+    """Pair hot tickets: number hour by hour, then join entries to
     exits on (ticket, number), which spreads a hot ticket over many tasks."""
-    seq = ranged_ordinal(taps, keys + ["transaction_event"], _tap_order(), name="seq")
+    seq = bucketed_ordinal(taps, keys + ["transaction_event"], _tap_order(), name="seq")
     jk = keys + ["seq"]
     entries = seq.where(F.col("transaction_event") == ENTRY).select(
         *jk, F.col("trading_time").alias("in_station_time"), F.col("station_id").alias("in_station_id"),
@@ -129,8 +129,8 @@ def unpaired_taps(taps: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFram
     An entry is unpaired when its number exceeds the ticket's count of exits,
     and an exit when its number exceeds the count of entries. Ordinary
     tickets are shuffled once, by ticket, and numbered and counted by
-    windows over that partitioning; hot tickets are numbered over range
-    partitions and their counts joined back.
+    windows over that partitioning; hot tickets are numbered hour by
+    hour and their counts joined back.
     """
     ordinary, hot = split_hot(_kept_taps(taps), ["ticket_id"], hot_rows)
     clustered = ordinary.repartition("ticket_id")
@@ -142,7 +142,7 @@ def unpaired_taps(taps: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFram
                 .withColumn("_n_out", F.sum((F.col("transaction_event") == EXIT).cast("int")).over(per_ticket)))
     if hot is None:
         return _unpaired(numbered)
-    seq = ranged_ordinal(hot, ["ticket_id", "transaction_event"], _tap_order(), name="seq")
+    seq = bucketed_ordinal(hot, ["ticket_id", "transaction_event"], _tap_order(), name="seq")
     counts = (hot.groupBy("ticket_id")
               .agg(F.sum((F.col("transaction_event") == ENTRY).cast("int")).alias("_n_in"),
                    F.sum((F.col("transaction_event") == EXIT).cast("int")).alias("_n_out")))

@@ -3,7 +3,7 @@
 Layers: ``ods`` holds raw taps copied per trading date, ``dwd`` detail taps
 and trips, ``dwm`` OD matrices, ``dim`` master-data snapshots, ``routes`` the
 precomputed route table, ``ads`` flow marts and ``serve`` the rows reports
-read. Every job writes with partition-level overwrite, so rerunning a job
+read. Every job replaces all its date holds, so rerunning a job
 for a date leaves the lake exactly as after one run, and returns a scan of
 what it wrote.
 """
@@ -14,7 +14,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from passflow import schemas
 from passflow.functions.joins import shuffled
@@ -25,7 +24,7 @@ from passflow.operators import trips as P
 from passflow.params import DEFAULT, FlowParams
 from passflow.plans.pipeline import Network
 from passflow.session import cut_lineage
-from passflow.sources.lake import load_routes, read_partition, replace_table, save_routes, write_partitioned
+from passflow.sources.lake import is_complete, load_routes, read_partition, replace_date, replace_table, save_routes
 
 
 class Lake:
@@ -71,15 +70,6 @@ class Lake:
         return self.path("serve", name)
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a readable Parquet table is stored at ``path``."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
 def day_range(date) -> tuple[F.Column, F.Column]:
     """The UTC day [start, next start) of a date as timestamp literals, so
     that a day filter reaches the Parquet scan as a pushed range."""
@@ -100,15 +90,13 @@ def import_taps(spark: SparkSession, raw_taps: DataFrame, lake: Lake, date) -> D
     its trading date. Rows of other dates are not copied, however late they
     were sent; the stream lands in its own folder."""
     day = taps_of_day(raw_taps, date).withColumn("trading_date", F.lit(str(date)).cast("date"))
-    write_partitioned(day, lake.raw_taps, ["trading_date"])
-    return read_partition(spark, lake.raw_taps, trading_date=date)
+    return replace_date(day, lake.raw_taps, "trading_date", date)
 
 
 def extract_taps_daily(spark: SparkSession, raw_taps: DataFrame, lake: Lake, date) -> DataFrame:
     """Write the detail taps of one trading date to ``dwd``."""
     day = P.extract_taps(taps_of_day(raw_taps, date))
-    write_partitioned(day, lake.detail_taps, ["trading_date"])
-    return read_partition(spark, lake.detail_taps, trading_date=date)
+    return replace_date(day, lake.detail_taps, "trading_date", date)
 
 
 def daily_trips_and_od(spark: SparkSession, day_taps: DataFrame, lake: Lake, date,
@@ -117,11 +105,9 @@ def daily_trips_and_od(spark: SparkSession, day_taps: DataFrame, lake: Lake, dat
     write the trips and the OD matrices at every grain."""
     taps = taps_of_day(day_taps, date)
     trips = P.pair_trips(taps).withColumn("trading_date", F.lit(str(date)).cast("date"))
-    write_partitioned(trips, lake.trips, ["trading_date"])
-    stored = read_partition(spark, lake.trips, trading_date=date)
+    stored = replace_date(trips, lake.trips, "trading_date", date)
     od = P.od_matrices(stored, params.granularities)
-    write_partitioned(od, lake.od, ["trading_date", "granularity"])
-    return read_partition(spark, lake.od, trading_date=date).select(
+    return replace_date(od, lake.od, "trading_date", date, ["granularity"]).select(
         "start", "end", "in_station_id", "out_station_id", "passengers", "trading_date",
         F.col("granularity").cast("int"))
 
@@ -130,9 +116,8 @@ def export_shifted_od(spark: SparkSession, od: DataFrame, lake: Lake, date, days
     """Export one day's OD rows relabelled ``days`` later."""
     shifted = P.shift_od(od, date, days)
     path = lake.path("export", "od_shifted")
-    write_partitioned(shifted, path, ["trading_date", "granularity"])
     target = dt.date.fromisoformat(str(date)) + dt.timedelta(days=days)
-    return read_partition(spark, path, trading_date=target).select(*od.columns)
+    return replace_date(shifted, path, "trading_date", target, ["granularity"]).select(*od.columns)
 
 
 # ---------------------------------------------------------------- master data
@@ -143,19 +128,24 @@ def store_dimension(spark: SparkSession, df: DataFrame, lake: Lake, name: str) -
     return spark.read.schema(df.schema).parquet(lake.dim(name))
 
 
+def _routes_of(network: Network, lake: Lake) -> str:
+    """The route table's folder, named after the network it was searched on."""
+    _, digest = R.edge_payload(network.edges, network.params)
+    return f"{lake.routes}/{digest[:20]}"
+
+
 def build_route_table(spark: SparkSession, network: Network, lake: Lake) -> DataFrame:
     """Search routes for every ordered station pair once and store the
     corrected route table for the daily assignment."""
     found = cut_lineage(R.all_pairs_routes(network.edges, params=network.params))
-    save_routes(R.correct_routes(found, network.params), lake.routes)
-    return load_routes(spark, lake.routes)
+    save_routes(R.correct_routes(found, network.params), _routes_of(network, lake))
+    return load_routes(spark, _routes_of(network, lake))
 
 
 def route_table(spark: SparkSession, network: Network, lake: Lake) -> DataFrame:
-    """The stored route table, built first when there is none."""
-    if not exists(spark, lake.routes):
-        return build_route_table(spark, network, lake)
-    return load_routes(spark, lake.routes)
+    """The network's stored route table, built first unless it is complete."""
+    path = _routes_of(network, lake)
+    return load_routes(spark, path) if is_complete(spark, path) else build_route_table(spark, network, lake)
 
 
 # ---------------------------------------------------------------- assignment
@@ -174,16 +164,14 @@ def daily_flow_assignment(spark: SparkSession, network: Network, lake: Lake, dat
     stored = route_table(spark, network, lake)
     routes = shuffled(stored).join(demand.select("origin", "destination").distinct(), ["origin", "destination"],
                                    "left_semi")
-    legs = R.route_legs(routes, network.edges, params)
+    legs = cut_lineage(R.route_legs(routes, network.edges, params))
     marts = {
         "section_flow": A.section_flow_marts(demand, A.collapsed_ride_legs(legs), params.granularities),
         "transfer_flow": A.transfer_flow_marts(demand, A.collapsed_transfer_legs(legs), params.granularities),
         "station_flow": A.station_flow_marts(demand, A.collapsed_route_ends(legs), params.granularities),
     }
-    for name, df in marts.items():
-        write_partitioned(df.withColumn("trading_date", F.lit(str(date)).cast("date")),
-                          lake.ads(name), ["trading_date", "granularity"])
-    return (read_partition(spark, lake.ads("section_flow"), trading_date=date)
+    stored = {name: replace_date(df, lake.ads(name), "trading_date", date, ["granularity"]) for name, df in marts.items()}
+    return (stored["section_flow"]
             .select("start_time", "end_time", "start_station_id", "end_station_id", "flow", "ds",
                     F.col("granularity").cast("int")))
 
@@ -206,14 +194,13 @@ def publish_flows(spark: SparkSession, network: Network, lake: Lake, date,
     attached = C.attach_section_ids(sections, network.base_sections)
     loaded = C.section_capacity(attached, network.departure_slots, network.raw.rolling_stock)
     served = C.served_section_flow(C.crowd_degree(loaded, params))
-    write_partitioned(served, lake.serve("section_flow"), ["ds"])
+    published = replace_date(served, lake.serve("section_flow"), "ds", date)
 
     stations = day(station_marts, ["station_id"], ["in_flow", "out_flow"])
-    write_partitioned(C.served_station_flow(stations), lake.serve("station_flow"), ["ds"])
+    replace_date(C.served_station_flow(stations), lake.serve("station_flow"), "ds", date)
     transfers = day(transfer_marts, ["transfer_out_station_id", "transfer_in_station_id"], ["flow"])
-    write_partitioned(C.served_transfer_flow(transfers), lake.serve("transfer_flow"), ["ds"])
-    return (read_partition(spark, lake.serve("section_flow"), ds=date)
-            .select("id", "ds", "section_id", "start_time", "end_time", "granularity", "flow", "crowd_degree"))
+    replace_date(C.served_transfer_flow(transfers), lake.serve("transfer_flow"), "ds", date)
+    return (published.select("id", "ds", "section_id", "start_time", "end_time", "granularity", "flow", "crowd_degree"))
 
 
 def merge_granularities(spark: SparkSession, parts: dict[int, str], target: str) -> DataFrame:
@@ -227,7 +214,8 @@ def merge_granularities(spark: SparkSession, parts: dict[int, str], target: str)
     for f in frames[1:]:
         merged = merged.unionByName(f)
     merged = merged.withColumn("ds", utc_date("start_time"))
-    write_partitioned(merged, target, ["ds", "granularity"])
+    # The whole table is replaced: dates that left the input leave the table too.
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("ds", "granularity").parquet(target)
     return (spark.read.parquet(target)
             .select("start_time", "end_time", "start_station_id", "end_station_id", "flow", "ds",
                     F.col("granularity").cast("int")))

@@ -26,6 +26,7 @@ from passflow.operators import trips as P
 from passflow.plans import jobs as J
 from passflow.plans.pipeline import Network, Pipeline
 from passflow.session import cut_lineage, lake_root
+from passflow.sources.lake import write_partitioned
 from passflow.sources.tables import read_raw
 from passflow.streaming import taps as ST
 
@@ -181,6 +182,12 @@ def unmapped_fare_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.unmapped_fare_stations(net.fare_stations, net.crosswalk, net.raw.gate_taps)
 
 
+def unmapped_taps_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Taps lost before assignment, per day and fare station without a network id."""
+    net = Network(spark, tables_dir)
+    return S.unmapped_taps_by_day(net.crosswalk, net.raw.gate_taps)
+
+
 def station_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the network station table; a rerun replaces it."""
     net = Network(spark, tables_dir)
@@ -487,7 +494,7 @@ def crowding_publication(spark: SparkSession, tables_dir: str) -> DataFrame:
     for name, marts in (("section_flow", p.section_marts), ("station_flow", p.station_marts),
                         ("transfer_flow", p.transfer_marts)):
         paths[name] = lake.path("ads_by_ds", name)
-        J.write_partitioned(marts, paths[name], ["ds", "granularity"])
+        write_partitioned(marts, paths[name], ["ds", "granularity"])
     return J.publish_flows(spark, p, lake, BUSINESS_DAY, paths["section_flow"], paths["station_flow"],
                            paths["transfer_flow"], p.params)
 
@@ -538,6 +545,11 @@ def flow_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RP.flow_frames(_labelled(spark, tables_dir), BUSINESS_DAY)
 
 
+def frame_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The business day's distinct section labels, the legend of its frames."""
+    return RP.frame_labels(_labelled(spark, tables_dir), BUSINESS_DAY)
+
+
 def busiest_sections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top twenty sections by flow in each 15-minute frame of the business day."""
     return RP.busiest_sections(RP.flow_frames(_labelled(spark, tables_dir), BUSINESS_DAY), BUSIEST_K)

@@ -1,18 +1,19 @@
 """Partitioned Parquet tables in the lake: writes that replace exactly the
 partitions they produce, and reads that prune partitions.
 
-Reruns are idempotent: a daily job overwrites its own date's partitions and
-leaves every other partition alone (dynamic partition overwrite), and a
-whole-table job replaces the table. Nothing is appended blindly.
+Reruns are idempotent: a daily job replaces all its own date holds, also by
+nothing, and leaves every other date alone, and a whole-table job replaces the
+table. Nothing is appended blindly.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from passflow import schemas
 
@@ -31,6 +32,40 @@ def write_partitioned(df: DataFrame, path: str, keys: Sequence[str] = (),
     writer.save(path)
 
 
+def replace_date(df: DataFrame, path: str, key: str, date, keys: Sequence[str] = ()) -> DataFrame:
+    """Replace all that ``path`` holds for one date, also when ``df`` is empty.
+
+    The date's folder is written as a whole, partitioned by ``keys`` below it.
+    Returns a scan of what the table now holds for that date.
+    """
+    rows = df.drop(key)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    (writer.partitionBy(*keys) if keys else writer).parquet(f"{path}/{key}={date}")
+    stored = StructType([*[f for f in rows.schema.fields if f.name not in keys],
+                         *[rows.schema[k] for k in keys], StructField(key, DateType())])
+    return read_partition(df.sparkSession, path, schema=stored, **{key: date})
+
+
+def write_complete(df: DataFrame, path: str) -> None:
+    """Write a table and then, beside it, how many rows it has.
+
+    The count is written last, so a table without it, or with other rows, was
+    left by a write that stopped.
+    """
+    df.write.mode("overwrite").parquet(path)
+    spark = df.sparkSession
+    spark.range(1).select(F.lit(spark.read.schema(df.schema).parquet(path).count()).alias("rows")).write.mode("overwrite").parquet(path + "-rows")
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether ``write_complete`` finished the table at ``path``."""
+    try:
+        noted = spark.read.schema("rows long").parquet(path + "-rows").first()
+        return noted is not None and spark.read.parquet(path).count() == noted["rows"]
+    except AnalysisException:
+        return False
+
+
 def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Replace a whole table (master data snapshots)."""
     write_partitioned(df, path, (), fmt)
@@ -57,7 +92,7 @@ def read_partition(spark: SparkSession, path: str, schema: StructType | None = N
 
 def save_routes(routes: DataFrame, path: str) -> None:
     """Store the corrected route table; a rerun replaces it."""
-    replace_table(routes.select(*[f.name for f in schemas.ROUTES.fields]), path)
+    write_complete(routes.select(*[f.name for f in schemas.ROUTES.fields]), path)
 
 
 def load_routes(spark: SparkSession, path: str) -> DataFrame:

@@ -38,13 +38,17 @@ def decode_taps(messages: DataFrame) -> DataFrame:
     """Typed tap rows from bus messages (batch or streaming).
 
     A payload is kept when its UTF-8 text is valid JSON whose top level is an
-    object; empty text, words, truncated JSON, ``null`` and arrays drop.
+    object; empty text, words, truncated JSON, ``null``, arrays and anything
+    after the object's end drop. Of a repeated field name the last value counts.
     Field names match exactly. Times are epoch milliseconds or
     'yyyy-MM-dd HH:mm:ss' text in UTC.
     """
     text = F.col("value").cast("string")
     kept = messages.withColumn("_text", text).where(
-        F.try_parse_json("_text").isNotNull() & F.col("_text").rlike(r"^\s*\{"))
+        # One object alone parses both as a list's only element and as a field's value.
+        (F.json_array_length(F.concat(F.lit("["), "_text", F.lit("]"))) == 1)
+        & F.json_object_keys(F.concat(F.lit('{"m":'), "_text", F.lit("}"))).isNotNull()
+        & F.col("_text").rlike(r"^\s*\{"))
     parsed = kept.withColumn("_p", F.from_json("_text", schemas.TAP_PAYLOAD))
     cols = []
     for src, dst in FIELD_NAMES:

@@ -109,3 +109,28 @@ def test_route_shares_sum_to_one(spark, small_dir):
     shares = Q.route_shares(spark, small_dir)
     bad = shares.groupBy("origin", "destination").agg(F.sum("share").alias("s")).where(F.abs(F.col("s") - 1) > 1e-9)
     assert shares.count() > 0 and bad.count() == 0
+
+
+def test_rerun_without_rows_empties_its_date_alone(spark, tmp_path):
+    from passflow.plans import jobs
+    from passflow.sources.lake import read_partition
+
+    lake = jobs.Lake(str(tmp_path))
+    taps = spark.sql("select 't' ticket_id, timestamp'2026-03-04 08:00:00' trading_time union all select 'u', timestamp'2026-03-05 08:00:00'")
+    for day in ("2026-03-04", "2026-03-05"):
+        assert jobs.import_taps(spark, taps, lake, day).count() == 1
+    assert jobs.import_taps(spark, taps.limit(0), lake, "2026-03-04").count() == 0
+    assert read_partition(spark, lake.raw_taps, trading_date="2026-03-05").count() == 1
+
+
+def test_table_of_a_stopped_write_is_not_complete(spark, tmp_path):
+    from passflow.sources.lake import is_complete, write_complete
+
+    path = str(tmp_path / "t")
+    assert not is_complete(spark, path)
+    spark.range(3).write.parquet(path)
+    assert not is_complete(spark, path)
+    write_complete(spark.range(3), path)
+    assert is_complete(spark, path)
+    spark.range(1).write.mode("append").parquet(path)
+    assert not is_complete(spark, path)

@@ -84,3 +84,15 @@ def test_landing_by_arrival_date(spark):
     got = {r.message_id: (r.trading_time.date(), r.landing_date) for r in out.collect()}
     assert got == {1: (dt.date(2022, 4, 2), dt.date(2022, 4, 2)), 2: (dt.date(2022, 4, 2), dt.date(2022, 4, 4))}
     assert "arrival_time" not in out.columns and F.col("landing_date") is not None
+
+
+def test_only_whole_json_objects_are_decoded(spark):
+    from passflow.streaming.taps import decode_taps
+
+    # Made-up payloads; only those under "good" are one valid object.
+    good = ['{"ticketId":"a"}', ' {"ticketId":"b"} ', '{"ticketId":"c","ticketId":"d"}', "{}"]
+    bad = ['{"ticketId":"a"} xyz', '{"ticketId":"a"}{"ticketId":"b"}', '{"ticketId":"a"},{"ticketId":"b"}', '{"ticketId":"a"}}',
+           '{"ticketId":"a"}]', '{"ticketId":', "[]", "null", "", "heartbeat"]
+    rows = spark.createDataFrame(list(enumerate(good + bad)), "message_id long, text string")
+    got = decode_taps(rows.selectExpr("message_id", "cast(text as binary) as value")).collect()
+    assert sorted(r["message_id"] for r in got) == [0, 1, 2, 3]

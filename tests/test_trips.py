@@ -84,7 +84,7 @@ def test_ordinal_equals_row_number_with_a_hot_key(spark):
     # A low threshold sends the hot card and a few others down the
     # range-partitioned path; the default sends every key to the window.
     for hot_rows in (50, 1_000_000):
-        got = ordinal(df, ["k", "e"], [F.col("ts"), F.col("st").asc_nulls_first()], name="n", slices=7,
+        got = ordinal(df, ["k", "e"], [F.col("ts"), F.col("st").asc_nulls_first()], name="n",
                       hot_rows=hot_rows)
         assert sorted(map(tuple, got.select(key).collect()), key=repr) == expected
 
@@ -109,3 +109,15 @@ def test_hot_tickets_pair_like_ordinary_ones(spark):
     plain = sorted(map(tuple, P.unpaired_taps(df).select(cols).collect()), key=repr)
     split = sorted(map(tuple, P.unpaired_taps(df, hot_rows=100).select(cols).collect()), key=repr)
     assert plain == split and len(plain) > 10
+
+
+def test_hot_ticket_gives_the_same_trips_as_ordinary_ones(spark):
+    # Made-up taps, 400,000 of them on one ticket, with the trading date kept.
+    rows = spark.range(500_000).selectExpr(
+        "if(id % 5 = 0, cast(id % 997 as string), 'hot') as ticket_id",
+        "timestamp_seconds(1772409600 + pmod(xxhash64(id), 600000)) as trading_time",
+        "if(pmod(hash(id), 2) = 0, '21', '22') as transaction_event", "lpad(id % 90, 5, '0') as station_id")
+    taps = P.extract_taps(rows)
+    one, two = (P.pair_trips(taps, hot_rows=n) for n in (10_000, 10_000_000))
+    assert one.count() == two.count() > 200_000
+    assert one.exceptAll(two).isEmpty()
