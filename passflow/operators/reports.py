@@ -88,16 +88,16 @@ def _date_columns(dates: Sequence) -> list[tuple[str, str]]:
 def daily_flow_matrix(labelled: DataFrame, dates: Sequence) -> DataFrame:
     """Label-by-date matrix of daily flow from hourly rows.
 
-    For each label only its lowest section_id counts. Cells are null for a
+    Of the sections that share a label, a day's cell shows the one with the
+    lowest section_id among those with rows on that day. Cells are null for a
     day without rows. Columns are ``dYYYYMMDD`` in ascending date order.
     """
     cols = sorted(_date_columns(dates))
     hourly = labelled.where((F.col("granularity") == 60)
                             & F.col("ds").isin([F.lit(c[0]).cast("date") for c in cols]))
-    first = hourly.groupBy("label").agg(F.min("section_id").alias("section_id"))
-    kept = hourly.join(first, ["label", "section_id"], "left_semi")
-    tagged = kept.withColumn("_day", F.concat(F.lit("d"), F.date_format("ds", "yyyyMMdd")))
-    pivot = tagged.groupBy("label").pivot("_day", [c[1] for c in cols]).agg(F.sum("flow"))
+    daily = (hourly.groupBy("label", "section_id", F.concat(F.lit("d"), F.date_format("ds", "yyyyMMdd")).alias("_day"))
+             .agg(F.sum("flow").alias("flow")))
+    pivot = daily.groupBy("label").pivot("_day", [c[1] for c in cols]).agg(F.min_by("flow", "section_id"))
     return pivot.select("label", *[F.col(c[1]).cast("double").alias(c[1]) for c in cols])
 
 
