@@ -122,10 +122,10 @@ def test_quality_rules(spark):
 
 def test_personal_data(spark):
     # Made-up addresses and numbers.
-    rows = ["mail a.b@mail.example.com or call +1 (438) 555-5817 now", "card 4111 1111 1111 1111, host 10.0.0.256 and 10.0.0.25", "x@y @z.com a@@b.c", None, "", "a" * 50_000 + "@"]
+    rows = ["mail a.b@mail.example.com or call +1 (438) 555-5817 now", "card 4111 1111 1111 1111, host 10.0.0.256 and 10.0.0.25", "x@y @z.com a@@b.c", None, "", "a" * 50_000 + "@", "7" * 200_000 + "x"]
     got = {r["row"]["doc_id"]: r["found"] for r in personal.personal_spans(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).collect()}
     said = [[(personal.KINDS[s["kind"]], rows[i][s["start"] : s["end"]]) for s in got[i]] for i in range(len(rows))]
-    assert said == [[("email", "a.b@mail.example.com"), ("phone", "+1 (438) 555-5817")], [("card", "4111 1111 1111 1111"), ("ip", "10.0.0.25")], [], [], [], []]
+    assert said == [[("email", "a.b@mail.example.com"), ("phone", "+1 (438) 555-5817")], [("card", "4111 1111 1111 1111"), ("ip", "10.0.0.25")], [], [], [], [], []]
     masked = {r["doc_id"]: r["text"] for r in personal.masked_documents(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).collect()}
     assert masked[0] == "mail <email> or call <phone> now" and masked[3] is None
 
