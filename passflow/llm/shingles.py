@@ -237,8 +237,6 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     sets = cut_lineage(docs.mapInArrow(_sets(size, percent, common), "id long, n long, name long, front array<long>"))
     named = sets.where("n > 0 and id is not null")
     groups = named.groupBy("name", "n").agg(F.min("id").alias("first"), F.first("front").alias("front"))
-    equal = named.join(groups.select("name", "n", "first"), ["name", "n"]).where("id <> first").select(
-        F.col("first").alias("a"), F.col("id").alias("b"))
 
     meeting = (groups.select("first", F.posexplode("front").alias("at", "gram"), "n")
                .select("gram", F.col("first").alias("id"), F.expr("shiftleft(n, 32) | at").alias("place"))
@@ -246,7 +244,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
                .select("gram", "id", F.expr("shiftright(place, 32)").alias("n"), F.expr("place & 4294967295").alias("at"), "met",
                        F.col("id").alias("component")))
     meeting = cut_lineage(meeting)
-    links, found, near, far = equal.limit(0), None, 1, FIRST_REACH
+    found, near, far = None, 1, FIRST_REACH
     while True:
         following = Window.partitionBy("gram").orderBy("n", "id").rowsBetween(near, far)
         partner = F.struct("id", "n", "at", "component")
@@ -255,12 +253,15 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
                  .where(f"100 * n >= {percent} * p.n")
                  .where(f"(100 + {percent}) * least(n - at, p.n - p.at) >= {percent} * (n + p.n)")
                  .select(F.least("id", "p.id").alias("a"), F.greatest("id", "p.id").alias("b")).distinct())
-        links = cut_lineage(links.union(_verified(cut_lineage(_plausible(cut_lineage(pairs), sets, percent)), docs, size, percent, common)))
-        found = components(links)
-        meeting = meeting.drop("component").join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        divided = (meeting.groupBy("gram").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
-                   .where("lo < hi").select("gram"))
-        meeting = cut_lineage(meeting.where(F.col("met") > far + 1).join(divided, "gram", "left_semi"))
+        links = cut_lineage(_verified(cut_lineage(_plausible(cut_lineage(pairs), sets, percent)), docs, size, percent, common))
+        if found is None or not links.isEmpty():
+            # Earlier components stand for the links that made them.
+            found = components(links if found is None else links.union(found))
+            meeting = meeting.drop("component").join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
+            divided = (meeting.groupBy("gram").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
+                       .where("lo < hi").select("gram"))
+            meeting = meeting.join(divided, "gram", "left_semi")
+        meeting = cut_lineage(meeting.where(F.col("met") > far + 1))
         if meeting.isEmpty():
             break
         near, far = far + 1, far * REACH_GROWTH
