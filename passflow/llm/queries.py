@@ -84,10 +84,9 @@ def conversation_formats(conversations: DataFrame) -> DataFrame:
     return chat.conversation_digests(chat.formatted_turns(chat.canonical_turns(conversations)))
 
 
-def conversation_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """SentencePiece ids of every turn, and whether they decode to its text."""
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SentencePiece ids of every document's whole text, and whether they decode to it."""
     model = _vocabulary("piece_bpe_32k.model")
-    turns = _read(spark, tables_dir, "conversations").select("conv_id", "turn", "role", "text")
-    encoded = pieces.encoded_texts(turns, model)
-    return encoded.select("conv_id", "turn", "role", F.size("ids").cast("long").alias("n_pieces"), "ids",
+    encoded = pieces.encoded_texts(_read(spark, tables_dir, "documents").select("doc_id", "text"), model)
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids",
                           pieces.decoded(F.col("ids"), model).eqNullSafe(F.coalesce("text", F.lit(""))).alias("round_trip"))

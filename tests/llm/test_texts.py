@@ -11,7 +11,7 @@ import zlib
 import numpy as np
 import pytest
 
-from passflow.llm import packing, personal, pieces, quality, repeats, shingles, tokens
+from passflow.llm import packing, personal, pieces, quality, queries, repeats, shingles, tokens
 
 SCHEMA = "doc_id long, text string, kept int, row string"
 WORD = "[^\x20\x09-\x0D]+"
@@ -147,3 +147,13 @@ def test_sentencepiece_round_trip(spark, docs):
     encoded = pieces.encoded_texts(docs, vocabulary("piece_bpe_32k.model"))
     for r in encoded.withColumn("back", pieces.decoded(encoded["ids"], vocabulary("piece_bpe_32k.model"))).collect():
         assert r["ids"] == library.encode(r["text"] or "") and r["back"] == (r["text"] or "")
+
+
+def test_every_whole_document_is_encoded(spark, docs, tmp_path):
+    import sentencepiece
+
+    library = sentencepiece.SentencePieceProcessor(model_file=vocabulary("piece_bpe_32k.model"))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    got = by_id(queries.document_pieces(spark, str(tmp_path)))
+    assert [got[i]["ids"] for i in range(len(texts()))] == [library.encode(t or "") for t in texts()]
+    assert all(r["round_trip"] and r["n_pieces"] == len(r["ids"]) for r in got.values())
