@@ -3,9 +3,8 @@
 Every line is judged alone: lines whose words mostly end in stray marks, lists
 of links, shouted lines, known notices and lines said before in the same text
 fail. Failed lines are removed, and a text that loses too much of itself is
-rejected; a notice is removed without speaking against the rest. Texts that are
-very short or repeat their own phrases are rejected
-beforehand.
+rejected, whatever its lines failed for. Texts that are very short or repeat
+their own phrases are rejected beforehand.
 """
 
 from __future__ import annotations
@@ -111,15 +110,14 @@ def _judge(data: np.ndarray, ends: np.ndarray, rules: LineRules) -> tuple[dict[s
     fails |= again | notice
 
     word_sums = _sums(word_chars)
-    lost, noticed = (np.bincount(line_text, weights=np.where(x, word_sums[last] - word_sums[first], 0), minlength=len(ends)).astype(np.int64)
-                     for x in (fails, notice))
+    lost = np.bincount(line_text, weights=np.where(fails, word_sums[last] - word_sums[first], 0), minlength=len(ends)).astype(np.int64)
     total = np.bincount(word_text, weights=word_chars, minlength=len(ends)).astype(np.int64)
     symbols = _sums(_SYMBOL[data])
     found = {
         "n_words": n_words, "word_chars": total, "n_symbols": symbols[ends] - symbols[begins],
         "n_dup_lines": np.bincount(line_text[again], minlength=len(ends)),
         "n_repeat_words": repeated_words(prints.of(start, end), n_words),
-        "lost_chars": lost, "notice_chars": noticed,
+        "lost_chars": lost,
     }
     cleaned, upto = [], np.searchsorted(line_text, np.arange(len(ends) + 1))
     touched = np.bincount(line_text[fails], minlength=len(ends)) > 0
@@ -128,7 +126,7 @@ def _judge(data: np.ndarray, ends: np.ndarray, rules: LineRules) -> tuple[dict[s
     return found, cleaned
 
 
-_COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "lost_chars", "notice_chars"]
+_COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "lost_chars"]
 
 
 def judged_documents(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
@@ -151,5 +149,4 @@ def judged_documents(docs: DataFrame, rules: LineRules = LineRules()) -> DataFra
     schema = with_row(source, ", ".join(f"{c} long" for c in _COUNTS) + ", cleaned string")
     return (source.mapInArrow(run, schema)
             .withColumn("base_failed", F.expr("n_words < 10 or 100 * n_repeat_words > 20 * n_words"))
-            .withColumn("kept", ~F.col("base_failed") & F.expr(
-                f"lost_chars < word_chars and 100 * (lost_chars - notice_chars) <= {rules.lost} * word_chars")))
+            .withColumn("kept", ~F.col("base_failed") & F.expr(f"100 * lost_chars <= {rules.lost} * word_chars")))

@@ -120,6 +120,13 @@ def test_quality_rules(spark):
     assert got[0]["cleaned"] == got[1]["cleaned"] == clean and got[4]["n_repeat_words"] == 50
 
 
+def test_notices_count_as_lost_text(spark):
+    # Made up: two words of its own and a licence line.
+    text = "Was here.\nThis work is licensed under the GNU General Public License, version 3."
+    judged = quality.judged_documents(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert not judged["base_failed"] and not judged["kept"] and judged["cleaned"] == "Was here."
+
+
 def test_personal_data(spark):
     # Made-up addresses and numbers.
     rows = ["mail a.b@mail.example.com or call +1 (438) 555-5817 now", "card 4111 1111 1111 1111, host 10.0.0.256 and 10.0.0.25", "x@y @z.com a@@b.c", None, "", "a" * 50_000 + "@", "7" * 200_000 + "x"]
