@@ -83,12 +83,15 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def further_spans(text: str, base: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
-    """Candidates without a sure pattern that touch no exact span."""
+    """Candidates without a sure pattern that reach beyond every exact span they touch.
+
+    A token may hold digits that pass for a card; the token around them is a candidate all the same.
+    """
     if not _DIGIT.search(text):
         return []
     found = [(m.start(), 4, m.end()) for m in _SECRET.finditer(text) if _DIGIT.search(m[0]) and not m[0].isdigit()]
     found += [(m.start(), 5, m.end()) for m in _LOCAL_PHONE.finditer(text)]
-    return [x for x in found if all(x[2] <= a or z <= x[0] for a, _, z in base)]
+    return [x for x in found if not any(a <= x[0] and x[2] <= z for a, _, z in base)]
 
 
 def votes(text: str, start: int, kind: int, end: int) -> int:

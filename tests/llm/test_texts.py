@@ -137,6 +137,18 @@ def test_personal_data(spark):
     assert masked[0] == "mail <email> or call <phone> now" and masked[3] is None
 
 
+def test_a_token_around_card_digits_is_masked_whole(spark):
+    # Made-up tokens; the last two hold 16 digits that pass for a card, inside and at the start.
+    rng = random.Random(2)
+    tokens = ["c" + "".join(rng.choice("0123456789abcdef") for _ in range(38)) + "d" for _ in range(40)]
+    tokens += ["9fbc02ad7e4111111111111111e5d0a6c38b7f1a", "4111111111111111e5d0a6c38b7f1a9fbc02ad7e"]
+    docs = spark.createDataFrame([(i, f"the secret token {t} is here") for i, t in enumerate(tokens)], "doc_id long, text string")
+    masked = {r["doc_id"]: r["text"] for r in personal.masked_documents(docs).collect()}
+    assert masked[40] == "the secret token <secret> is here" and masked[41] == "the secret token <card> is here"
+    found = {r["row"]["doc_id"]: [(personal.KINDS[s["kind"]], s["end"] - s["start"]) for s in r["found"]] for r in personal.personal_spans(docs).collect()}
+    assert found[40] == [("secret", 40), ("card", 16)] and found[41] == [("card", 16), ("secret", 40)]
+
+
 def test_labeler_reliabilities_are_recovered():
     # Simulated labelers with known accuracy vote on 20,000 spans.
     rng = np.random.default_rng(3)
