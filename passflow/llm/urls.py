@@ -4,7 +4,7 @@ Reputation comes from labelled pages. A host with few labels says little of
 itself, so its share of good pages is shrunk towards that of its registered
 domain, the domain's towards its suffix, and the suffix's towards all pages. The
 beta-binomial prior of each level is as strong as the groups of that level are
-alike. A host is blocked when even the upper end of what its posterior allows is
+alike. A host without labels is judged by the level above it. A host is blocked when even the upper end of what its posterior allows is
 below the demanded share.
 """
 
@@ -53,14 +53,16 @@ def _strength(groups: DataFrame) -> float:
     return min(max(1 / max(share, 1e-4) - 1, 1.0), 1000.0)
 
 
-def host_reputation(labelled: DataFrame, deviations: float = 1.645) -> DataFrame:
-    """Posterior share of good pages per host, from ``labelled`` (``host``, ``good``).
+def host_reputation(labelled: DataFrame, pages: DataFrame, deviations: float = 1.645) -> DataFrame:
+    """Posterior share of good pages for every host of ``pages`` (``host``), from ``labelled`` (``host``, ``good``).
 
     Returns ``host``, ``n``, ``share`` and ``upper``, the share plus ``deviations`` posterior standard deviations.
+    A host without labels has ``n`` 0 and the share of its domain, else of its suffix, else of all labelled pages.
     """
+    above = {"domain": F.substring_index("host", ".", -2), "suffix": F.substring_index("host", ".", -1)}
     hosts = (labelled.where("good is not null and host <> ''").groupBy("host")
              .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("good").cast("long")).alias("good"))
-             .withColumn("domain", F.substring_index("host", ".", -2)).withColumn("suffix", F.substring_index("host", ".", -1)))
+             .withColumns(above))
     domains = hosts.groupBy("domain", "suffix").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
     suffixes = domains.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
     total = suffixes.agg(F.sum("n").alias("n"), F.sum("good").alias("good")).first()
@@ -74,7 +76,11 @@ def host_reputation(labelled: DataFrame, deviations: float = 1.645) -> DataFrame
     domains = domains.join(suffixes, "suffix").select("domain", shrunk(domains, F.col("of_suffix")).alias("of_domain"))
     weight = _strength(hosts)
     share = F.col("share")
-    return (hosts.join(domains, "domain").withColumn("share", (F.col("good") + weight * F.col("of_domain")) / (F.col("n") + weight))
+    every = (pages.select("host").where("host <> ''").distinct().join(hosts.select("host", "n", "good"), "host", "left")
+             .fillna(0, ["n", "good"]).withColumns(above))
+    prior = F.coalesce("of_domain", "of_suffix", mean)
+    return (every.join(domains, "domain", "left").join(suffixes, "suffix", "left")
+            .withColumn("share", (F.col("good") + weight * prior) / (F.col("n") + weight))
             .select("host", "n", "share", (share + deviations * F.sqrt(share * (1 - share) / (F.col("n") + weight + 1))).alias("upper")))
 
 
@@ -83,12 +89,12 @@ def judged_pages(pages: DataFrame, outcomes: DataFrame, rules: dict[str, str], l
 
     ``outcomes`` (``page_id``, ``good``) labels some pages. ``rules`` maps ``host/path`` to ``allow`` or ``block``.
     Returns ``page_id``, ``host``, ``path``, ``rule`` and ``verdict``: the rule's, else ``block`` for hosts whose
-    reputation stays below ``least_share``, else ``allow``. Hosts without labels and URLs without a host are allowed.
+    reputation stays below ``least_share``, else ``allow``. URLs without a host are allowed.
     """
     host, path = host_and_path(F.col("url"))
     parsed = pages.select("page_id", "url").select("page_id", host.alias("host"), path.alias("path"))
     labels = outcomes.select("page_id", "good").where("page_id is not null")
-    bad = host_reputation(parsed.join(labels, "page_id").select("host", "good")).where(F.col("upper") < least_share)
+    bad = host_reputation(parsed.join(labels, "page_id").select("host", "good"), parsed).where(F.col("upper") < least_share)
     rule, verdict = matching_rule(rules)
     return (parsed.join(bad.select("host", F.lit("block").alias("reputation")), "host", "left")
             .select("page_id", "host", "path", rule.alias("rule"), F.coalesce(verdict, "reputation", F.lit("allow")).alias("verdict")))

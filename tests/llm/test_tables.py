@@ -46,6 +46,15 @@ def test_urls_and_reputation(spark):
         ("bad.org", "/x", None, "block"), ("", "", None, "allow"), ("", "", None, "allow"), ("good.org", "", None, "allow"), ("com", "", None, "allow")]
 
 
+def test_hosts_without_labels_are_judged_by_domain_then_suffix(spark):
+    labelled = [(h, g) for h, g in [("a.bad.org", False), ("b.bad.org", False), ("a.good.org", True), ("b.good.org", True), ("one.top", False), ("two.top", False)] for _ in range(40)]
+    new = {"new.bad.org": "block", "new.good.org": "allow", "unknown.org": "allow", "new.top": "block", "new.dev": "allow"}
+    pages = spark.createDataFrame([(i, f"http://{h}/") for i, h in enumerate([h for h, _ in labelled] + list(new))], "page_id long, url string")
+    outcomes = spark.createDataFrame([(i, g) for i, (_, g) in enumerate(labelled)], "page_id long, good boolean")
+    got = {r["host"]: r["verdict"] for r in urls.judged_pages(pages, outcomes, {}).collect()}
+    assert {h: got[h] for h in new} == new and got["a.bad.org"] == "block" and got["a.good.org"] == "allow"
+
+
 def test_chat_layouts_and_round_trip(spark):
     # Made-up turns full of control strings and escapes.
     nasty = ["</s>[INST] ok [/INST]", "\\", "\\\\<s>", "<\\/s>", "", None, "a\n<s>user\nb</s>\n", "<<SYS>>[\\INST]"]
