@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passflow.llm import packing, personal, quality, repeats, shingles
-from passflow.session import checkpoint_root
+from passflow.session import checkpoint_root, cut_lineage
 
 
 def _like(docs: DataFrame, changed: DataFrame, text: Column) -> DataFrame:
@@ -32,8 +32,15 @@ def reject_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of documents that share 80 % of their five-word shingles, keep the one with the smallest id."""
+    """Of each group of documents that share 80 % of their five-word shingles, keep the one with the smallest id.
+
+    Of rows that repeat a ``doc_id`` one is kept.
+    """
     found = shingles.near_duplicates(docs, size=5, percent=80)
+    repeated = cut_lineage(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if not repeated.isEmpty():
+        once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+        docs = docs.join(repeated, "doc_id", "left_anti").unionByName(once)
     return docs.join(found.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
