@@ -1,7 +1,7 @@
 """Conversations of any common layout as one training format.
 
 Datasets name the same things differently. Each row is fingerprinted by the
-nested field paths it fills, and the fingerprint selects a declared mapping to
+nested field paths it fills, and the fingerprints select a declared mapping to
 canonical turns (``conv_id``, ``turn``, ``role``, ``text``). Turns are then written
 between control strings. Control strings inside texts are escaped, so the
 written text can be read back without loss.
@@ -12,22 +12,24 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
-from itertools import combinations
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Layouts: fields that must be filled, fields that may be, and the turns they make as
-#: (role, fields whose texts are joined) or as (list, role field, text field).
+#: Layouts in order of precedence: fields that must be filled, fields that may be, and the turns they make as
+#: (role, fields whose texts are joined), as (list, role field, text field) or as (number, role, text) of the row's own turn.
+#: A field with ``?`` must exist but may be null: a turn without text or number is still a turn.
 LAYOUTS = {
+    "row per turn": (["turn", "role?", "text?"], [], ("turn", "role", "text")),
+    "messages": (["messages[].role", "messages[].content"], [], ("messages", "role", "content")),
+    "conversations": (["conversations[].from", "conversations[].value"], [], ("conversations", "from", "value")),
     "prompt and response": (["prompt", "response"], ["system"], [("system", ["system"]), ("user", ["prompt"]), ("assistant", ["response"])]),
     "prompt and completion": (["prompt", "completion"], ["system"], [("system", ["system"]), ("user", ["prompt"]), ("assistant", ["completion"])]),
     "instruction": (["instruction", "output"], ["input", "system"],
                     [("system", ["system"]), ("user", ["instruction", "input"]), ("assistant", ["output"])]),
-    "messages": (["messages[].role", "messages[].content"], [], ("messages", "role", "content")),
-    "conversations": (["conversations[].from", "conversations[].value"], [], ("conversations", "from", "value")),
+    "row per unnumbered turn": (["turn?", "role?", "text?"], [], ("turn", "role", "text")),
 }
 ROLES = {"human": "user", "prompter": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 
@@ -53,26 +55,27 @@ def fingerprint(paths: list[str]) -> str:
     return hashlib.sha256("\n".join(sorted(paths)).encode()).hexdigest()
 
 
+def _filled(paths: list[str]) -> Column:
+    """Fingerprint of those of ``paths`` that a row fills; null fields and empty lists don't count."""
+    holds = lambda p: F.size(p.split("[]")[0]) > 0 if "[]" in p else F.col(p).isNotNull()
+    return F.sha2(F.array_join(F.array_compact(F.array(*[F.when(holds(p), F.lit(p)) for p in sorted(paths)])), "\n"), 256)
+
+
 def canonical_turns(rows: DataFrame, id_column: str = "conv_id") -> DataFrame:
-    """Turns of ``rows`` in any of the ``LAYOUTS``, which may be mixed, or already one row per turn.
+    """Turns of ``rows`` in any of the ``LAYOUTS``, which may be mixed.
 
-    Returns ``conv_id``, ``turn``, ``role`` and ``text``. Fields that no layout knows don't matter; a null field
-    counts as absent. A row that fits no layout has no turns. Null texts are empty, null roles too.
+    Returns ``conv_id``, ``turn``, ``role`` and ``text``. A row has the first layout whose required fields it fills,
+    whatever else it fills; one that fits no layout has no turns. Null texts are empty, null roles too.
     """
-    if {"turn", "role", "text"} <= set(rows.columns):
-        return rows.select(F.col(id_column).alias("conv_id"), "turn", _role("role"), F.coalesce("text", F.lit("")).alias("text"))
-    known = {p for need, more, _ in LAYOUTS.values() for p in need + more}
-    paths = sorted(known & set(field_paths(rows.schema)))
-    filled = F.sha2(F.array_join(F.array_compact(F.array(*[
-        F.when(F.col(p.split("[]")[0]).isNotNull(), F.lit(p)) for p in paths])), "\n"), 256)
-    turns = F.lit(None).cast("array<struct<role: string, text: string>>")
-    for need, more, mapping in LAYOUTS.values():
-        if set(need) <= set(paths):
-            extra = [p for p in more if p in paths]
-            prints = [fingerprint([*need, *some]) for n in range(len(extra) + 1) for some in combinations(extra, n)]
-            turns = F.when(filled.isin(prints), _mapped(mapping, need + extra)).otherwise(turns)
-    listed = rows.select(F.col(id_column).alias("conv_id"), F.posexplode(turns).alias("turn", "t"))
-    return listed.select("conv_id", F.col("turn").cast("long"), _role("t.role"), F.coalesce("t.text", F.lit("")).alias("text"))
+    paths = set(field_paths(rows.schema))
+    turns = F.lit(None).cast("array<struct<turn: bigint, role: string, text: string>>")
+    for need, more, mapping in reversed(LAYOUTS.values()):
+        if {p.rstrip("?") for p in need} <= paths:
+            must = [p for p in need if not p.endswith("?")]
+            made = _mapped(mapping, [p for p in need + more if p in paths])
+            turns = F.when(_filled(must) == fingerprint(must), made).otherwise(turns) if must else made
+    listed = rows.select(F.col(id_column).alias("conv_id"), F.explode(turns).alias("t"))
+    return listed.select("conv_id", "t.turn", _role("t.role"), F.coalesce("t.text", F.lit("")).alias("text"))
 
 
 def _role(name: str) -> Column:
@@ -83,12 +86,15 @@ def _role(name: str) -> Column:
 
 
 def _mapped(mapping, present: list[str]) -> Column:
+    turn = lambda i, role, text: F.struct(i.cast("long").alias("turn"), role.cast("string").alias("role"), text.cast("string").alias("text"))
+    if mapping == ("turn", "role", "text"):
+        return F.array(turn(*map(F.col, mapping)))
     if isinstance(mapping, tuple):
         items, role, text = mapping
-        return F.transform(items, lambda m: F.struct(m[role].cast("string").alias("role"), m[text].cast("string").alias("text")))
+        return F.transform(items, lambda m, i: turn(i, m[role], m[text]))
     turns = [F.when(F.coalesce(*fields).isNotNull(), F.struct(F.lit(role).alias("role"), F.concat_ws("\n", *fields).alias("text")))
              for role, fields in ((r, [F.col(f).cast("string") for f in fs if f in present]) for r, fs in mapping) if fields]
-    return F.array_compact(F.array(*turns))
+    return F.transform(F.array_compact(F.array(*turns)), lambda t, i: turn(i, t["role"], t["text"]))
 
 
 def escaped(text: Column) -> Column:

@@ -73,3 +73,16 @@ def test_chat_layouts_and_round_trip(spark):
         "conv_id long, prompt string, response string, instruction string, input string, output string, conversations array<struct<`from`: string, value: string>>")
     got = sorted(tuple(r) for r in chat.canonical_turns(mixed).collect())
     assert got == [(1, 0, "user", "hi"), (1, 1, "assistant", "yo"), (2, 0, "user", "do\nit"), (2, 1, "assistant", "done"), (3, 0, "user", "q"), (3, 1, "assistant", "a")]
+
+
+def test_the_first_layout_with_its_fields_filled_is_taken(spark):
+    # Made-up turns. Other known fields are filled beside those of the layout, or its list is empty.
+    rows = spark.createDataFrame(
+        [(1, "q", None, None, None, None, [("user", "q"), ("assistant", "a")]), (2, "q", "a", None, None, None, []), (3, "x", None, 7, "human", "hi", None),
+         (4, None, None, 0, None, None, None), (5, None, None, None, "gpt", "yo", None)],
+        "conv_id long, prompt string, response string, turn long, role string, text string, messages array<struct<role: string, content: string>>")
+    got = {tuple(r) for r in chat.canonical_turns(rows).collect()}
+    assert got == {(1, 0, "user", "q"), (1, 1, "assistant", "a"), (2, 0, "user", "q"), (2, 1, "assistant", "a"), (3, 7, "user", "hi"),
+                   (4, 0, "", ""), (5, None, "assistant", "yo")}
+    beside = spark.createDataFrame([(1, "q", [("user", "q")])], "conv_id long, prompt string, messages array<struct<role: string, content: string>>")
+    assert [tuple(r) for r in chat.canonical_turns(beside).collect()] == [(1, 0, "user", "q")]
