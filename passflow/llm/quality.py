@@ -1,7 +1,7 @@
 """Line-first cleaning and whole-document quality rules.
 
 Every line is judged alone: lines whose words mostly end in stray marks, lists
-of links, shouted lines, known notices and lines said before in the same text
+of links, menus, shouted lines, known notices and lines said before in the same text
 fail. Failed lines are removed, and a text that loses too much of itself is
 rejected, whatever its lines failed for. Texts that are very short or repeat
 their own phrases are rejected beforehand.
@@ -9,6 +9,7 @@ their own phrases are rejected beforehand.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,9 +21,19 @@ from pyspark.sql import functions as F
 from passflow.llm.prints import Prints, U, mix, packs, with_row
 from passflow.llm.shingles import word_bounds
 
-#: Notices that pages repeat and readers skip. A short line that holds one is boilerplate.
-NOTICES = [b"all rights reserved", b"licensed under", b"terms of service", b"privacy policy", b"cookie policy",
-           b"subscribe to our newsletter", b"click here to"]
+#: Notices that pages repeat and readers skip, in lower case. A short line that holds one is boilerplate.
+NOTICE = re.compile("|".join([
+    # Rights and licences, the latter where they open the line: prose says that something *was* released under a name.
+    "all rights reserved", "alle rechte vorbehalten", "tous droits réservés", "(?:todos los )?derechos reservados",
+    r"(?:copyright|\(c\)|©) *(?:\(c\)|©)? *[12][0-9]{3}\b", r"licen[cs]ed under", "lizenziert unter",
+    r"^\W*(?:(?:this|the|all)(?: [\w'-]+){1,4} (?:is|are) )?(?:released|distributed|published|provided|shared|(?:made )?available)"
+    r"(?: [\w'-]+){0,3} under .*\b(?:licen[cs]es?|[al]?gpl|mit|bsd|apache|cc|creative commons|public domain)\b",
+    r"^\W*(?:spdx-)?licen[cs]e(?:-identifier)?: ",
+    # Policies, consent and calls to act.
+    r"\bterms (?:of|and) (?:service|use|conditions)\b", r"\b(?:privacy|cookies?) (?:policy|notice|settings)\b", r"\b(?:uses?|accept)(?: all)? cookies\b",
+    r"\b(?:subscribe|sign up)\b.* newsletter\b", r"\bclick here\b"]))
+#: Marks between the entries of a navigation line, each a word of its own.
+SEPARATORS = [int.from_bytes(mark.encode(), "big") for mark in ("|", ">", "/", "»", "›", "·", "•", "→", "::", ">>")]
 
 
 @dataclass(frozen=True)
@@ -30,9 +41,12 @@ class LineRules:
     """Limits of the line rules, in percent unless named otherwise."""
 
     stray_marks: int = 30      #: words that end in marks such as ``***`` or ``!!``
-    links: int = 20            #: words that are a lone ``|``
+    links: int = 20            #: words that are marks between entries
     shouted: int = 70          #: capital letters among ASCII letters
     least_words: int = 4       #: shorter lines are not judged by shares
+    menu_lines: int = 4        #: lines in a row that are a menu if each is an entry
+    menu_words: int = 3        #: longest entry
+    menu_bytes: int = 24       #: longest entry; keeps lines of scripts without blanks
     notice_words: int = 20     #: longest line that a notice condemns
     lost: int = 40             #: word characters a text may lose to failed lines
 
@@ -57,6 +71,26 @@ def _seen_before(owner: np.ndarray, name: np.ndarray) -> np.ndarray:
     return first[back] != np.arange(len(name))
 
 
+def _separators(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Which words are marks between entries."""
+    found, size = np.zeros(len(start), bool), end - start
+    at = np.flatnonzero(size <= 3)
+    value = data[start[at]].astype(np.int64)
+    for i in (1, 2):
+        more = size[at] > i
+        value[more] = value[more] << 8 | data[start[at[more]] + i]
+    found[at] = np.isin(value, SEPARATORS)
+    return found
+
+
+def _menus(entry: np.ndarray, owner: np.ndarray, least: int) -> np.ndarray:
+    """Which lines are among ``least`` or more entries in a row of the same text."""
+    if not len(entry):
+        return entry
+    run = np.cumsum(np.concatenate([[0], (entry[1:] != entry[:-1]) | (owner[1:] != owner[:-1])]))
+    return entry & (np.bincount(run)[run] >= least)
+
+
 def repeated_words(words: np.ndarray, n_words: np.ndarray, size: int = 5) -> np.ndarray:
     """For each text, how many words lie in windows of ``size`` words found twice or more in it."""
     n = len(words) - size + 1
@@ -97,16 +131,27 @@ def _judge(data: np.ndarray, ends: np.ndarray, rules: LineRules) -> tuple[dict[s
 
     share = lambda flags: np.diff(_sums(flags)[np.stack([first, last])], axis=0)[0] * 100
     marked = _STRAY[data[end - 1]] & (end - start > 1) if len(end) else np.zeros(0, bool)
-    bars = (data[start] == 124) & (end - start == 1) if len(end) else np.zeros(0, bool)
+    bars = _separators(data, start, end)
+    opening = first[full]
+    bars[opening] &= data[start[opening]] == 124  # others that open a line are bullets and quotes
     upper, letters = (_sums(t[data])[np.stack([line_start, line_end])] for t in (_UPPER, _LETTER))
-    fails = (words >= rules.least_words) & (
-        (share(marked) > rules.stray_marks * words) | (share(bars) > rules.links * words)
+    # Two entries and a mark make three words; without a capital they may be a formula.
+    titled = np.zeros(len(line_end), bool)
+    titled[full] = _UPPER[data[start[opening]]] | (data[start[opening]] >= 128)
+    linked = (share(bars) > rules.links * words) & ((words >= rules.least_words) | (words == 3) & titled)
+    entry = words[full] <= rules.menu_words
+    closing = end[last[full] - 1]
+    for edge in (data[start[opening]], data[closing - 1]):
+        entry &= _LETTER[edge] | (edge >= 128)
+    menu = np.zeros(len(line_end), bool)
+    menu[full] = _menus(entry & (closing - start[opening] <= rules.menu_bytes), line_text[full], rules.menu_lines)
+    fails = linked | menu | (words >= rules.least_words) & (
+        (share(marked) > rules.stray_marks * words)
         | ((upper[1] - upper[0]) * 100 > rules.shouted * np.maximum(letters[1] - letters[0], 1)))
     raw = data.tobytes()
     notice = np.zeros(len(fails), bool)
     for i in np.flatnonzero(full & ~fails & ~again & (words <= rules.notice_words)).tolist():
-        line = raw[line_start[i] : line_end[i]].lower()
-        notice[i] = any(n in line for n in NOTICES)
+        notice[i] = NOTICE.search(raw[line_start[i] : line_end[i]].decode().lower()) is not None
     fails |= again | notice
 
     word_sums = _sums(word_chars)

@@ -127,6 +127,17 @@ def test_notices_count_as_lost_text(spark):
     assert not judged["base_failed"] and not judged["kept"] and judged["cleaned"] == "Was here."
 
 
+def test_navigation_and_notice_lines_are_removed(spark):
+    # Made up, in wordings of many kinds of pages.
+    clean = "The river runs past the old mill and the children watch it from the bridge every day, whatever the weather may be like in these hills."
+    junk = ["Home > News > Sport > Tennis", "Home | About", "Start » Shop » Boots", "Contact\nOur team\nCareers\nPress room", "Released under the MIT License.",
+            "Distributed under the terms of the Mozilla Public License.", "© 2021 Example Press", "Tous droits réservés.", "We use cookies."]
+    prose = ["The film was released under a new title.", "• first item of the list", "a > b", "> as they said", "It rained.\nWe stayed.\nNobody came.\nNight fell.", "Anna\nBen\n12 eggs"]
+    docs = spark.createDataFrame([(i, f"{clean}\n{line}") for i, line in enumerate(junk + prose)], "doc_id long, text string")
+    got = {r["row"]["doc_id"]: r["cleaned"] for r in quality.judged_documents(docs).collect()}
+    assert [got[i] for i in range(len(got))] == [clean] * len(junk) + [f"{clean}\n{line}" for line in prose]
+
+
 def test_personal_data(spark):
     # Made-up addresses and numbers.
     rows = ["mail a.b@mail.example.com or call +1 (438) 555-5817 now", "card 4111 1111 1111 1111, host 10.0.0.256 and 10.0.0.25", "x@y @z.com a@@b.c", None, "", "a" * 50_000 + "@", "7" * 200_000 + "x"]
