@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from passflow.llm import chat, packing, personal, pieces, quality, repeats, shingles, tokens, urls, vectors
+from passflow.llm import chat, divergence, packing, personal, pieces, products, quality, repeats, shingles, tokens, urls, vectors
+from passflow.session import cut_lineage
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -90,3 +91,14 @@ def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     encoded = pieces.encoded_texts(_read(spark, tables_dir, "documents").select("doc_id", "text"), model)
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids",
                           pieces.decoded(F.col("ids"), model).eqNullSafe(F.coalesce("text", F.lit(""))).alias("round_trip"))
+
+
+def source_vocabularies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the vocabulary of each source of ``documents`` differs from the others of its language."""
+    return divergence.source_divergence(_read(spark, tables_dir, "documents"), min_docs=3, top_terms=200)
+
+
+def closest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five largest inner products of every fiftieth embedding with all others, components in whole 256ths."""
+    vectors = products.whole_vectors(_read(spark, tables_dir, "embeddings"), scale=256).transform(cut_lineage)
+    return products.top_products(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
