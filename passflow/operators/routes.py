@@ -163,6 +163,14 @@ def stored_routes(edges: DataFrame, store: str, k: int | None = None,
                    lambda: all_pairs_routes(edges, k, params))
 
 
+def edge_users(routes: DataFrame) -> DataFrame:
+    """Index from each ride edge to the station pairs whose routes use it."""
+    hops = routes.select("origin", "destination", "nodes", F.posexplode("transfers").alias("_at", "is_transfer"))
+    return (hops.where(~F.col("is_transfer"))
+            .select(F.get("nodes", F.col("_at")).alias("from_id"), F.get("nodes", F.col("_at") + 1).alias("to_id"), "origin", "destination")
+            .distinct())
+
+
 def shortest_routes(k_routes: DataFrame) -> DataFrame:
     """The least-cost route of each pair: rank 1 of the K-route search."""
     return (k_routes.where(F.col("route_rank") == 1)
@@ -193,10 +201,10 @@ def correct_routes(routes: DataFrame, params: FlowParams = DEFAULT, refund_trimm
                           "nodes", "transfers")
 
 
-def route_shares(routes: DataFrame, params: FlowParams = DEFAULT) -> DataFrame:
-    """Relative-cost logit share of each route of a pair:
+def route_shares(routes: DataFrame, params: FlowParams = DEFAULT, keys: tuple[str, ...] = ("origin", "destination")) -> DataFrame:
+    """Relative-cost logit share of each route of a pair (or of each group of ``keys``):
     u = exp(-theta * cost / min_cost), share = u / sum(u)."""
-    pair = Window.partitionBy("origin", "destination")
+    pair = Window.partitionBy(*keys)
     u = F.exp(-params.theta * F.col("cost") / F.min("cost").over(pair))
     with_u = routes.withColumn("_u", u)
     return with_u.withColumn("share", F.col("_u") / F.sum("_u").over(pair)).drop("_u")

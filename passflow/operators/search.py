@@ -38,7 +38,9 @@ class Graph:
         best: dict[tuple[int, int], int] = {}
         for i, (u, v, w) in enumerate(zip(src, dst, cost)):
             u, v, w = int(u), int(v), int(w)
-            if w <= 0 or u == v:
+            if u == v:
+                continue  # a loop is on no loopless route
+            if w <= 0:
                 raise ValueError(f"edge {u}->{v} has cost {w}; costs must be positive")
             if (u, v) in best and best[(u, v)] <= w:
                 continue

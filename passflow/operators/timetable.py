@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from passflow.functions.ids import decimal_id
+from passflow.functions.joins import broadcast_if_small
 from passflow.functions.timecols import DAY_SECONDS, colon_seconds, dotted_seconds, dotted_to_colon
+from passflow.params import DEFAULT, FlowParams
 
 
 def timetable_legs(stop_calls: DataFrame) -> DataFrame:
@@ -69,7 +71,7 @@ def apply_run_times(sections: DataFrame, run_times: DataFrame) -> DataFrame:
             .select(*sections.columns))
 
 
-def train_operations(legs: DataFrame, sections: DataFrame, trains: DataFrame) -> DataFrame:
+def train_operations(legs: DataFrame, sections: DataFrame, trains: DataFrame, params: FlowParams = DEFAULT) -> DataFrame:
     """Timetable legs on known sections with 'HH:MM:SS' times and a train.
 
     With N trains in ascending id, the train is the one at position
@@ -85,7 +87,7 @@ def train_operations(legs: DataFrame, sections: DataFrame, trains: DataFrame) ->
     ops = ops.withColumn("_one", F.lit(1)).join(F.broadcast(n.withColumn("_one", F.lit(1))), "_one")
     ops = ops.withColumn("pos", F.pmod(F.col("section_id") + dotted_seconds("departure_time"),
                                        F.col("n_trains")))
-    ops = ops.join(F.broadcast(fleet), "pos", "inner")
+    ops = ops.join(broadcast_if_small(fleet, params.max_network_rows), "pos", "inner")
     return ops.select("run_id", "stop_no", "section_id",
                       dotted_to_colon("departure_time").alias("start_time"),
                       dotted_to_colon("arrival_time").alias("end_time"),

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from passflow import schemas
 from passflow.functions.joins import shuffled
+from passflow.functions.timecols import utc_date
 from passflow.operators import assignment as A
 from passflow.operators import crowding as C
 from passflow.operators import routes as R
@@ -24,7 +25,9 @@ from passflow.operators import trips as P
 from passflow.params import DEFAULT, FlowParams
 from passflow.plans.pipeline import Network
 from passflow.session import cut_lineage
-from passflow.sources.lake import is_complete, load_routes, read_partition, replace_date, replace_table, save_routes
+from passflow.sources.lake import is_complete, load_routes, read_partition, replace_date, replace_partitioned, replace_table, save_routes
+
+SECTION_FLOW = "start_time timestamp, end_time timestamp, start_station_id int, end_station_id int, flow double"
 
 
 class Lake:
@@ -129,9 +132,11 @@ def store_dimension(spark: SparkSession, df: DataFrame, lake: Lake, name: str) -
 
 
 def _routes_of(network: Network, lake: Lake) -> str:
-    """The route table's folder, named after the network it was searched on."""
+    """The route table's folder, named after the network it was searched on and
+    all parameters that shape its rows."""
     _, digest = R.edge_payload(network.edges, network.params)
-    return f"{lake.routes}/{digest[:20]}"
+    p = network.params
+    return f"{lake.routes}/{digest[:20]}-k{p.k}-dwell{p.dwell_seconds}"
 
 
 def build_route_table(spark: SparkSession, network: Network, lake: Lake) -> DataFrame:
@@ -177,16 +182,20 @@ def daily_flow_assignment(spark: SparkSession, network: Network, lake: Lake, dat
 
 
 def publish_flows(spark: SparkSession, network: Network, lake: Lake, date,
-                  section_marts: str, station_marts: str, transfer_marts: str,
+                  section_marts: DataFrame, station_marts: DataFrame, transfer_marts: DataFrame,
                   params: FlowParams = DEFAULT) -> DataFrame:
     """Compute crowding for one date and publish the serving rows of
     sections, stations and transfers with ``ds`` = date.
 
-    The marts are read by window date; rows of several source dates are
-    summed, so flow that spilled past midnight is counted on its own day.
+    The marts are scans of the stored flows, read by window date; rows of several
+    source dates are summed, so flow that spilled past midnight is counted on its own day.
     """
-    def day(path, keys, measures):
-        rows = read_partition(spark, path).where(F.col("ds") == F.lit(str(date)).cast("date"))
+    def day(marts, keys, measures):
+        rows = marts.where(F.col("ds") == F.lit(str(date)).cast("date"))
+        if "trading_date" in rows.columns:
+            # A journey ends within a day of its entry, so the partitions around the date hold all its windows.
+            near = F.lit(str(date)).cast("date")
+            rows = rows.where(F.col("trading_date").between(F.date_sub(near, 1), F.date_add(near, 1)))
         return (rows.groupBy("start_time", "end_time", *keys, "ds", F.col("granularity").cast("int").alias("granularity"))
                 .agg(*[F.sum(m).alias(m) for m in measures]))
 
@@ -206,19 +215,14 @@ def publish_flows(spark: SparkSession, network: Network, lake: Lake, date,
 def merge_granularities(spark: SparkSession, parts: dict[int, str], target: str) -> DataFrame:
     """Fold per-granularity section-flow folders into one table partitioned
     by window date and granularity."""
-    from passflow.functions.timecols import utc_date
-
-    frames = [spark.read.parquet(path).withColumn("granularity", F.lit(g).cast("int"))
+    frames = [spark.read.schema(SECTION_FLOW).parquet(path).withColumn("granularity", F.lit(g).cast("int"))
               for g, path in sorted(parts.items())]
     merged = frames[0]
     for f in frames[1:]:
         merged = merged.unionByName(f)
     merged = merged.withColumn("ds", utc_date("start_time"))
-    # The whole table is replaced: dates that left the input leave the table too.
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("ds", "granularity").parquet(target)
-    return (spark.read.parquet(target)
-            .select("start_time", "end_time", "start_station_id", "end_station_id", "flow", "ds",
-                    F.col("granularity").cast("int")))
+    return replace_partitioned(merged, target, ["ds", "granularity"]).select(
+        "start_time", "end_time", "start_station_id", "end_station_id", "flow", "ds", "granularity")
 
 
 def landed_schema(by: str = "trading"):

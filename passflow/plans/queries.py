@@ -17,6 +17,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from passflow.functions.joins import broadcast_if_small
 from passflow.operators import assignment as A
 from passflow.operators import network as N
 from passflow.operators import reports as RP
@@ -26,7 +27,7 @@ from passflow.operators import trips as P
 from passflow.plans import jobs as J
 from passflow.plans.pipeline import Network, Pipeline
 from passflow.session import cut_lineage, lake_root
-from passflow.sources.lake import write_partitioned
+from passflow.sources.lake import replace_partitioned
 from passflow.sources.tables import read_raw
 from passflow.streaming import taps as ST
 
@@ -297,9 +298,14 @@ def station_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _all_routes(spark: SparkSession, tables_dir: str, k: int | None = None) -> DataFrame:
     """Routes of every station pair from the network's stored route table,
     searched on first use (pairs of stations without track have no route, so
-    searching every node of the graph covers them)."""
+    searching every node of the graph covers them). Nodes of the graph that the
+    station list lacks are left out."""
     p = Pipeline(spark, tables_dir)
-    return R.stored_routes(p.edges, p.route_store, k=k, params=p.params)
+    known = broadcast_if_small(p.stations.select("id").distinct(), p.params.max_network_rows)
+    routes = R.stored_routes(p.edges, p.route_store, k=k, params=p.params)
+    for end in ("origin", "destination"):
+        routes = routes.join(known.withColumnRenamed("id", end), end, "left_semi")
+    return routes.select(*[f.name for f in R.RAW_ROUTES.fields])
 
 
 def shortest_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -490,13 +496,10 @@ def crowding_publication(spark: SparkSession, tables_dir: str) -> DataFrame:
     section rows with crowding and its station and transfer rows."""
     p = Pipeline(spark, tables_dir)
     lake = _lake(spark, tables_dir)
-    paths = {}
-    for name, marts in (("section_flow", p.section_marts), ("station_flow", p.station_marts),
-                        ("transfer_flow", p.transfer_marts)):
-        paths[name] = lake.path("ads_by_ds", name)
-        write_partitioned(marts, paths[name], ["ds", "granularity"])
-    return J.publish_flows(spark, p, lake, BUSINESS_DAY, paths["section_flow"], paths["station_flow"],
-                           paths["transfer_flow"], p.params)
+    stored = [replace_partitioned(marts, lake.path("ads_by_ds", name), ["ds", "granularity"])
+              for name, marts in (("section_flow", p.section_marts), ("station_flow", p.station_marts),
+                                  ("transfer_flow", p.transfer_marts))]
+    return J.publish_flows(spark, p, lake, BUSINESS_DAY, *stored, p.params)
 
 
 # ------------------------------------------------------------------ reports

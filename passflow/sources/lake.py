@@ -66,6 +66,14 @@ def is_complete(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def replace_partitioned(df: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
+    """Replace a whole table partitioned by ``keys``: partitions that left the
+    input leave the table too. Returns a scan of it, also of an empty one."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*keys).parquet(path)
+    stored = StructType([*[f for f in df.schema.fields if f.name not in keys], *[df.schema[k] for k in keys]])
+    return df.sparkSession.read.schema(stored).parquet(path).select(*df.columns)
+
+
 def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Replace a whole table (master data snapshots)."""
     write_partitioned(df, path, (), fmt)

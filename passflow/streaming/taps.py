@@ -9,7 +9,9 @@ restarted query resumes after the last committed batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -31,30 +33,37 @@ FIELD_NAMES = [
     ("equipmentNumber", "equipment_number"),
 ]
 
+# Standard JSON only: Spark's parser is more lenient by default.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 TIME_FIELDS = {"sendingTime", "tradingTime"}
 
 
-def decode_taps(messages: DataFrame) -> DataFrame:
+def is_object(text: str) -> Column:
+    """Whether a column of text holds one valid JSON object and nothing else."""
+    # One object alone parses both as a list's only element and as a field's value.
+    return F.coalesce(
+        F.col(text).rlike(r"^\s*\{")
+        & (F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT)) == 1)
+        & F.from_json(F.concat(F.lit('{"m":'), text, F.lit("}")), "m string", STRICT)["m"].isNotNull(), F.lit(False))
+
+
+def decode_taps(messages: DataFrame, keep: Sequence[str] = ("arrival_time",)) -> DataFrame:
     """Typed tap rows from bus messages (batch or streaming).
 
     A payload is kept when its UTF-8 text is valid JSON whose top level is an
-    object; empty text, words, truncated JSON, ``null``, arrays and anything
-    after the object's end drop. Of a repeated field name the last value counts.
-    Field names match exactly. Times are epoch milliseconds or
+    object; empty text, words, truncated JSON, ``null``, arrays, anything after
+    the object's end, single quotes and raw control characters drop. Of a repeated field name the last value counts.
+    Field names match exactly. Columns of the message named in ``keep`` stay. Times are epoch milliseconds or
     'yyyy-MM-dd HH:mm:ss' text in UTC.
     """
-    text = F.col("value").cast("string")
-    kept = messages.withColumn("_text", text).where(
-        # One object alone parses both as a list's only element and as a field's value.
-        (F.json_array_length(F.concat(F.lit("["), "_text", F.lit("]"))) == 1)
-        & F.json_object_keys(F.concat(F.lit('{"m":'), "_text", F.lit("}"))).isNotNull()
-        & F.col("_text").rlike(r"^\s*\{"))
-    parsed = kept.withColumn("_p", F.from_json("_text", schemas.TAP_PAYLOAD))
+    parsed = (messages.withColumn("_text", F.col("value").cast("string")).where(is_object("_text"))
+              .withColumn("_p", F.from_json("_text", schemas.TAP_PAYLOAD)))
     cols = []
     for src, dst in FIELD_NAMES:
         c = F.col(f"_p.{src}")
         cols.append((text_or_millis_to_timestamp(c) if src in TIME_FIELDS else c).alias(dst))
-    extra = [c for c in ("arrival_time",) if c in messages.columns]
+    extra = [c for c in ("arrival_time", "value") if c in messages.columns and c in keep]
     return parsed.select("message_id", *cols, *extra)
 
 
@@ -64,7 +73,8 @@ def read_tap_stream(spark: SparkSession, fmt: str = "kafka", path: str | None =
 
     With ``fmt="kafka"`` the options are those of Spark's Kafka source
     (``kafka.bootstrap.servers``, ``subscribe``, ``startingOffsets``); the
-    Kafka columns are renamed to the message schema. Otherwise files of the
+    Kafka columns are renamed to the message schema, and partition and offset
+    together form the ``message_id``. Otherwise files of the
     message schema under ``path`` are read in arrival order of their names;
     ``pathGlobFilter`` and ``maxFilesPerTrigger`` can be passed as options.
     """
@@ -72,7 +82,7 @@ def read_tap_stream(spark: SparkSession, fmt: str = "kafka", path: str | None =
         opts = {"startingOffsets": "latest"}
         opts.update(options)
         raw = spark.readStream.format("kafka").options(**opts).load()
-        return raw.select(F.col("offset").alias("message_id"), "topic",
+        return raw.select((F.shiftleft(F.col("partition").cast("long"), 48) + F.col("offset")).alias("message_id"), "topic",
                           F.col("partition").alias("kafka_partition"),
                           F.col("timestamp").alias("arrival_time"), "key", "value")
     return spark.readStream.format(fmt).schema(schemas.TAP_MESSAGES).options(**options).load(path)

@@ -91,7 +91,8 @@ def test_only_whole_json_objects_are_decoded(spark):
 
     # Made-up payloads; only those under "good" are one valid object.
     good = ['{"ticketId":"a"}', ' {"ticketId":"b"} ', '{"ticketId":"c","ticketId":"d"}', "{}"]
-    bad = ['{"ticketId":"a"} xyz', '{"ticketId":"a"}{"ticketId":"b"}', '{"ticketId":"a"},{"ticketId":"b"}', '{"ticketId":"a"}}',
+    bad = ["{'ticketId':'a'}", '{"ticketId":"a\tb"}', '{"ticketId":\'a\'}', '{"reserve":NaN}', '{"ticketId":"a",}', '{"ticketId":"a"},"b":{}', '{"ticketId":"a"}] , [',
+           '{"ticketId":"a"} xyz', '{"ticketId":"a"}{"ticketId":"b"}', '{"ticketId":"a"},{"ticketId":"b"}', '{"ticketId":"a"}}',
            '{"ticketId":"a"}]', '{"ticketId":', "[]", "null", "", "heartbeat"]
     rows = spark.createDataFrame(list(enumerate(good + bad)), "message_id long, text string")
     got = decode_taps(rows.selectExpr("message_id", "cast(text as binary) as value")).collect()
