@@ -246,40 +246,42 @@ def collapsed_route_ends(legs: DataFrame) -> DataFrame:
 
 
 def section_flow_marts(demand: DataFrame, ride_legs: DataFrame,
-                       granularities: Sequence[int] = (15, 30, 60)) -> DataFrame:
+                       granularities: Sequence[int] = (15, 30, 60), by: Sequence[str] = ()) -> DataFrame:
     """Section flow at every grain with the window date ``ds``.
 
-    ``ride_legs`` is ``collapsed_ride_legs`` of the route legs.
+    ``ride_legs`` is ``collapsed_ride_legs`` of the route legs. ``by`` names columns of the
+    demand, such as ``trading_date``, whose flows are kept apart.
     """
     grains = _check_grains(granularities)
     t = demand.join(shuffled(ride_legs), ["origin", "destination"], "inner")
     start = add_seconds("start", F.col("offset_seconds"))
-    fine = (t.groupBy(window_start(start, grains[0]).alias("start_time"),
+    fine = (t.groupBy(*by, window_start(start, grains[0]).alias("start_time"),
                       F.col("from_id").alias("start_station_id"), F.col("to_id").alias("end_station_id"))
             .agg(F.sum(F.col("passengers") * F.col("share")).alias("flow")))
-    return _grain_rollup(fine, ["start_station_id", "end_station_id"], ["flow"], grains)
+    return _grain_rollup(fine, [*by, "start_station_id", "end_station_id"], ["flow"], grains)
 
 
 def transfer_flow_marts(demand: DataFrame, transfer_legs: DataFrame,
-                        granularities: Sequence[int] = (15, 30, 60)) -> DataFrame:
-    """Transfer flow at every grain with the window date ``ds``."""
+                        granularities: Sequence[int] = (15, 30, 60), by: Sequence[str] = ()) -> DataFrame:
+    """Transfer flow at every grain with the window date ``ds``; ``by`` as in ``section_flow_marts``."""
     grains = _check_grains(granularities)
     t = demand.join(shuffled(transfer_legs), ["origin", "destination"], "inner")
     start = add_seconds("start", F.col("offset_seconds"))
     keys = ["transfer_out_station_id", "transfer_in_station_id", "transfer_out_line", "transfer_in_line"]
-    fine = (t.groupBy(window_start(start, grains[0]).alias("start_time"),
+    fine = (t.groupBy(*by, window_start(start, grains[0]).alias("start_time"),
                       F.col("from_id").alias(keys[0]), F.col("to_id").alias(keys[1]),
                       F.col("out_line").alias(keys[2]), F.col("in_line").alias(keys[3]))
             .agg(F.sum(F.col("passengers") * F.col("share")).alias("flow")))
-    return _grain_rollup(fine, keys, ["flow"], grains)
+    return _grain_rollup(fine, [*by, *keys], ["flow"], grains)
 
 
 def station_flow_marts(demand: DataFrame, route_ends: DataFrame,
-                       granularities: Sequence[int] = (15, 30, 60), exit_time: str = "window") -> DataFrame:
+                       granularities: Sequence[int] = (15, 30, 60), exit_time: str = "window",
+                       by: Sequence[str] = ()) -> DataFrame:
     """Station entries and exits at every grain with the window date ``ds``.
 
     ``route_ends`` is ``collapsed_route_ends`` of the route legs; ``exit_time``
-    is as in ``station_events``.
+    is as in ``station_events`` and ``by`` as in ``section_flow_marts``.
     """
     grains = _check_grains(granularities)
     t = demand.join(shuffled(route_ends), ["origin", "destination"], "inner")
@@ -291,11 +293,11 @@ def station_flow_marts(demand: DataFrame, route_ends: DataFrame,
         raise ValueError("exit_time must be 'window' or 'route'")
     event_start = F.when(F.col("kind") == "in", F.col("start")).otherwise(exit_start)
     flow = F.col("passengers") * F.col("share")
-    fine = (t.groupBy(window_start(event_start, grains[0]).alias("start_time"), "station_id")
+    fine = (t.groupBy(*by, window_start(event_start, grains[0]).alias("start_time"), "station_id")
             .agg(F.sum(F.when(F.col("kind") == "in", flow).otherwise(0.0)).alias("in_flow"),
                  F.sum(F.when(F.col("kind") == "out", flow).otherwise(0.0)).alias("out_flow")))
-    out = _grain_rollup(fine, ["station_id"], ["in_flow", "out_flow"], grains)
-    return out.select("start_time", "end_time", "station_id", "in_flow", "out_flow",
+    out = _grain_rollup(fine, [*by, "station_id"], ["in_flow", "out_flow"], grains)
+    return out.select("start_time", "end_time", *by, "station_id", "in_flow", "out_flow",
                       (F.col("in_flow") + F.col("out_flow")).alias("flow"), "ds", "granularity")
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from passflow.functions.ids import text_id
@@ -194,6 +194,13 @@ def shift_od(od: DataFrame, date: str, days: int = 1) -> DataFrame:
             .select(*od.columns))
 
 
+def sent_late(import_hour: int = 10) -> Column:
+    """Whether a tap was sent after the daily run of its trading date, which starts on
+    the next day at ``import_hour`` UTC."""
+    start = F.timestamp_seconds((F.unix_date(utc_date("trading_time")) + 1) * 86_400 + import_hour * 3600)
+    return F.col("sending_time") >= start
+
+
 def late_taps(raw: DataFrame, import_hour: int = 10) -> DataFrame:
     """Taps per trading date by how late the gate sent them.
 
@@ -203,8 +210,7 @@ def late_taps(raw: DataFrame, import_hour: int = 10) -> DataFrame:
     'after_import' (sent after it).
     """
     day = utc_date("trading_time")
-    cutoff = F.timestamp_seconds((F.unix_date(day) + 1) * 86_400 + import_hour * 3600)
-    band = F.when(F.col("sending_time") >= cutoff, "after_import").otherwise("on_time")
+    band = F.when(sent_late(import_hour), "after_import").otherwise("on_time")
     return (raw.select(day.alias("trading_date"), band.alias("band"),
                        (F.unix_seconds("sending_time") - F.unix_seconds("trading_time")).alias("_delay"))
             .groupBy("trading_date", "band")

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ from passflow.operators import trips as P
 from passflow.params import DEFAULT, FlowParams
 from passflow.plans.pipeline import Network
 from passflow.session import cut_lineage
-from passflow.sources.lake import is_complete, load_routes, read_partition, replace_date, replace_partitioned, replace_table, save_routes
+from passflow.sources.lake import is_complete, load_routes, read_partition, replace_date, replace_partitioned, replace_table, save_routes, write_partitioned
 
 SECTION_FLOW = "start_time timestamp, end_time timestamp, start_station_id int, end_station_id int, flow double"
 
@@ -181,6 +182,61 @@ def daily_flow_assignment(spark: SparkSession, network: Network, lake: Lake, dat
                     F.col("granularity").cast("int")))
 
 
+def late_od_changes(taps: DataFrame, params: FlowParams = DEFAULT) -> DataFrame:
+    """How taps sent after a date's daily run change its OD counts, as signed passengers.
+
+    A late tap can renumber its ticket's other taps of that date, so all of a touched ticket's
+    trips of the date are paired with and without the late taps; other tickets are not read again.
+    """
+    dated = taps.withColumn("trading_date", utc_date("trading_time")).withColumn("late", P.sent_late())
+    touched = dated.join(dated.where("late").select("ticket_id", "trading_date").distinct(), ["ticket_id", "trading_date"], "left_semi")
+    counts = [P.od_matrix(P.pair_trips(rows, per_day=True), 15).withColumn("passengers", sign * F.col("passengers"))
+              for rows, sign in ((touched, 1), (touched.where("not late"), -1))]
+    return (counts[0].unionByName(counts[1]).groupBy(*[c for c in counts[0].columns if c != "passengers"])
+            .agg(F.sum("passengers").alias("passengers")).where("passengers <> 0"))
+
+
+def correct_late_taps(spark: SparkSession, network: Network, lake: Lake, taps: DataFrame, legs: dict[str, DataFrame],
+                      params: FlowParams = DEFAULT) -> DataFrame:
+    """Bring the flows of all trading dates up to date with taps sent after their daily run.
+
+    ``ads_daily`` keeps the flows as the daily runs saw them, ``ads_current`` the flows to read.
+    Only dates with changed demand are written anew, each as its daily flows plus the flows of the
+    signed demand changes, so a rerun applies nothing twice. ``legs`` are the collapsed legs of each
+    flow table. Returns section flow before and after per trading date.
+    """
+    changes = replace_partitioned(late_od_changes(taps, params), lake.path("dwm", "od_changes"), ["trading_date"])
+    on_time = P.od_matrix(P.pair_trips(taps.where(~P.sent_late()), per_day=True), 15)
+    demand, late = (cut_lineage(A.map_od_stations(od, network.crosswalk, params)) for od in (on_time, changes))
+    dates = [r["trading_date"] for r in late.select("trading_date").distinct().collect()]
+    tables = {"section_flow": A.section_flow_marts, "transfer_flow": A.transfer_flow_marts, "station_flow": A.station_flow_marts}
+    stored = {}
+    for name, marts in tables.items():
+        day = ["trading_date"]
+        daily = replace_partitioned(marts(demand, legs[name], params.granularities, by=day), lake.path("ads_daily", name), day)
+        change = marts(late, legs[name], params.granularities, by=day)
+        measures = [c for c in daily.columns if c.endswith("flow")]
+        new = (daily.where(F.col("trading_date").isin(dates)).unionByName(change)
+               .groupBy(*[c for c in daily.columns if c not in measures]).agg(*[F.sum(m).alias(m) for m in measures]).select(*daily.columns))
+        current = lake.path("ads_current", name)
+        write_partitioned(new.unionByName(missing_dates(daily.where(~F.col("trading_date").isin(dates)), current)), current, day)
+        stored[name] = daily, spark.read.schema(daily.schema).parquet(current)
+    before, after = (df.select("trading_date", "granularity", "start_time", "end_time", "start_station_id", "end_station_id",
+                               *[(F.col("flow") if own else F.lit(0.0)).alias(side) for side, own in (("flow_before", i == 0), ("flow_after", i == 1))])
+                     for i, df in enumerate(stored["section_flow"]))
+    both = before.unionByName(after)
+    return both.groupBy(*both.columns[:6]).agg(F.sum("flow_before").alias("flow_before"), F.sum("flow_after").alias("flow_after"))
+
+
+def missing_dates(rows: DataFrame, path: str) -> DataFrame:
+    """The rows of trading dates that the table at ``path`` doesn't hold yet."""
+    try:
+        held = rows.sparkSession.read.parquet(path).select("trading_date").distinct()
+    except AnalysisException:
+        return rows
+    return rows.join(cut_lineage(held), "trading_date", "left_anti").select(*rows.columns)
+
+
 def publish_flows(spark: SparkSession, network: Network, lake: Lake, date,
                   section_marts: DataFrame, station_marts: DataFrame, transfer_marts: DataFrame,
                   params: FlowParams = DEFAULT) -> DataFrame:

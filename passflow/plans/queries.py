@@ -295,7 +295,7 @@ def station_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return N.station_pairs(Network(spark, tables_dir).stations)
 
 
-def _all_routes(spark: SparkSession, tables_dir: str, k: int | None = None) -> DataFrame:
+def all_routes(spark: SparkSession, tables_dir: str, k: int | None = None) -> DataFrame:
     """Routes of every station pair from the network's stored route table,
     searched on first use (pairs of stations without track have no route, so
     searching every node of the graph covers them). Nodes of the graph that the
@@ -310,23 +310,23 @@ def _all_routes(spark: SparkSession, tables_dir: str, k: int | None = None) -> D
 
 def shortest_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Least-cost route of every station pair."""
-    return R.shortest_routes(_all_routes(spark, tables_dir, k=1))
+    return R.shortest_routes(all_routes(spark, tables_dir, k=1))
 
 
 def k_shortest_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Up to four loopless least-cost routes of every station pair."""
-    return _all_routes(spark, tables_dir).select("origin", "destination", "route_rank", "raw_cost", "nodes")
+    return all_routes(spark, tables_dir).select("origin", "destination", "route_rank", "raw_cost", "nodes")
 
 
 def correct_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Routes with end transfers trimmed and dwell cost added."""
-    return R.correct_routes(_all_routes(spark, tables_dir)).drop("transfers")
+    return R.correct_routes(all_routes(spark, tables_dir)).drop("transfers")
 
 
 def route_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Legs of every corrected route with share, clock offset and duration."""
     net = Network(spark, tables_dir)
-    return R.route_legs(R.correct_routes(_all_routes(spark, tables_dir)), net.edges, net.params)
+    return R.route_legs(R.correct_routes(all_routes(spark, tables_dir)), net.edges, net.params)
 
 
 def route_shares(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,15 +6,21 @@ They build on the chain of ``passflow.plans.pipeline`` and, like those of
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from passflow.operators import closures as CL
 from passflow.operators import journeys as JN
 from passflow.operators import merging as M
 from passflow.operators import ridership as RS
+from passflow.operators import route_learning as RL
 from passflow.operators.crowd_response import crowded_assignment as assign_with_crowding
-from passflow.plans.jobs import Lake
+from passflow.operators.forecast import demand_forecast
+from passflow.operators.routes import correct_routes, route_legs
+from passflow.plans.jobs import Lake, correct_late_taps
 from passflow.plans.pipeline import Pipeline
+from passflow.plans.queries import all_routes
 from passflow.session import cut_lineage, lake_root
 from passflow.sources.lake import replace_partitioned, replace_table
 from passflow.sources.tables import read_raw
@@ -23,6 +29,8 @@ from passflow.streaming.taps import read_tap_stream
 
 # Stations of the closure study: all track between them is taken out of service.
 CLOSED_BETWEEN = (301009, 301010)
+# The day that is forecast from the days before it.
+FORECAST_DAY = dt.date(2026, 3, 5)
 
 
 def _lake(spark: SparkSession, tables_dir: str) -> Lake:
@@ -101,3 +109,26 @@ def completed_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     trips = replace_partitioned(JN.completed_trips(read_raw(spark, tables_dir, "gate_taps")), lake.path("dwd", "completed_trips"), ["trading_date"])
     replace_table(JN.inference_hits(trips), lake.path("dwd", "completed_trips_hits"))
     return trips
+
+
+def station_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected entries and exits per station and quarter hour of the forecast day."""
+    return demand_forecast(read_raw(spark, tables_dir, "gate_taps"), FORECAST_DAY)
+
+
+def learned_route_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learn from journey times which routes passengers take, and store the shares for assignment."""
+    p = Pipeline(spark, tables_dir)
+    corrected = correct_routes(all_routes(spark, tables_dir), p.params)
+    journeys = RL.journey_times(JN.completed_trips(p.raw.gate_taps), p.crosswalk, p.params)
+    found = RL.learned_route_shares(corrected, route_legs(corrected, p.edges, p.params), journeys, p.params)
+    path = _lake(spark, tables_dir).path("studies", "learned_route_shares")
+    replace_table(found, path)
+    return spark.read.schema(found.schema).parquet(path)
+
+
+def late_tap_correction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correct the flows of past trading dates for late taps; section flow before and after."""
+    p = Pipeline(spark, tables_dir)
+    legs = {"section_flow": p.ride_legs, "transfer_flow": p.transfer_legs, "station_flow": p.route_ends}
+    return correct_late_taps(spark, p, _lake(spark, tables_dir), p.raw.gate_taps, legs, p.params)

@@ -134,3 +134,31 @@ def test_table_of_a_stopped_write_is_not_complete(spark, tmp_path):
     assert is_complete(spark, path)
     spark.range(1).write.mode("append").parquet(path)
     assert not is_complete(spark, path)
+
+
+def test_route_tables_of_other_parameters_are_not_reused(spark, small_dir, tmp_path):
+    from passflow.params import FlowParams
+    from passflow.plans.pipeline import Network
+
+    lake = J.Lake(str(tmp_path))
+    most = lambda params: J.route_table(spark, Network(spark, small_dir, params), lake).agg(F.max("route_rank"), F.max(F.col("cost") - F.col("raw_cost"))).first()
+    assert most(FlowParams(k=2))[0] == 2
+    assert tuple(most(FlowParams(k=1, dwell_seconds=0))) == (1, 0)
+
+
+def test_a_date_that_lost_its_flow_leaves_the_marts(spark, tmp_path):
+    from passflow.sources.lake import replace_partitioned
+
+    rows = spark.sql("select 1.5 flow, date'2026-03-04' ds, 15 granularity union all select 2.5, date'2026-03-05', 15")
+    path = str(tmp_path / "marts")
+    assert replace_partitioned(rows, path, ["ds", "granularity"]).count() == 2
+    assert [str(r.ds) for r in replace_partitioned(rows.where("flow > 2"), path, ["ds", "granularity"]).collect()] == ["2026-03-05"]
+    assert replace_partitioned(rows.limit(0), path, ["ds", "granularity"]).count() == 0
+
+
+def test_merging_empty_flows_gives_an_empty_table(spark, tmp_path):
+    parts = {g: str(tmp_path / str(g)) for g in (15, 30)}
+    for path in parts.values():
+        spark.createDataFrame([], J.SECTION_FLOW).write.parquet(path)
+    merged = J.merge_granularities(spark, parts, str(tmp_path / "all"))
+    assert merged.count() == 0 and merged.columns[-2:] == ["ds", "granularity"]

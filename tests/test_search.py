@@ -77,3 +77,8 @@ def test_spark_search_equals_brute_force(spark):
     pairs = spark.createDataFrame([(0, 5), (3, 3), (None, 2)], "origin int, destination int")
     some = {(r.origin, r.destination, r.route_rank) for r in R.k_shortest_routes(pairs, e, k=4).collect()}
     assert some == {key for key in want if key[:2] == (0, 5)}
+
+
+def test_a_section_from_a_station_to_itself_is_skipped():
+    graph = Graph([1, 1, 2], [1, 2, 3], [5, 7, 9])
+    assert k_routes(graph, 1, 3, 4) == [(16, (1, 2, 3))]
