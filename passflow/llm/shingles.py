@@ -13,11 +13,13 @@ over the whole corpus; then
    reach the threshold;
 4. components of the links are found by joins.
 
-Groups that meet at one n-gram are not expanded into all pairs at once. Each
-round pairs every set with a few next neighbours in length order, and groups
-that have become one component drop out; the reach then grows until every
-pair of a group that is still divided has been compared. Links inside one
-component may stay untested, since they change no component.
+Groups that meet at one n-gram are not expanded into all pairs. Every set carries a
+sketch, the parity of its n-grams in each of 512 cells; where two sketches differ, so do
+the sets, which rules out nearly all pairs that aren't similar. First every set is compared
+with the most promising of its neighbours in its groups, twice, which joins most similar
+texts. Groups that have become one component drop out. In the others all sets outside the
+largest component are held against the rest, within the join, and what their sketches allow
+is compared. Links inside one component may stay untested, since they change no component.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from passflow.functions.joins import broadcast_if_small
@@ -39,8 +41,8 @@ BUCKETS = 1 << 20
 SLICES = 64
 #: Ids that may be broadcast at once, 8 MB.
 MOST_SENT = 1_000_000
-FIRST_REACH = 1
-REACH_GROWTH = 16
+SKETCH_BITS = 512
+NEIGHBOUR_ROUNDS = 2
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -131,6 +133,12 @@ def _ordered(grams: np.ndarray, common: np.ndarray) -> np.ndarray:
     return np.unique(key)
 
 
+def _sketch(own: np.ndarray) -> np.ndarray:
+    """For each of ``SKETCH_BITS`` cells whether an odd number of n-grams falls into it."""
+    cell = (mix(own * U(0x9FB21C651E98DF25)) >> U(40)).astype(np.int64) % SKETCH_BITS
+    return np.packbits((np.bincount(cell, minlength=SKETCH_BITS) & 1).astype(np.uint8)).view(np.int64)
+
+
 def _needed(n: int, percent: int) -> int:
     return -(-n * percent // 100)
 
@@ -138,16 +146,17 @@ def _needed(n: int, percent: int) -> int:
 def _sets(size: int, percent: int, common: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n, names, fronts = [], [], []
+            n, names, fronts, sketches = [], [], [], []
             for _, _, data, ends in packs(batch.column(1)):
                 for grams in ngrams(data, ends, size):
                     own = _ordered(grams, common)
                     n.append(len(own))
+                    sketches.append(_sketch(own))
                     names.append(int(mix(own * U(0xD1B54A32D192ED03)).sum().view(np.int64)) if len(own) else 0)
                     fronts.append(own[: len(own) - _needed(len(own), percent) + 1].view(np.int64) if len(own) else [])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(n, pa.int64()), pa.array(names, pa.int64()), pa.array(fronts, pa.list_(pa.int64()))],
-                names=["id", "n", "name", "front"])
+                [batch.column(0), pa.array(n, pa.int64()), pa.array(names, pa.int64()), pa.array(fronts, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64()))],
+                names=["id", "n", "name", "front", "sketch"])
     return run
 
 
@@ -195,6 +204,13 @@ def _walk(percent: int):
     return run
 
 
+def _differing(percent: int) -> tuple[Column, Column]:
+    """In how many cells the sketches of ``x`` and ``y`` differ, and in how many n-grams similar sets of their sizes may."""
+    cells = [F.bit_count(F.col("x.sketch")[i].bitwiseXOR(F.col("y.sketch")[i])) for i in range(SKETCH_BITS // 64)]
+    total = F.col("x.n") + F.col("y.n")
+    return sum(cells[1:], cells[0]), total - 2 * F.ceil(percent * total / F.lit(100.0 + percent))
+
+
 def _ids(pairs: DataFrame) -> DataFrame:
     """Ids in ``pairs``: few are sent to the texts, many are met by shuffling both."""
     return broadcast_if_small(cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()), MOST_SENT)
@@ -234,37 +250,43 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
     common = commonness(docs, size)
-    sets = cut_lineage(docs.mapInArrow(_sets(size, percent, common), "id long, n long, name long, front array<long>"))
+    sets = cut_lineage(docs.mapInArrow(_sets(size, percent, common), "id long, n long, name long, front array<long>, sketch array<long>"))
     named = sets.where("n > 0 and id is not null")
-    groups = named.groupBy("name", "n").agg(F.min("id").alias("first"), F.first("front").alias("front"))
-
-    meeting = (groups.select("first", F.posexplode("front").alias("at", "gram"), "n")
-               .select("gram", F.col("first").alias("id"), F.expr("shiftleft(n, 32) | at").alias("place"))
-               .repartition("gram").withColumn("met", F.count(F.lit(1)).over(Window.partitionBy("gram"))).where("met > 1")
-               .select("gram", "id", F.expr("shiftright(place, 32)").alias("n"), F.expr("place & 4294967295").alias("at"), "met",
-                       F.col("id").alias("component")))
-    meeting = cut_lineage(meeting)
-    found, near, far = None, 1, FIRST_REACH
-    while True:
-        following = Window.partitionBy("gram").orderBy("n", "id").rowsBetween(near, far)
-        partner = F.struct("id", "n", "at", "component")
-        pairs = (meeting.withColumn("next", F.collect_list(partner).over(following)).withColumn("p", F.explode("next"))
-                 .where("component <> p.component")
-                 .where(f"100 * n >= {percent} * p.n")
-                 .where(f"(100 + {percent}) * least(n - at, p.n - p.at) >= {percent} * (n + p.n)")
-                 .select(F.least("id", "p.id").alias("a"), F.greatest("id", "p.id").alias("b")).distinct())
-        links = cut_lineage(_verified(cut_lineage(_plausible(cut_lineage(pairs), sets, percent)), docs, size, percent, common))
+    groups = named.groupBy("name", "n").agg(F.min("id").alias("first"), F.first("front").alias("front"), F.first("sketch").alias("sketch"))
+
+    same_gram = Window.partitionBy("gram")
+    shared = (groups.select(F.explode("front").alias("gram"), F.col("first").alias("id")).repartition("gram")
+              .withColumn("met", F.count(F.lit(1)).over(same_gram)).where("met > 1").drop("met"))
+    meeting = cut_lineage(shared.join(groups.select(F.col("first").alias("id"), "n", "sketch", F.col("first").alias("component")), "id"))
+    differ, allowed = _differing(percent)
+    least, greatest = F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")
+    member = F.struct("id", "n", "component", "sketch")
+    tested, found = None, None
+    for turn in range(NEIGHBOUR_ROUNDS + 1):
+        if turn < NEIGHBOUR_ROUNDS:
+            # Neighbours have about the same size, and are others in each group and round.
+            order = Window.partitionBy("gram").orderBy(F.floor(F.log2("n") * 8), F.xxhash64("id", "gram", F.lit(turn)))
+            beside = (meeting.select(member.alias("x"), F.lead(member).over(order).alias("y"))
+                      .where("x.component <> y.component").where(differ <= allowed))
+            pairs = beside.groupBy("x.id").agg(F.min_by(F.struct(least, greatest), F.struct(differ, "y.id")).alias("best")).select("best.*").distinct()
+        else:
+            sizes = meeting.groupBy("gram", "component").count().groupBy("gram").agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
+            x = meeting.join(sizes, "gram").where("component <> largest").drop("largest").alias("x")
+            pairs = x.join(meeting.alias("y").hint("shuffle_merge"), (F.col("x.gram") == F.col("y.gram")) & (F.col("x.component") != F.col("y.component"))
+                           & (differ <= allowed)).select(least, greatest).distinct()
+        if tested is not None:
+            pairs = pairs.join(tested, ["a", "b"], "left_anti")
+        pairs = cut_lineage(pairs)
+        tested = pairs if tested is None else tested.union(pairs)
+        links = cut_lineage(_verified(cut_lineage(_plausible(pairs, sets, percent)), docs, size, percent, common))
         if found is None or not links.isEmpty():
             # Earlier components stand for the links that made them.
             found = components(links if found is None else links.union(found))
-            meeting = meeting.drop("component").join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
-            divided = (meeting.groupBy("gram").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
-                       .where("lo < hi").select("gram"))
-            meeting = meeting.join(divided, "gram", "left_semi")
-        meeting = cut_lineage(meeting.where(F.col("met") > far + 1))
-        if meeting.isEmpty():
-            break
-        near, far = far + 1, far * REACH_GROWTH
+            if turn < NEIGHBOUR_ROUNDS:
+                meeting = meeting.drop("component").join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
+                divided = (meeting.groupBy("gram").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
+                           .where("lo < hi").select("gram"))
+                meeting = cut_lineage(meeting.join(divided, "gram", "left_semi"))
     classes = found.withColumnRenamed("id", "first")
     return (sets.join(groups.select("name", "n", "first"), ["name", "n"], "left").join(classes, "first", "left")
             .select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"),
