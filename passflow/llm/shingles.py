@@ -16,8 +16,7 @@ over the whole corpus; then
 Groups that meet at one n-gram are not expanded into all pairs. Every set carries a
 sketch, the parity of its n-grams in each of 512 cells; where two sketches differ, so do
 the sets, which rules out nearly all pairs that aren't similar. First every set is compared
-with the most promising of its neighbours in its groups, twice, which joins most similar
-texts. Groups that have become one component drop out. In the others all sets outside the
+with a few of its neighbours in its groups, which joins most similar texts. Groups that have become one component drop out. In the others all sets outside the
 largest component are held against the rest, within the join, and what their sketches allow
 is compared. Links inside one component may stay untested, since they change no component.
 """
@@ -42,7 +41,6 @@ SLICES = 64
 #: Ids that may be broadcast at once, 8 MB.
 MOST_SENT = 1_000_000
 SKETCH_BITS = 512
-NEIGHBOUR_ROUNDS = 2
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -204,11 +202,21 @@ def _walk(percent: int):
     return run
 
 
-def _differing(percent: int) -> tuple[Column, Column]:
-    """In how many cells the sketches of ``x`` and ``y`` differ, and in how many n-grams similar sets of their sizes may."""
+def _differing() -> Column:
+    """In how many cells the sketches of ``x`` and ``y`` differ."""
     cells = [F.bit_count(F.col("x.sketch")[i].bitwiseXOR(F.col("y.sketch")[i])) for i in range(SKETCH_BITS // 64)]
+    return sum(cells[1:], cells[0])
+
+
+def _may_be_alike(percent: int) -> Column:
+    """Whether the sets ``x`` and ``y``, which meet at an n-gram, may be similar.
+
+    At the first n-gram that two sets share, all those before it are differences. Sets that are similar
+    pass there, whatever later n-grams say.
+    """
     total = F.col("x.n") + F.col("y.n")
-    return sum(cells[1:], cells[0]), total - 2 * F.ceil(percent * total / F.lit(100.0 + percent))
+    allowed = total - 2 * F.ceil(percent * total / F.lit(100.0 + percent))
+    return (F.col("x.at") + F.col("y.at") <= allowed) & (_differing() <= allowed)
 
 
 def _ids(pairs: DataFrame) -> DataFrame:
@@ -255,38 +263,34 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     groups = named.groupBy("name", "n").agg(F.min("id").alias("first"), F.first("front").alias("front"), F.first("sketch").alias("sketch"))
 
     same_gram = Window.partitionBy("gram")
-    shared = (groups.select(F.explode("front").alias("gram"), F.col("first").alias("id")).repartition("gram")
+    shared = (groups.select(F.posexplode("front").alias("at", "gram"), F.col("first").alias("id")).repartition("gram")
               .withColumn("met", F.count(F.lit(1)).over(same_gram)).where("met > 1").drop("met"))
-    meeting = cut_lineage(shared.join(groups.select(F.col("first").alias("id"), "n", "sketch", F.col("first").alias("component")), "id"))
-    differ, allowed = _differing(percent)
+    meeting = cut_lineage(shared.join(groups.select(F.col("first").alias("id"), F.col("n").cast("int").alias("n"), "sketch"), "id"))
+    alike = _may_be_alike(percent)
     least, greatest = F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")
-    member = F.struct("id", "n", "component", "sketch")
-    tested, found = None, None
-    for turn in range(NEIGHBOUR_ROUNDS + 1):
-        if turn < NEIGHBOUR_ROUNDS:
-            # Neighbours have about the same size, and are others in each group and round.
-            order = Window.partitionBy("gram").orderBy(F.floor(F.log2("n") * 8), F.xxhash64("id", "gram", F.lit(turn)))
-            beside = (meeting.select(member.alias("x"), F.lead(member).over(order).alias("y"))
-                      .where("x.component <> y.component").where(differ <= allowed))
-            pairs = beside.groupBy("x.id").agg(F.min_by(F.struct(least, greatest), F.struct(differ, "y.id")).alias("best")).select("best.*").distinct()
-        else:
-            sizes = meeting.groupBy("gram", "component").count().groupBy("gram").agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
-            x = meeting.join(sizes, "gram").where("component <> largest").drop("largest").alias("x")
-            pairs = x.join(meeting.alias("y").hint("shuffle_merge"), (F.col("x.gram") == F.col("y.gram")) & (F.col("x.component") != F.col("y.component"))
-                           & (differ <= allowed)).select(least, greatest).distinct()
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = cut_lineage(pairs)
-        tested = pairs if tested is None else tested.union(pairs)
-        links = cut_lineage(_verified(cut_lineage(_plausible(pairs, sets, percent)), docs, size, percent, common))
-        if found is None or not links.isEmpty():
-            # Earlier components stand for the links that made them.
-            found = components(links if found is None else links.union(found))
-            if turn < NEIGHBOUR_ROUNDS:
-                meeting = meeting.drop("component").join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
-                divided = (meeting.groupBy("gram").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
-                           .where("lo < hi").select("gram"))
-                meeting = cut_lineage(meeting.join(divided, "gram", "left_semi"))
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        return cut_lineage(_verified(cut_lineage(_plausible(pairs, sets, percent)), docs, size, percent, common))
+
+    # Neighbours have about the same size, and are others in each group.
+    member, order = F.struct("id", "n", "at", "sketch"), same_gram.orderBy(F.floor(F.log2("n") * 8), F.xxhash64("id", "gram"))
+    beside = meeting.select(member.alias("x"), F.lead(member).over(order).alias("y")).where(alike)
+    # The closest neighbours alone would leave a large group in many small clusters; two picked by hash tie those together.
+    ranks = [F.struct(_differing(), "y.id"), *[F.struct(F.xxhash64("x.id", "y.id", F.lit(i)), "y.id") for i in range(2)]]
+    chosen = beside.groupBy("x.id").agg(F.array(*[F.min_by(F.struct(least, greatest), rank) for rank in ranks]).alias("pairs"))
+    tested = cut_lineage(chosen.select(F.inline("pairs")).distinct())
+    found = components(linked(tested))
+
+    known = broadcast_if_small(found, MOST_SENT)
+    placed = meeting.join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    divided = (placed.groupBy("gram", "component").count().groupBy("gram")
+               .agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count(F.lit(1)).alias("parts")).where("parts > 1").drop("parts"))
+    x = placed.join(divided, "gram").where("component <> largest").alias("x")
+    across = x.join(placed.alias("y").hint("shuffle_merge"), (F.col("x.gram") == F.col("y.gram")) & (F.col("x.component") != F.col("y.component")) & alike)
+    links = linked(cut_lineage(across.select(least, greatest).distinct().join(tested, ["a", "b"], "left_anti")))
+    if not links.isEmpty():
+        # Earlier components stand for the links that made them.
+        found = components(links.union(found))
     classes = found.withColumnRenamed("id", "first")
     return (sets.join(groups.select("name", "n", "first"), ["name", "n"], "left").join(classes, "first", "left")
             .select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"),
