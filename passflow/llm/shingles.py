@@ -7,7 +7,7 @@ over the whole corpus; then
 1. texts with equal sets are put together, and one of them goes on;
 2. similar sets share an n-gram near the front, so sets meet by an equi-join on
    the first ``n - ceil(threshold * n) + 1`` n-grams of each;
-3. candidates whose fronts already differ too much are left out, the rest are compared by walking the partner sets as a prefix tree: in
+3. candidates whose sketches or fronts differ too much are left out, the rest are compared by walking the partner sets as a prefix tree: in
    sorted order, each set resumes from the overlap it shares with its
    predecessor, and a branch is left as soon as the remaining length cannot
    reach the threshold;
@@ -41,6 +41,8 @@ SLICES = 64
 #: Ids that may be broadcast at once, 8 MB.
 MOST_SENT = 1_000_000
 SKETCH_BITS = 512
+#: Sets beyond ``LONG`` n-grams fill that sketch; these have a wide one too, looked up for pairs only.
+LONG, WIDE_BITS = 500, 4096
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -131,10 +133,10 @@ def _ordered(grams: np.ndarray, common: np.ndarray) -> np.ndarray:
     return np.unique(key)
 
 
-def _sketch(own: np.ndarray) -> np.ndarray:
-    """For each of ``SKETCH_BITS`` cells whether an odd number of n-grams falls into it."""
-    cell = (mix(own * U(0x9FB21C651E98DF25)) >> U(40)).astype(np.int64) % SKETCH_BITS
-    return np.packbits((np.bincount(cell, minlength=SKETCH_BITS) & 1).astype(np.uint8)).view(np.int64)
+def _sketch(own: np.ndarray, bits: int) -> np.ndarray:
+    """For each of ``bits`` cells whether an odd number of n-grams falls into it."""
+    cell = (mix(own * U(0x9FB21C651E98DF25)) >> U(40)).astype(np.int64) % bits
+    return np.packbits((np.bincount(cell, minlength=bits) & 1).astype(np.uint8)).view(np.int64)
 
 
 def _needed(n: int, percent: int) -> int:
@@ -144,17 +146,18 @@ def _needed(n: int, percent: int) -> int:
 def _sets(size: int, percent: int, common: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n, names, fronts, sketches = [], [], [], []
+            n, names, fronts, sketches, wide = [], [], [], [], []
             for _, _, data, ends in packs(batch.column(1)):
                 for grams in ngrams(data, ends, size):
                     own = _ordered(grams, common)
                     n.append(len(own))
-                    sketches.append(_sketch(own))
+                    sketches.append(_sketch(own, SKETCH_BITS))
+                    wide.append(_sketch(own, WIDE_BITS) if len(own) > LONG else None)
                     names.append(int(mix(own * U(0xD1B54A32D192ED03)).sum().view(np.int64)) if len(own) else 0)
                     fronts.append(own[: len(own) - _needed(len(own), percent) + 1].view(np.int64) if len(own) else [])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(n, pa.int64()), pa.array(names, pa.int64()), pa.array(fronts, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64()))],
-                names=["id", "n", "name", "front", "sketch"])
+                [batch.column(0), pa.array(n, pa.int64()), pa.array(names, pa.int64()), pa.array(fronts, pa.list_(pa.int64())), *(pa.array(x, pa.list_(pa.int64())) for x in (sketches, wide))],
+                names=["id", "n", "name", "front", "sketch", "wide"])
     return run
 
 
@@ -224,17 +227,28 @@ def _ids(pairs: DataFrame) -> DataFrame:
     return broadcast_if_small(cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()), MOST_SENT)
 
 
+def _with_both(pairs: DataFrame, sets: DataFrame, column: str, how: str) -> DataFrame:
+    """``pairs`` with size and ``column`` of both sides."""
+    of = lambda side: sets.select(F.col("id").alias(side), F.col("n").alias(f"n_{side}"), F.col(column).alias(f"{column}_{side}"))
+    return pairs.join(of("a"), "a", how).join(of("b"), "b", how)
+
+
 def _plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs whose fronts alone don't differ in more n-grams than whole similar sets may.
+    """Pairs whose wide sketches and fronts don't differ in more n-grams than whole similar sets may.
 
-    Up to the smaller of their last n-grams both fronts are complete, so what only one of them holds there is a difference.
+    Short sets have no wide sketch and pass it. Up to the smaller of their last n-grams both
+    fronts are complete, so what only one of them holds there is a difference.
     """
-    fronts = sets.join(_ids(pairs), "id", "left_semi").select("id", "n", "front")
-    of = lambda side: fronts.select(F.col("id").alias(side), F.col("n").alias(f"n_{side}"), F.col("front").alias(f"front_{side}"))
-    both = pairs.join(of("a"), "a").join(of("b"), "b").withColumn("end", F.least(F.element_at("front_a", -1), F.element_at("front_b", -1)))
+    allowed = f"n_a + n_b - 2 * ceil({percent} * (n_a + n_b) / {100 + percent}.0D)"
+    wide = sets.where("wide is not null").join(_ids(pairs), "id", "left_semi")
+    left = cut_lineage(_with_both(pairs, wide, "wide", "left").where(f"""
+        wide_a is null or wide_b is null
+        or aggregate(zip_with(wide_a, wide_b, (x, y) -> bit_count(x ^ y)), 0, (s, x) -> s + x) <= {allowed}""").select("a", "b"))
+    fronts = sets.join(_ids(left), "id", "left_semi")
+    both = _with_both(left, fronts, "front", "inner").withColumn("end", F.least(F.element_at("front_a", -1), F.element_at("front_b", -1)))
     return both.where(f"""
         size(filter(front_a, x -> x <= end)) + size(filter(front_b, x -> x <= end)) - 2 * size(array_intersect(front_a, front_b))
-        <= n_a + n_b - 2 * ceil({percent} * (n_a + n_b) / {100 + percent}.0D)""").select("a", "b")
+        <= {allowed}""").select("a", "b")
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int, common: np.ndarray) -> DataFrame:
@@ -258,7 +272,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
     common = commonness(docs, size)
-    sets = cut_lineage(docs.mapInArrow(_sets(size, percent, common), "id long, n long, name long, front array<long>, sketch array<long>"))
+    sets = cut_lineage(docs.mapInArrow(_sets(size, percent, common), "id long, n long, name long, front array<long>, sketch array<long>, wide array<long>"))
     named = sets.where("n > 0 and id is not null")
     groups = named.groupBy("name", "n").agg(F.min("id").alias("first"), F.first("front").alias("front"), F.first("sketch").alias("sketch"))
 
