@@ -1,25 +1,46 @@
 """SentencePiece encoding and decoding as joins and folds.
 
-The words of all texts are encoded once each. A word's substrings up to the
-longest piece are joined to the piece table, which gives the lattice of pieces
-that fit it. The edges of a word are grouped, and a fold over its characters
+Texts are cut into fragments wherever no piece has the two neighbouring characters side by
+side; pieces never cross such a place, so every distinct fragment of the corpus is encoded once.
+A fragment's substrings up to the longest piece are joined to the piece table, which gives the
+lattice of pieces that fit it. The edges of a fragment are grouped, and a fold over its characters
 finds the path. Byte-pair models define that path by merges: the best-scored
 pair of neighbours first, the leftmost of equals. The sum of scores that a
 Viterbi path would maximise is defined for unigram models only and gives other
 pieces here, so the fold merges.
+
+The ids of the most frequent fragments are sent to all tasks, a bounded number. The other
+fragments of a text are looked up by a join, and reach it under a hash of the text; texts that
+share a hash get each other's fragments too, which does no harm.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+import uuid
+from collections import Counter
+from collections.abc import Callable, Iterator
+from itertools import chain, pairwise
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from passflow.llm.prints import with_row
+from passflow.session import checkpoint_root
+
 BLANK = "▁"
-#: Longer words, such as unbroken strings of code, are left to the library: a fold's steps grow with the square.
+#: Longer fragments, such as lines drawn with one character, are left to the library: a fold keeps them as bits of a number.
 LONGEST_FOLD = 48
+#: Fragments whose ids are sent to all tasks, about 10 MB.
+MOST_SENT = 200_000
+#: Words that a task remembers at once.
+MOST_KEPT = 400_000
+#: Texts cut at once.
+ROWS = 256
+PAIR_SLOTS = 1 << 22
 
 
 def _load(model_file: str):
@@ -38,10 +59,105 @@ def piece_table(spark: SparkSession, model_file: str) -> DataFrame:
     return spark.createDataFrame(rows, "piece string, id int, rank int")
 
 
-def _words(text: Column) -> Column:
+def _slots(codes: np.ndarray) -> np.ndarray:
+    """A slot for each pair of neighbours. Pairs that share one only leave some fragments longer."""
+    return (codes[:-1] * np.uint32(40503) ^ codes[1:]) & np.uint32(PAIR_SLOTS - 1)
+
+
+def _codes(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
+
+
+_WORD = re.compile(" *[^ ]+| +")
+
+
+def _words(text: str | None) -> list[str]:
     """Words with the blanks before them; no piece reaches from a word's end into the next blank."""
-    marked = F.concat(F.lit(BLANK), F.replace(text, F.lit(" "), F.lit(BLANK)))
-    return F.when(F.length(text) > 0, F.regexp_extract_all(marked, F.lit(f"{BLANK}*[^{BLANK}]+|{BLANK}+"), F.lit(0)))
+    return _WORD.findall(" " + text.replace(BLANK, " ")) if text else []
+
+
+class _Words(dict):
+    """What ``value`` makes of the fragments of each word, for the words seen lately."""
+
+    def __init__(self, joined: np.ndarray, value: Callable[[list[str]], object]):
+        self._inside = np.zeros(PAIR_SLOTS, bool)
+        self._inside[joined] = True
+        self._value = value
+
+    def fragments(self, words: list[str]) -> Iterator[list[str]]:
+        if not words:
+            return
+        text = "".join(words).replace(" ", BLANK)
+        cut = np.ones(len(text), bool)
+        cut[:-1] = ~self._inside[_slots(_codes(text))]
+        ends = np.cumsum([len(w) for w in words])
+        cut[ends - 1] = True
+        borders = np.flatnonzero(cut) + 1
+        found = [text[i:j] for i, j in pairwise([0, *borders.tolist()])]
+        for i, j in pairwise([0, *np.searchsorted(borders, ends, side="right").tolist()]):
+            yield found[i:j]
+
+    def learn(self, texts: list[list[str]]) -> None:
+        if len(self) > MOST_KEPT:
+            self.clear()
+        new = list(set().union(*texts) - self.keys())
+        self.update(zip(new, map(self._value, self.fragments(new))))
+
+
+def _counted(joined: np.ndarray):
+    """Fragments of one task's texts and how often they occur."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cutter, words = _Words(joined, len), Counter()
+
+        def counts() -> pa.RecordBatch:
+            total = Counter()
+            for n, own in zip(words.values(), cutter.fragments(list(words))):
+                for fragment in own:
+                    total[fragment] += n
+            words.clear()
+            return pa.RecordBatch.from_arrays([pa.array(total.keys(), pa.string()), pa.array(total.values(), pa.int64())], names=["word", "times"])
+
+        for batch in batches:
+            for at in range(0, len(batch), ROWS):
+                words.update(chain.from_iterable(map(_words, batch.column(0)[at : at + ROWS].to_pylist())))
+                if len(words) > MOST_KEPT:
+                    yield counts()
+        yield counts()
+    return run
+
+
+def _unsent(joined: np.ndarray, sent: dict[str, bytes]):
+    """For each text, under its key, the fragments that aren't in ``sent``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        missing = _Words(joined, lambda own: [f for f in own if f not in sent])
+        for batch in batches:
+            for at in range(0, len(batch), ROWS):
+                texts = [set(_words(t)) for t in batch.column(1)[at : at + ROWS].to_pylist()]
+                missing.learn(texts)
+                found = [{f for w in words for f in missing[w]} for words in texts]
+                keys = np.repeat(batch.column(0)[at : at + ROWS].to_numpy(), [len(x) for x in found])
+                yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array([*chain.from_iterable(found)], pa.string())], names=["key", "word"])
+    return run
+
+
+def _put_together(joined: np.ndarray, sent: dict[str, bytes]):
+    """Ids of whole texts, from ``sent`` and the fragments that came with each text."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        brought: dict[str, bytes] = {}
+        ids = _Words(joined, lambda own: b"".join([sent.get(f) or brought[f] for f in own]))
+        for batch in batches:
+            done = []
+            for at in range(0, len(batch), ROWS):
+                texts = [_words(t) for t in batch.column(1)[at : at + ROWS].to_pylist()]
+                brought.clear()
+                for f in chain.from_iterable(x or () for x in batch.column(2)[at : at + ROWS].to_pylist()):
+                    brought[f["word"]] = np.array(f["ids"], np.int32).tobytes()
+                ids.learn(texts)
+                done += [b"".join(map(ids.__getitem__, words)) for words in texts]
+            ends = np.cumsum([0, *(len(x) // 4 for x in done)])
+            values = pa.array(np.frombuffer(b"".join(done), np.int32))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)], names=["row", "ids"])
+    return run
 
 
 #: Merges over the borders of a word, kept as bits of a number. Each step takes the first piece, by rank and then place,
@@ -69,21 +185,22 @@ def _encoded_words(words: DataFrame, pieces: DataFrame, longest: int, first_byte
                     " + cast(conv(substring(hex(piece), 2 * j - 1, 2), 16, 10) as int))")
     one = F.col("size") == 1
     lattice = (spans.join(F.broadcast(pieces), "piece", "left").where("id is not null or size = 1")
-               .groupBy("word", "n").agg(
+               .groupBy("word", "n", "times").agg(
                    F.array_sort(F.collect_list(F.when(~one, F.struct("rank", "at", "size", "id")))).alias("edges"),
                    F.array_sort(F.collect_list(F.when(one, F.struct("at", F.when(F.col("id").isNotNull(), F.array("id")).otherwise(octets).alias("ids"))))).alias("letters")))
-    return lattice.withColumn("m", F.expr(_MERGED)).select("word", F.expr(_IDS).alias("ids"))
+    return lattice.withColumn("m", F.expr(_MERGED)).select("word", "times", F.expr(_IDS).alias("ids"))
 
 
 def encoded_texts(rows: DataFrame, model_file: str, text: str = "text") -> DataFrame:
     """Encode column ``text`` of ``rows`` with a byte-pair SentencePiece model.
 
     Returns all columns and ``ids``, as the library gives them without begin and end marks. Null and empty texts
-    have no ids. Words are told apart by position, so repeated rows and clashing names are no matter.
+    have no ids. Repeated rows stay, and columns of any name may come along; one named ``ids`` is replaced.
     """
-    model = _load(model_file)
-    pieces = piece_table(rows.sparkSession, model_file)
-    longest = max(len(model.id_to_piece(i)) for i in range(model.get_piece_size()) if not model.is_byte(i))
+    spark, model = rows.sparkSession, _load(model_file)
+    pieces = piece_table(spark, model_file)
+    whole = [model.id_to_piece(i) for i in range(model.get_piece_size()) if not model.is_byte(i)]
+    joined = np.unique(np.concatenate([_slots(_codes(p)) for p in whole]))
     proto, first_byte = model.serialized_model_proto(), model.piece_to_id("<0x00>")
 
     @F.pandas_udf("array<int>")
@@ -91,22 +208,30 @@ def encoded_texts(rows: DataFrame, model_file: str, text: str = "text") -> DataF
         import sentencepiece
 
         own = sentencepiece.SentencePieceProcessor(model_proto=proto)
+        # The model puts a blank before every text. A line feed, which is in no piece, keeps it apart.
+        before = len(own.encode("\n"))
         for some in words:
-            # The model puts a blank before every text, and a word has its own.
-            yield some.map(lambda w: own.encode(w[1:].replace(BLANK, " ")) if w[0] == BLANK else own.encode(w))
-
-    source = rows.select(F.struct(*[rows[c] for c in rows.columns]).alias("row"), F.monotonically_increasing_id().alias("nth"))
-    said = source.select("nth", F.posexplode(_words(F.col("row")[text])).alias("at", "word"))
-    # A word is little data but much work, so partitions are kept from being merged by size.
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    distinct = said.select("word").distinct().repartition(partitions, "word")
+            yield some.map(lambda w: own.encode("\n" + w.replace(BLANK, " "))[before:])
+
+    # A fragment is little data but much work, so partitions are kept from being merged by size.
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    distinct = (rows.select(text).mapInArrow(_counted(joined), "word string, times long")
+                .repartition(partitions, "word").groupBy("word").agg(F.sum("times").alias("times")))
     short = F.length("word") <= LONGEST_FOLD
-    encoded = (_encoded_words(distinct.where(short), pieces, longest, first_byte)
-               .union(distinct.where(~short).select("word", by_library("word"))))
-    ids = (said.join(encoded, "word").groupBy("nth")
-           .agg(F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("at", "ids"))), lambda w: w["ids"])).alias("ids")))
-    return (source.join(ids, "nth", "left")
-            .select(*[F.col("row")[c].alias(c) for c in rows.columns if c != "ids"], F.coalesce("ids", F.array().cast("array<int>")).alias("ids")))
+    folder = f"{checkpoint_root(spark)}/fragments-{uuid.uuid4().hex}"
+    (_encoded_words(distinct.where(short), pieces, max(map(len, whole)), first_byte)
+     .union(distinct.where(~short).select("word", "times", by_library("word"))).write.parquet(folder))
+    encoded = spark.read.parquet(folder)
+    frequent = encoded.orderBy(F.desc("times"), "word").limit(MOST_SENT).select("word", "ids").toArrow()
+    sent = {w: np.array(ids, np.int32).tobytes() for w, ids in zip(*(c.to_pylist() for c in frequent.columns))}
+
+    key = F.xxhash64(rows[text]).alias("key")
+    rare = rows.select(key, text).mapInArrow(_unsent(joined, sent), "key long, word string").distinct()
+    brought = rare.join(encoded, "word").groupBy("key").agg(F.collect_list(F.struct("word", "ids")).alias("brought"))
+    source = rows.select(F.struct(*[rows[c] for c in rows.columns]).alias("row"), key).join(brought, "key", "left")
+    source = source.select("row", F.col("row")[text].alias("text"), "brought")
+    return (source.mapInArrow(_put_together(joined, sent), with_row(source, "ids array<int>"))
+            .select(*[F.col("row")[c].alias(c) for c in rows.columns if c != "ids"], "ids"))
 
 
 def decoded(ids: Column, model_file: str) -> Column:

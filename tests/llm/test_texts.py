@@ -179,6 +179,19 @@ def test_sentencepiece_round_trip(spark, docs):
         assert r["ids"] == library.encode(r["text"] or "") and r["back"] == (r["text"] or "")
 
 
+@pytest.mark.parametrize("sent", [0, 3, 200_000])
+def test_pieces_of_texts_without_blanks(spark, monkeypatch, sent):
+    import sentencepiece
+
+    monkeypatch.setattr(pieces, "MOST_SENT", sent)
+    library = sentencepiece.SentencePieceProcessor(model_file=vocabulary("piece_bpe_32k.model"))
+    told = ["今日は天気がいいですね。" * 30, "在没有空格的文字中也要切分" * 20, "-" * 150, "a=" + "the" * 90 + "\n\n#!", "  two  blanks ", " ", "▁", "\n", None, "", "x\0y"]
+    rows = spark.createDataFrame([(i, t, "other") for i, t in enumerate(told * 2)], "key long, text string, ids string")
+    got = {r["key"]: r["ids"] for r in pieces.encoded_texts(rows, vocabulary("piece_bpe_32k.model")).collect()}
+    assert [got[i] for i in range(len(got))] == [library.encode(t or "") for t in told * 2]
+    assert pieces.encoded_texts(rows.limit(0), vocabulary("piece_bpe_32k.model")).count() == 0
+
+
 def test_every_whole_document_is_encoded(spark, docs, tmp_path):
     import sentencepiece
 
