@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -89,3 +90,15 @@ def cut_lineage(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df):
+    """Write a DataFrame as a compressed table in the checkpoint folder and read it back.
+
+    Cuts lineage like ``cut_lineage``. Suits large intermediate tables: they take
+    less room, and each later use reads only the columns it needs.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/table-{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
