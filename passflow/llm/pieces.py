@@ -17,7 +17,6 @@ share a hash get each other's fragments too, which does no harm.
 from __future__ import annotations
 
 import re
-import uuid
 from collections import Counter
 from collections.abc import Callable, Iterator
 from itertools import chain, pairwise
@@ -29,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passflow.llm.prints import with_row
-from passflow.session import checkpoint_root
+from passflow.session import stored
 
 BLANK = "▁"
 #: Longer fragments, such as lines drawn with one character, are left to the library: a fold keeps them as bits of a number.
@@ -218,10 +217,8 @@ def encoded_texts(rows: DataFrame, model_file: str, text: str = "text") -> DataF
     distinct = (rows.select(text).mapInArrow(_counted(joined), "word string, times long")
                 .repartition(partitions, "word").groupBy("word").agg(F.sum("times").alias("times")))
     short = F.length("word") <= LONGEST_FOLD
-    folder = f"{checkpoint_root(spark)}/fragments-{uuid.uuid4().hex}"
-    (_encoded_words(distinct.where(short), pieces, max(map(len, whole)), first_byte)
-     .union(distinct.where(~short).select("word", "times", by_library("word"))).write.parquet(folder))
-    encoded = spark.read.parquet(folder)
+    encoded = stored(_encoded_words(distinct.where(short), pieces, max(map(len, whole)), first_byte)
+                     .union(distinct.where(~short).select("word", "times", by_library("word"))))
     frequent = encoded.orderBy(F.desc("times"), "word").limit(MOST_SENT).select("word", "ids").toArrow()
     sent = {w: np.array(ids, np.int32).tobytes() for w, ids in zip(*(c.to_pylist() for c in frequent.columns))}
 

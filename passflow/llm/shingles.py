@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from passflow.functions.joins import broadcast_if_small
 from passflow.llm.components import components
 from passflow.llm.prints import Prints, U, mix, packs
-from passflow.session import cut_lineage
+from passflow.session import cut_lineage, stored
 
 BUCKETS = 1 << 20
 SLICES = 64
@@ -272,14 +272,14 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
     common = commonness(docs, size)
-    sets = cut_lineage(docs.mapInArrow(_sets(size, percent, common), "id long, n long, name long, front array<long>, sketch array<long>, wide array<long>"))
+    sets = stored(docs.mapInArrow(_sets(size, percent, common), "id long, n long, name long, front array<long>, sketch array<long>, wide array<long>"))
     named = sets.where("n > 0 and id is not null")
     groups = named.groupBy("name", "n").agg(F.min("id").alias("first"), F.first("front").alias("front"), F.first("sketch").alias("sketch"))
 
     same_gram = Window.partitionBy("gram")
     shared = (groups.select(F.posexplode("front").alias("at", "gram"), F.col("first").alias("id")).repartition("gram")
               .withColumn("met", F.count(F.lit(1)).over(same_gram)).where("met > 1").drop("met"))
-    meeting = cut_lineage(shared.join(groups.select(F.col("first").alias("id"), F.col("n").cast("int").alias("n"), "sketch"), "id"))
+    meeting = stored(shared.join(groups.select(F.col("first").alias("id"), F.col("n").cast("int").alias("n"), "sketch"), "id"))
     alike = _may_be_alike(percent)
     least, greatest = F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")
 
