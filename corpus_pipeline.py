@@ -34,14 +34,21 @@ def reject_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of documents that share 80 % of their five-word shingles, keep the one with the smallest id.
 
-    Of rows that repeat a ``doc_id`` one is kept.
+    Of rows that repeat both ``doc_id`` and text one is kept. Different texts under one ``doc_id`` are
+    documents of their own: they are compared under an id made from their text, larger than usual ids.
     """
-    found = shingles.near_duplicates(docs, size=5, percent=80)
+    own = "near_id"
+    while own in docs.columns:
+        own += "_"
     repeated = cut_lineage(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    named = docs.withColumn(own, F.col("doc_id").cast("long"))
     if not repeated.isEmpty():
-        once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-        docs = docs.join(repeated, "doc_id", "left_anti").unionByName(once)
-    return docs.join(found.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+        text_id = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2).bitwiseOR(F.lit(1 << 62))
+        once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).withColumn(own, text_id)
+        named = named.join(repeated, "doc_id", "left_anti").unionByName(once)
+    found = shingles.near_duplicates(named.select(F.col(own).alias("doc_id"), "text"), size=5, percent=80)
+    copies = found.where("doc_id <> component_id").select(F.col("doc_id").alias(own))
+    return named.join(copies, own, "left_anti").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
