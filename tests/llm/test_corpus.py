@@ -16,3 +16,14 @@ def test_a_repeated_row_is_kept_once_and_whole(spark):
     for _, stage in corpus_pipeline.STAGES[:3]:
         docs = stage(spark, docs, "")
     assert sorted(map(tuple, docs.collect()), key=str) == sorted([rows[0], *rows[2:]], key=str)
+
+
+def test_different_texts_under_one_id_stay(spark):
+    # Made-up texts. Id 1 stands for two of them, and one of those is also document 2.
+    one, two = (" ".join(f"{w}{i}" for i in range(60)) for w in "ab")
+    rows = [(1, one, 0), (1, two, 0), (1, two, 0), (2, one, 0), (None, one, 0), (3, None, 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, near_id int")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(str, kept.select("doc_id", "text").collect())) == sorted(
+        map(str, docs.select("doc_id", "text").where("doc_id > 1 or doc_id is null or text like 'b%'").distinct().collect()))
