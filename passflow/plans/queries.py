@@ -61,9 +61,7 @@ def decode_tap_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _land(spark: SparkSession, tables_dir: str, by: str) -> DataFrame:
     lake = _lake(spark, tables_dir)
     folder = lake.path("stream", f"taps_by_{by}")
-    stream = ST.read_tap_stream(spark, fmt="parquet", path=tables_dir,
-                                pathGlobFilter="tap_messages*.parquet", maxFilesPerTrigger="1")
-    query = ST.land_taps(ST.decode_taps(stream), folder, lake.path("stream", f"_checkpoint_{by}"), by=by)
+    query = ST.land_taps(ST.decode_taps(ST.follow_tap_messages(spark, tables_dir)), folder, lake.path("stream", f"_checkpoint_{by}"), by=by)
     query.awaitTermination()
     return spark.read.schema(J.landed_schema(by)).parquet(folder)
 

@@ -25,7 +25,7 @@ from passflow.session import cut_lineage, lake_root
 from passflow.sources.lake import replace_partitioned, replace_table
 from passflow.sources.tables import read_raw
 from passflow.streaming import counts as SC
-from passflow.streaming.taps import read_tap_stream
+from passflow.streaming.taps import follow_tap_messages
 
 # Stations of the closure study: all track between them is taken out of service.
 CLOSED_BETWEEN = (301009, 301010)
@@ -53,8 +53,7 @@ def live_station_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count entries and exits per station and quarter hour from the message stream."""
     lake = _lake(spark, tables_dir)
     path = lake.path("stream", "station_counts")
-    stream = read_tap_stream(spark, fmt="parquet", path=tables_dir, pathGlobFilter="tap_messages*.parquet", maxFilesPerTrigger="1")
-    SC.count_live(stream, path, lake.path("stream", "_checkpoint_station_counts")).awaitTermination()
+    SC.count_live(follow_tap_messages(spark, tables_dir), path, lake.path("stream", "_checkpoint_station_counts")).awaitTermination()
     return SC.current_counts(spark, path)
 
 

@@ -88,6 +88,12 @@ def read_tap_stream(spark: SparkSession, fmt: str = "kafka", path: str | None =
     return spark.readStream.format(fmt).schema(schemas.TAP_MESSAGES).options(**options).load(path)
 
 
+def follow_tap_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the table ``tap_messages`` of a folder, be it one file or a folder of files, about 128 MB at a time."""
+    # A pattern, since the file source takes no path of a single file.
+    return read_tap_stream(spark, fmt="parquet", path=f"{tables_dir.rstrip('/')}/tap_messages*.parquet", maxBytesPerTrigger=str(128 << 20))
+
+
 def land_taps(decoded: DataFrame, path: str, checkpoint: str, by: str = "trading",
               available_now: bool = True, query_name: str | None = None) -> StreamingQuery:
     """Append decoded taps to a Parquet folder partitioned by the event date

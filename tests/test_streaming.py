@@ -72,6 +72,20 @@ def test_landing_resumes_without_loss_or_repeats(spark):
     assert sorted(r.message_id for r in run().collect()) == [1, 2, 3, 4]
 
 
+def test_message_table_may_be_a_file_or_a_folder_of_files(spark):
+    # Made-up taps.
+    base = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
+    folder, single = os.path.join(base, "folder"), os.path.join(base, "single")
+    rows = [(i, 0, payload(f"000{i}", 1648886400000)) for i in range(1, 5)]
+    messages(spark, rows).repartition(3).write.parquet(os.path.join(folder, "tap_messages.parquet"))
+    os.makedirs(single)
+    messages(spark, rows).toPandas().to_parquet(os.path.join(single, "tap_messages.parquet"), coerce_timestamps="us")
+    for tables in (folder, single):
+        out = os.path.join(tables, "out")
+        ST.land_taps(ST.decode_taps(ST.follow_tap_messages(spark, tables)), out, os.path.join(tables, "chk")).awaitTermination()
+        assert sorted(r.message_id for r in spark.read.schema(landed_schema()).parquet(out).collect()) == [1, 2, 3, 4]
+
+
 def test_landing_by_arrival_date(spark):
     base = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
     source, sink, chk = (os.path.join(base, x) for x in ("in", "out", "chk"))
