@@ -6,7 +6,8 @@ over the whole corpus; then
 
 1. texts with equal sets are put together, and one of them goes on;
 2. similar sets share an n-gram near the front, so sets meet by an equi-join on
-   the first ``n - ceil(threshold * n) + 1`` n-grams of each;
+   the first ``n - ceil(threshold * n) + 1`` n-grams of each. Long sets meet at whole
+   parts instead (see ``_parts``), which texts that merely share a passage rarely do;
 3. candidates whose sketches or fronts differ too much are left out, the rest are compared by walking the partner sets as a prefix tree: in
    sorted order, each set resumes from the overlap it shares with its
    predecessor, and a branch is left as soon as the remaining length cannot
@@ -143,21 +144,61 @@ def _needed(n: int, percent: int) -> int:
     return -(-n * percent // 100)
 
 
+def _classes(percent: int) -> np.ndarray:
+    """Largest sizes of the classes of long sets, after ``LONG``: a similar larger set is in the same class or the next."""
+    tops = [LONG]
+    while tops[-1] < 1 << 40:
+        tops.append(max(tops[-1] + 1, tops[-1] * 100 // percent))
+    return np.array(tops)
+
+
+def _parts(own: np.ndarray, percent: int, tops: np.ndarray) -> np.ndarray:
+    """Keys at which a long set meets all similar ones.
+
+    Hashing deals the n-grams into parts. Similar sets differ in at most ``most`` n-grams, hence
+    in at most as many parts; all others are equal. The parts with the rarest n-grams are enough: leaving out the
+    last ``spare`` of them in one common order leaves at least one equal part in both sets. The number of parts depends on
+    the size class of a pair's smaller set, so a set has keys for its own class and for the one below.
+    """
+    at = int(np.searchsorted(tops, len(own)))
+    mixed = mix(own * U(0xC2B2AE3D27D4EB4F))
+    keys = []
+    for i in range(max(at - 1, 1), at + 1):
+        top = int(tops[i])
+        most = (top + top * 100 // percent) * (100 - percent) // (100 + percent)
+        spare = most // 8
+        part = ((mixed >> U(24)) % U(most + 1 + spare)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        first = np.flatnonzero(np.diff(part[order], prepend=-1))
+        name = part[order[first]].astype(np.uint64)
+        whole = np.add.reduceat(mix(mixed[order] + U(i)), first)
+        # ``own`` is in the global order, so each part's first n-gram is its rarest.
+        best = np.argsort(order[first])[: most + 1]
+        keys.append(mix(whole[best] + name[best] * U(0x9E3779B97F4A7C15)))
+        if len(best) <= most:
+            empty = np.setdiff1d(np.arange(most + 1 + spare), part)[: most + 1 - len(best)]
+            keys.append(mix(empty.astype(np.uint64) * U(0x9E3779B97F4A7C15) + U(i)))
+    return np.concatenate(keys).view(np.int64)
+
+
 def _sets(size: int, percent: int, common: np.ndarray):
+    tops = _classes(percent)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n, names, fronts, sketches, wide = [], [], [], [], []
+            n, names, fronts, parts, sketches, wide = [], [], [], [], [], []
             for _, _, data, ends in packs(batch.column(1)):
                 for grams in ngrams(data, ends, size):
                     own = _ordered(grams, common)
                     n.append(len(own))
                     sketches.append(_sketch(own, SKETCH_BITS))
                     wide.append(_sketch(own, WIDE_BITS) if len(own) > LONG else None)
+                    parts.append(_parts(own, percent, tops) if len(own) > LONG else [])
                     names.append(int(mix(own * U(0xD1B54A32D192ED03)).sum().view(np.int64)) if len(own) else 0)
                     fronts.append(own[: len(own) - _needed(len(own), percent) + 1].view(np.int64) if len(own) else [])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(n, pa.int64()), pa.array(names, pa.int64()), pa.array(fronts, pa.list_(pa.int64())), *(pa.array(x, pa.list_(pa.int64())) for x in (sketches, wide))],
-                names=["id", "n", "name", "front", "sketch", "wide"])
+                [batch.column(0), pa.array(n, pa.int64()), pa.array(names, pa.int64()), *(pa.array(x, pa.list_(pa.int64())) for x in (fronts, parts, sketches, wide))],
+                names=["id", "n", "name", "front", "parts", "sketch", "wide"])
     return run
 
 
@@ -180,7 +221,8 @@ def _walk(percent: int):
         probe_id, probe = None, None
         for batch in batches:
             links = []
-            for a, b, items in zip(*(batch.column(i).to_pylist() for i in range(3))):
+            for a, b, items in zip(*batch.columns):
+                a, b, items = a.as_py(), b.as_py(), items.as_buffer()
                 wide = np.zeros((len(items) // 6, 8), np.uint8)
                 wide[:, 2:] = np.frombuffer(items, np.uint8).reshape(-1, 6)
                 own = wide.view(">u8").ravel().astype(np.uint64)
@@ -272,12 +314,15 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
     common = commonness(docs, size)
-    sets = stored(docs.mapInArrow(_sets(size, percent, common), "id long, n long, name long, front array<long>, sketch array<long>, wide array<long>"))
+    sets = stored(docs.mapInArrow(_sets(size, percent, common), "id long, n long, name long, front array<long>, parts array<long>, sketch array<long>, wide array<long>"))
     named = sets.where("n > 0 and id is not null")
-    groups = named.groupBy("name", "n").agg(F.min("id").alias("first"), F.first("front").alias("front"), F.first("sketch").alias("sketch"))
+    groups = named.groupBy("name", "n").agg(F.min("id").alias("first"), *[F.first(c).alias(c) for c in ("front", "parts", "sketch")])
 
     same_gram = Window.partitionBy("gram")
-    shared = (groups.select(F.posexplode("front").alias("at", "gram"), F.col("first").alias("id")).repartition("gram")
+    # Sets up to this size may be similar to one that has no parts. Parts have no place in the order and stand at its start.
+    fronts = groups.where(F.col("n") <= LONG * 100 // percent).select(F.posexplode("front").alias("at", "gram"), F.col("first").alias("id"))
+    parts = groups.select(F.lit(0).alias("at"), F.explode("parts").alias("gram"), F.col("first").alias("id"))
+    shared = (fronts.union(parts).repartition("gram")
               .withColumn("met", F.count(F.lit(1)).over(same_gram)).where("met > 1").drop("met"))
     meeting = stored(shared.join(groups.select(F.col("first").alias("id"), F.col("n").cast("int").alias("n"), "sketch"), "id"))
     alike = _may_be_alike(percent)
