@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from passflow.functions.joins import broadcast_if_small
 from passflow.llm import packing, personal, quality, repeats, shingles
 from passflow.session import checkpoint_root, cut_lineage
 
@@ -47,7 +48,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
         once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).withColumn(own, text_id)
         named = named.join(repeated, "doc_id", "left_anti").unionByName(once)
     found = shingles.near_duplicates(named.select(F.col(own).alias("doc_id"), "text"), size=5, percent=80)
-    copies = found.where("doc_id <> component_id").select(F.col("doc_id").alias(own))
+    # Few ids go to the texts; the texts don't travel for them.
+    copies = broadcast_if_small(found.where("doc_id <> component_id").select(F.col("doc_id").alias(own)), shingles.MOST_SENT)
     return named.join(copies, own, "left_anti").select(*docs.columns)
 
 

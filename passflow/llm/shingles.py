@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from passflow.functions.joins import broadcast_if_small
 from passflow.llm.components import components
 from passflow.llm.prints import Prints, U, mix, packs
-from passflow.session import cut_lineage, stored
+from passflow.session import cut_lineage, scratch_table, stored
 
 BUCKETS = 1 << 20
 SLICES = 64
@@ -314,9 +314,20 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
     common = commonness(docs, size)
-    sets = stored(docs.mapInArrow(_sets(size, percent, common), "id long, n long, name long, front array<long>, parts array<long>, sketch array<long>, wide array<long>"))
+    sets = docs.mapInArrow(_sets(size, percent, common), "id long, n long, name long, front array<long>, parts array<long>, sketch array<long>, wide array<long>")
+    with scratch_table(sets.withColumn("row", F.monotonically_increasing_id())) as sets:
+        return cut_lineage(_grouped(sets, docs, size, percent, common))
+
+
+def _grouped(sets: DataFrame, docs: DataFrame, size: int, percent: int, common: np.ndarray) -> DataFrame:
+    """The result of ``near_duplicates`` from the ``sets`` of ``docs``; ``row`` tells apart rows that repeat an id."""
     named = sets.where("n > 0 and id is not null")
-    groups = named.groupBy("name", "n").agg(F.min("id").alias("first"), *[F.first(c).alias(c) for c in ("front", "parts", "sketch")])
+    copied = cut_lineage(named.groupBy("name", "n").agg(F.min(F.struct("id", "row")).alias("kept"), F.count(F.lit(1)).alias("copies"))
+                         .where("copies > 1").select("name", "n", F.col("kept.id").alias("first"), F.col("kept.row").alias("first_row")))
+    copied = broadcast_if_small(copied, MOST_SENT)
+    # Sets are much larger than their names, so they stay where they are and hear which of them are copies.
+    spare = cut_lineage(named.select("name", "n", "row").join(copied, ["name", "n"]).where("row <> first_row").select("row"))
+    groups = named.join(broadcast_if_small(spare, MOST_SENT), "row", "left_anti").withColumnRenamed("id", "first")
 
     same_gram = Window.partitionBy("gram")
     # Sets up to this size may be similar to one that has no parts. Parts have no place in the order and stand at its start.
@@ -351,6 +362,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         # Earlier components stand for the links that made them.
         found = components(links.union(found))
     classes = found.withColumnRenamed("id", "first")
-    return (sets.join(groups.select("name", "n", "first"), ["name", "n"], "left").join(classes, "first", "left")
+    return (sets.select("id", "n", "name").join(copied.drop("first_row"), ["name", "n"], "left").withColumn("first", F.coalesce("first", "id"))
+            .join(classes, "first", "left")
             .select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"),
-                    F.when(F.col("n") > 0, F.coalesce("component", "first")).otherwise(F.col("id")).alias("component_id")))
+                    F.when((F.col("n") > 0) & F.col("id").isNotNull(), F.coalesce("component", "first")).otherwise(F.col("id")).alias("component_id")))

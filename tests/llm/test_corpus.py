@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import glob
 import random
 
 import corpus_pipeline
+from passflow.llm import shingles
+from passflow.session import checkpoint_root
 
 
 def test_a_repeated_row_is_kept_once_and_whole(spark):
@@ -27,3 +30,14 @@ def test_different_texts_under_one_id_stay(spark):
     assert kept.columns == docs.columns
     assert sorted(map(str, kept.select("doc_id", "text").collect())) == sorted(
         map(str, docs.select("doc_id", "text").where("doc_id > 1 or doc_id is null or text like 'b%'").distinct().collect()))
+
+
+def test_finding_near_duplicates_leaves_no_sets_behind(spark):
+    # Made-up texts.
+    docs = spark.createDataFrame([(i, " ".join(f"{i // 2}w{j}" for j in range(40))) for i in range(20)], "doc_id long, text string")
+    tables = lambda: set(glob.glob(checkpoint_root(spark).removeprefix("file:") + "/table-*"))
+    before = tables()
+    found = shingles.near_duplicates(docs)
+    left = [spark.read.parquet(path) for path in tables() - before]
+    assert left and sum(t.count() for t in left if "front" in t.columns) == 0
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == {i: i // 2 * 2 for i in range(20)}
