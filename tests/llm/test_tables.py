@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pandas as pd
 
 from passflow.llm import chat, urls, vectors
 from passflow.llm.components import components
@@ -34,6 +35,29 @@ def test_near_vectors_equal_all_pairs(spark):
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i in range(len(x), len(x) + len(odd)))
 
 
+def test_one_task_compares_a_large_block_of_vectors():
+    # Made-up vectors, more than two tiles of them. Each visits its own cell.
+    rng = np.random.default_rng(2)
+    x = (rng.normal(size=(1500, 8))[np.arange(4500) % 1500] + rng.normal(size=(4500, 8)) * 0.1).astype(np.float32)
+    ids = np.arange(len(x))
+    rows = pd.DataFrame({"role": np.repeat([0, 1], len(x)), "id": np.tile(ids, 2), "copies": 1, "vector": [v.tobytes() for v in x] * 2})
+    got = vectors._join(0.9, np.float32)(rows)
+    wide = vectors.unit(x.astype(float))
+    linked = wide @ wide.T >= 0.9
+    np.fill_diagonal(linked, False)
+    counts = got[got["a"] == got["b"]].groupby("a")["n"].sum().reindex(ids, fill_value=0)
+    assert counts.tolist() == linked.sum(axis=1).tolist()
+    group = ids
+    while True:
+        least = np.minimum(group, np.where(linked, group, len(x)).min(axis=1))
+        if (least == group).all():
+            break
+        group = least
+    links = got[got["a"] != got["b"]]
+    # One link for each vector that isn't the first of its component.
+    assert len(links) == (group != ids).sum() and (group[links["a"]] == group[links["b"]]).all()
+
+
 def test_urls_and_reputation(spark):
     rows = ["http://A.Example.com/en/1?x", "https://www.example.com/en/", "http://b.net/es/", "http://bad.org/x", "no host", None, "http://good.org#t", "ftp://com"]
     pages = spark.createDataFrame([(i, u) for i, u in enumerate(rows)] + [(100 + i, f"http://{h}.org/{i}") for i in range(80) for h in (["bad", "good"][i % 2],)],
