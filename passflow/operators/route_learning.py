@@ -12,6 +12,8 @@ Then the two numbers are computed anew, until they stand still too.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -58,17 +60,46 @@ def settled_shares(pairs: pd.DataFrame, access: float, spread: float) -> tuple[p
     fit = np.where(logit[pair] > 0, -0.5 * ((late - access) / spread) ** 2, -np.inf)
     fit = np.exp(fit - fit.max(axis=1, keepdims=True))
     journeys = np.bincount(pair, n[:, 0], len(pairs))[:, None]
-    share = logit
+
+    def likely(share: np.ndarray, rows: np.ndarray, of: np.ndarray) -> np.ndarray:
+        """Journeys ``rows`` of the pairs ``of`` dealt over their routes."""
+        dealt = share[of] * fit[rows]
+        return dealt * (n[rows] / np.maximum(dealt.sum(axis=1, keepdims=True), 1e-300))
+
+    final, moving = logit.copy(), np.arange(len(pairs))
+    share, rows, of = logit, np.arange(len(pair)), pair
+    farthest = np.full((len(pairs), 1), 1e6)
     while True:
-        likely = share[pair] * fit
-        likely *= n / np.maximum(likely.sum(axis=1, keepdims=True), 1e-300)
-        taken = np.stack([np.bincount(pair, likely[:, k], len(pairs)) for k in range(width)], axis=1)
-        before, share = share, (PRIOR * logit + taken) / (PRIOR + journeys)
-        if np.abs(share - before).max() < _STILL:
+        def renewed(share: np.ndarray) -> np.ndarray:
+            dealt = likely(share, rows, of)
+            taken = np.stack([np.bincount(of, dealt[:, k], len(moving)) for k in range(width)], axis=1)
+            return (PRIOR * logit[moving] + taken) / (PRIOR + journeys[moving])
+
+        once = renewed(share)
+        move = once - share
+        still = np.abs(move).max(axis=1) < _STILL
+        final[moving[still]] = share[still]
+        if still.all():
             break
-    # The weights belong to the shares that are returned: those before the last step.
-    rows = pairs[["origin", "destination", "rank"]].assign(share=[s[:len(r)] for s, r in zip(before, pairs["rank"])])
-    return rows, np.array([likely.sum(), (likely * late).sum(), (likely * late ** 2).sum()])
+        # Only pairs that still move go on.
+        moving, share, once, move, farthest = moving[~still], share[~still], once[~still], move[~still], farthest[~still]
+        place = np.cumsum(~still) - 1
+        rows, of = rows[~still[of]], place[of[~still[of]]]
+        twice = renewed(once)
+        # Moves shrink slowly and evenly, so go at once where they lead. A pair whose shares move more there goes less far from then on, in the end step by step.
+        bend = twice - once - move
+        reach = np.linalg.norm(move, axis=1) / np.maximum(np.linalg.norm(bend, axis=1), 1e-300)
+        reach = np.clip(reach[:, None], 1, farthest)
+        least = PRIOR * logit[moving] / (PRIOR + journeys[moving])
+        far = np.maximum(share + 2 * reach * move + reach ** 2 * bend, least)
+        far /= far.sum(axis=1, keepdims=True)
+        after = renewed(far)
+        worse = (np.abs(after - far).max(axis=1) > np.abs(move).max(axis=1))[:, None]
+        share = np.where(worse, twice, after)
+        farthest = np.where(worse, np.maximum(1, reach / 4), farthest)
+    taken = likely(final, np.arange(len(pair)), pair)
+    rows = pairs[["origin", "destination", "rank"]].assign(share=[s[:len(r)] for s, r in zip(final, pairs["rank"])])
+    return rows, np.array([taken.sum(), (taken * late).sum(), (taken * late ** 2).sum()])
 
 
 def learned_route_shares(routes: DataFrame, legs: DataFrame, journeys: DataFrame, params: FlowParams = DEFAULT, max_rounds: int = 60) -> DataFrame:
@@ -93,12 +124,14 @@ def learned_route_shares(routes: DataFrame, legs: DataFrame, journeys: DataFrame
     if not n:
         return logit.select(*keys, "route_rank", F.lit(0).cast("long").alias("journeys"), "logit_share", F.col("logit_share").alias("share"),
                             *[F.lit(None).cast("double").alias(c) for c in ("access_seconds", "spread_seconds")])
-    blocks = pairs.withColumn("block", F.pmod(F.xxhash64(*keys), F.lit(-(-n // PAIRS_PER_TASK))))
+    # Dealt out once; each round works where the pairs are.
+    blocks = cut_lineage(pairs.repartition(-(-n // PAIRS_PER_TASK), *keys))
 
     def times(access: float, spread: float) -> np.ndarray:
-        def sums(block: pd.DataFrame) -> pd.DataFrame:
-            return pd.DataFrame([settled_shares(block, access, spread)[1]], columns=["w", "x", "xx"])
-        w, x, xx = blocks.groupBy("block").applyInPandas(sums, "w double, x double, xx double").agg(F.sum("w"), F.sum("x"), F.sum("xx")).first()
+        def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for block in batches:
+                yield pd.DataFrame([settled_shares(block, access, spread)[1]], columns=["w", "x", "xx"])
+        w, x, xx = blocks.mapInPandas(sums, "w double, x double, xx double").agg(F.sum("w"), F.sum("x"), F.sum("xx")).first()
         return np.array([x / w, max(LEAST_SPREAD, np.sqrt(max(0.0, xx / w - (x / w) ** 2)))])
 
     now, step = np.array(times(0.0, float(LONGEST))), None
@@ -117,10 +150,12 @@ def learned_route_shares(routes: DataFrame, legs: DataFrame, journeys: DataFrame
         raise SharesNotSettled(f"after {max_rounds} rounds access time and spread still move")
     access, spread = map(float, now)
 
-    def shares(block: pd.DataFrame) -> pd.DataFrame:
-        return settled_shares(block, access, spread)[0].explode(["rank", "share"]).rename(columns={"rank": "route_rank"}).astype({"route_rank": int, "share": float})
+    def shares(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for block in batches:
+            found = settled_shares(block, access, spread)[0].explode(["rank", "share"])
+            yield found.rename(columns={"rank": "route_rank"}).astype({"route_rank": int, "share": float})
 
-    learnt = blocks.groupBy("block").applyInPandas(shares, "origin int, destination int, route_rank int, share double")
+    learnt = blocks.mapInPandas(shares, "origin int, destination int, route_rank int, share double")
     counted = logit.join(pairs.select(*keys, F.col("total").alias("journeys")), keys, "left")
     return counted.join(learnt, [*keys, "route_rank"], "left").select(
         *keys, "route_rank", F.coalesce("journeys", F.lit(0)).alias("journeys"), "logit_share", F.coalesce("share", "logit_share").alias("share"),

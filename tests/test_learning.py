@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -66,6 +67,19 @@ def test_known_route_shares_are_recovered(spark):
     assert new == pytest.approx(access, abs=1) and np.sqrt(np.average((late - new) ** 2, weights=weight)) == pytest.approx(spread, abs=1)
 
 
+def test_shares_of_similar_routes_settle_in_few_steps(monkeypatch):
+    # Made-up journeys over two routes whose times hardly differ, so single steps are tiny.
+    times = np.arange(500, 900)
+    pair = pd.DataFrame({"origin": [1], "destination": [2], "rank": [[1, 2]], "duration": [[600.0, 700.0]], "logit": [[0.9, 0.1]], "seconds": [times.tolist()], "n": [[5] * 400]})
+    stack, steps = np.stack, []
+    monkeypatch.setattr(np, "stack", lambda *a, **k: steps.append(1) or stack(*a, **k))
+    share = np.array(RL.settled_shares(pair, 60.0, 300.0)[0]["share"][0])
+    assert len(steps) < 40
+    p = share * np.exp(-0.5 * ((times[:, None] - [660, 760]) / 300) ** 2)
+    anew = (10 * np.array([0.9, 0.1]) + 5 * (p / p.sum(axis=1, keepdims=True)).sum(axis=0)) / 2010
+    assert anew == pytest.approx(share, abs=1e-4)
+
+
 def test_without_journeys_the_logit_shares_stand(spark):
     routes, legs, journeys, _ = simulated(spark)
     got = RL.learned_route_shares(routes, legs, journeys.limit(0)).collect()
