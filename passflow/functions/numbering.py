@@ -21,9 +21,19 @@ from pyspark.sql import types as T
 
 DEFAULT_HOT_ROWS = 1_000_000
 PIECE_SECONDS = 3600
+ROWS_PER_TASK = 500_000
 SAMPLED_ROWS = 1000  # rows by which a key at the threshold shows up in the sample
 
 
+def dealt(df: DataFrame, keys: Sequence[str], source: DataFrame) -> DataFrame:
+    """``df`` dealt by ``keys`` so that a task gets about ``ROWS_PER_TASK`` rows, however large the table.
+
+    ``source`` is the table that ``df`` selects from; counting it is cheap where its files know their rows.
+    """
+    tasks = max(-(-source.count() // ROWS_PER_TASK), df.sparkSession.sparkContext.defaultParallelism)
+    return df.repartition(tasks, *keys)
+
+
 def _as_col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from passflow.functions.ids import text_id
-from passflow.functions.numbering import DEFAULT_HOT_ROWS, PIECE_SECONDS, split_hot
+from passflow.functions.numbering import DEFAULT_HOT_ROWS, PIECE_SECONDS, dealt, split_hot
 from passflow.functions.timecols import utc_date
 from passflow.operators.trips import ENTRY, EXIT
 
@@ -52,7 +52,7 @@ def completed_trips(taps: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFr
             .select("ticket_id", F.struct("trading_time", (F.col("transaction_event") == ENTRY).alias("enters"),
                                           text_id("station_id").alias("station_id")).alias("tap")))
     ordinary, hot = split_hot(kept, ["ticket_id"], hot_rows)
-    found = _ahead(ordinary.repartition("ticket_id").distinct(), ["ticket_id"])
+    found = _ahead(dealt(ordinary, ["ticket_id"], taps).distinct(), ["ticket_id"])
     if hot is not None:
         found = found.unionByName(_hot_ahead(hot.distinct()))
     recorded = F.coalesce(~F.col("next_tap.enters"), F.lit(False))
