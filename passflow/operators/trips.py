@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from passflow.functions.ids import text_id
-from passflow.functions.numbering import DEFAULT_HOT_ROWS, ordinal, bucketed_ordinal, split_hot
+from passflow.functions.numbering import DEFAULT_HOT_ROWS, bucketed_ordinal, dealt, ordinal, split_hot
 from passflow.functions.timecols import utc_date, window_start
 
 ENTRY = "21"
@@ -221,7 +221,8 @@ def duplicate_taps(raw: DataFrame) -> DataFrame:
     """Exact copies of gate records (resends) per trading date: how many
     distinct records were sent more than once and how many extra rows they
     add."""
-    copies = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    # Nearly all records are distinct, so counting them before they are dealt out would only fill memory.
+    copies = dealt(raw, raw.columns, raw).groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
     return (copies.groupBy(utc_date("trading_time").alias("trading_date"))
             .agg(F.count(F.lit(1)).alias("records"), F.sum(F.col("_n") - 1).cast("long").alias("extra_rows")))
 

@@ -8,6 +8,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from passflow.functions import numbering
 from passflow.functions.numbering import ordinal
 from passflow.operators import trips as P
 
@@ -121,3 +122,11 @@ def test_hot_ticket_gives_the_same_trips_as_ordinary_ones(spark):
     one, two = (P.pair_trips(taps, hot_rows=n) for n in (10_000, 10_000_000))
     assert one.count() == two.count() > 200_000
     assert one.exceptAll(two).isEmpty()
+
+
+def test_large_tap_tables_are_dealt_over_more_tasks(spark, monkeypatch):
+    # Made-up records: each of 300 stands once, each of 100 twice.
+    monkeypatch.setattr(numbering, "ROWS_PER_TASK", 10)
+    taps = spark.range(500).selectExpr("cast(id % 400 as string) as ticket_id", "timestamp '2026-03-04 08:00:00' as trading_time")
+    assert numbering.dealt(taps, ["ticket_id"], taps).rdd.getNumPartitions() == 50
+    assert [tuple(r)[1:] for r in P.duplicate_taps(taps).collect()] == [(100, 100)]
