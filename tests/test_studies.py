@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from passflow import schemas
 from passflow.operators import assignment as A
 from passflow.operators import closures as CL
+from passflow.operators import crowd_response
 from passflow.operators import journeys as JN
 from passflow.operators import merging as M
 from passflow.operators import ridership as RS
 from passflow.operators import routes as R
 from passflow.operators.crowd_response import FlowsNotSettled, crowded_assignment
+from passflow.session import cut_lineage
 from passflow.streaming import counts as SC
 
 from .test_streaming import messages, payload
@@ -105,6 +107,33 @@ def test_crowding_moves_passengers_until_costs_and_flows_agree(spark, net):
         crowded_assignment(*args, slots, trains, max_rounds=1)
 
 
+def test_crowded_demand_is_stored_once_per_pair_and_date(net, spark, monkeypatch):
+    slots, trains = fleet(spark, net, seats=300, capacity=630)
+    stored = []
+
+    def cut(df):
+        stored.append(cut_lineage(df))
+        return stored[-1]
+
+    monkeypatch.setattr(crowd_response, "cut_lineage", cut)
+
+    def flows(hours: float) -> dict:
+        start = F.timestamp_seconds(F.unix_seconds("start") + int(3600 * hours) + 60 * F.col("minute"))
+        demand = net["demand"].withColumn("minute", F.explode(F.sequence(F.lit(0), F.lit(199)))).withColumn("start", start)
+        rows = crowded_assignment(demand, net["corrected"], net["legs"], net["edges"], slots, trains).collect()
+        return {(r.start_time - dt.timedelta(hours=hours), r.start_station_id, r.end_station_id): (r.flow, r.crowd_degree) for r in rows}
+
+    morning = flows(0)
+    rides = 200 * net["demand"].join(net["legs"].where("not is_transfer"), ["origin", "destination"]).count()
+    assert max(df.count() for df in stored) < rides / 2
+    assert any(degree > 0 for _, degree in morning.values())
+    # Trips that ride past midnight, in many small blocks, crowd trains in the same way.
+    monkeypatch.setattr(crowd_response, "BLOCK_ROWS", 50)
+    monkeypatch.setattr(crowd_response, "ROWS", 7)
+    late = flows(14.75)
+    assert late.keys() == morning.keys() and all(late[k] == pytest.approx(morning[k]) for k in late)
+
+
 def test_without_crowding_flows_are_those_of_the_plain_assignment(spark, net):
     slots, trains = fleet(spark, net, seats=10_000, capacity=10_000)
     key = lambda r: (r.start_time, r.start_station_id, r.end_station_id)
