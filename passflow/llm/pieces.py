@@ -1,45 +1,42 @@
-"""SentencePiece encoding and decoding as joins and folds.
-
-Texts are cut into fragments wherever no piece has the two neighbouring characters side by
-side; pieces never cross such a place, so every distinct fragment of the corpus is encoded once.
-A fragment's substrings up to the longest piece are joined to the piece table, which gives the
-lattice of pieces that fit it. The edges of a fragment are grouped, and a fold over its characters
-finds the path. Byte-pair models define that path by merges: the best-scored
-pair of neighbours first, the leftmost of equals. The sum of scores that a
+"""SentencePiece encoding and decoding: pieces are looked up and merged by a fold.
+
+Byte-pair models define the pieces of a text by merges: of all neighbours that together
+are a piece, the best-scored pair first, the leftmost of equals. The sum of scores that a
 Viterbi path would maximise is defined for unigram models only and gives other
 pieces here, so the fold merges.
 
-The ids of the most frequent fragments are sent to all tasks, a bounded number. The other
-fragments of a text are looked up by a join, and reach it under a hash of the text; texts that
-share a hash get each other's fragments too, which does no harm.
+No piece reaches from a word's end into the next blank, so words are encoded each for
+itself. The piece table is small and goes to all tasks. There the neighbours in all new words are
+looked up in it together, and the words are merged side by side. A task remembers a bounded number
+of words. Texts and words stay where they are: nothing is shuffled.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Callable, Iterator
-from itertools import chain, pairwise
+from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from passflow.llm.prints import with_row
-from passflow.session import stored
+from passflow.llm.prints import Prints, with_row
 
 BLANK = "▁"
-#: Longer fragments, such as lines drawn with one character, are left to the library: a fold keeps them as bits of a number.
-LONGEST_FOLD = 48
-#: Fragments whose ids are sent to all tasks, about 10 MB.
+#: Words whose ids are sent to all tasks: the first pieces of the model, which are frequent words.
 MOST_SENT = 200_000
 #: Words that a task remembers at once.
 MOST_KEPT = 400_000
-#: Texts cut at once.
+#: Texts encoded at once.
 ROWS = 256
-PAIR_SLOTS = 1 << 22
+#: Longer words, such as drawn lines or texts without blanks, are merged one by one, which takes fewer steps for them.
+LONG = 64
+#: The rank of neighbours that are no piece together.
+NEVER = 1 << 30
 
 
 def _load(model_file: str):
@@ -48,146 +45,120 @@ def _load(model_file: str):
     return sentencepiece.SentencePieceProcessor(model_file=model_file)
 
 
-def piece_table(spark: SparkSession, model_file: str) -> DataFrame:
-    """``piece``, ``id`` and ``rank`` (0 is merged first) of every piece that text can hold."""
+def piece_table(model_file: str) -> pd.DataFrame:
+    """``piece``, ``id`` and ``rank`` (0 is merged first) of every piece that text can hold, by rank."""
     model = _load(model_file)
     size = range(model.get_piece_size())
     plain = [i for i in size if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
     ranks = {s: r for r, s in enumerate(sorted({model.get_score(i) for i in plain}, reverse=True))}
-    rows = pd.DataFrame([(model.id_to_piece(i), i, ranks[model.get_score(i)]) for i in plain], columns=["piece", "id", "rank"])
-    return spark.createDataFrame(rows, "piece string, id int, rank int")
-
-
-def _slots(codes: np.ndarray) -> np.ndarray:
-    """A slot for each pair of neighbours. Pairs that share one only leave some fragments longer."""
-    return (codes[:-1] * np.uint32(40503) ^ codes[1:]) & np.uint32(PAIR_SLOTS - 1)
-
-
-def _codes(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    rows = [(model.id_to_piece(i), i, ranks[model.get_score(i)]) for i in plain]
+    return pd.DataFrame(rows, columns=["piece", "id", "rank"]).sort_values("rank", kind="stable")
 
 
 _WORD = re.compile(" *[^ ]+| +")
 
 
 def _words(text: str | None) -> list[str]:
-    """Words with the blanks before them; no piece reaches from a word's end into the next blank."""
+    """Words with the blanks before them."""
     return _WORD.findall(" " + text.replace(BLANK, " ")) if text else []
 
 
-class _Words(dict):
-    """What ``value`` makes of the fragments of each word, for the words seen lately."""
-
-    def __init__(self, joined: np.ndarray, value: Callable[[list[str]], object]):
-        self._inside = np.zeros(PAIR_SLOTS, bool)
-        self._inside[joined] = True
-        self._value = value
+def _long_word(word: str, ranks: dict[str, int]) -> list[int]:
+    """Where the pieces of ``word`` begin.
 
-    def fragments(self, words: list[str]) -> Iterator[list[str]]:
+    A merge is due when its span holds exactly two pieces; spans that earlier merges broke are passed over.
+    """
+    n = len(word)
+    after, before = [*range(1, n + 1), n + 1], [*range(-1, n)]
+    due = [(ranks[pair], i, i + 2) for i in range(n - 1) if (pair := word[i : i + 2]) in ranks]
+    heapify(due)
+    while due:
+        _, start, end = heappop(due)
+        middle = after[start]
+        if middle >= end or after[middle] != end:
+            continue
+        after[start], after[middle], before[end] = end, n + 1, start
+        if start and (wider := word[before[start] : end]) in ranks:
+            heappush(due, (ranks[wider], before[start], end))
+        if end < n and (wider := word[start : after[end]]) in ranks:
+            heappush(due, (ranks[wider], start, after[end]))
+    borders = [0]
+    while after[borders[-1]] < n:
+        borders.append(after[borders[-1]])
+    return borders
+
+
+class _Pieces:
+    """The piece table, looked up by fingerprints of UTF-8 bytes."""
+
+    def __init__(self, table: pd.DataFrame, first_byte: int):
+        octets = [p.encode() for p in table["piece"]]
+        ends = np.cumsum([len(x) for x in octets])
+        keys = Prints(np.frombuffer(b"".join(octets), np.uint8)).of(np.concatenate([[0], ends[:-1]]), ends)
+        order = np.argsort(keys)
+        self._keys, self._id, self._rank = keys[order], table["id"].to_numpy()[order], table["rank"].to_numpy()[order]
+        self._ranks, self._first_byte = dict(zip(table["piece"], table["rank"].tolist())), first_byte
+
+    def _found(self, prints: Prints, start: np.ndarray, end: np.ndarray, value: np.ndarray, other: int) -> np.ndarray:
+        """``value`` of the pieces that stand from ``start`` to ``end``, ``other`` where there is none."""
+        keys = prints.of(start, end)
+        at = np.minimum(np.searchsorted(self._keys, keys), len(self._keys) - 1)
+        return np.where(self._keys[at] == keys, value[at], other)
+
+    def _merge(self, prints: Prints, start: np.ndarray, end: np.ndarray, word: np.ndarray, begins: np.ndarray) -> None:
+        """Merge the characters of all words at once, one merge a word and step; clears ``begins`` inside pieces."""
+        def ranked(i: np.ndarray) -> np.ndarray:
+            """Ranks of the pieces that symbols ``i`` make with the next ones."""
+            rank = np.full(len(i), NEVER)
+            same = np.flatnonzero(word[i] == word[np.minimum(i + 1, len(word) - 1)])
+            same = same[i[same] + 1 < len(word)]
+            rank[same] = self._found(prints, start[i[same]], end[i[same] + 1], self._rank, NEVER)
+            return rank
+
+        due = ranked(np.arange(len(start)))
+        while len(start):
+            first = np.flatnonzero(np.diff(word, prepend=-1))
+            best = np.minimum.reduceat(due << 32 | np.arange(len(due)), first)
+            merges = best >> 32 < NEVER
+            at = best[merges] & 0xFFFFFFFF
+            begins[start[at + 1]] = False
+            end[at] = end[at + 1]
+            left = np.repeat(merges, np.diff(first, append=len(word)))
+            left[at + 1] = False
+            at = (np.cumsum(left) - 1)[at]
+            start, end, word, due = start[left], end[left], word[left], due[left]
+            at = np.concatenate([at, at[at > 0] - 1])
+            due[at] = ranked(at)
+
+    def ids(self, words: list[str]) -> list[bytes]:
+        """Ids of each word, as the bytes of 32-bit numbers."""
         if not words:
-            return
-        text = "".join(words).replace(" ", BLANK)
-        cut = np.ones(len(text), bool)
-        cut[:-1] = ~self._inside[_slots(_codes(text))]
-        ends = np.cumsum([len(w) for w in words])
-        cut[ends - 1] = True
-        borders = np.flatnonzero(cut) + 1
-        found = [text[i:j] for i, j in pairwise([0, *borders.tolist()])]
-        for i, j in pairwise([0, *np.searchsorted(borders, ends, side="right").tolist()]):
-            yield found[i:j]
-
-    def learn(self, texts: list[list[str]]) -> None:
-        if len(self) > MOST_KEPT:
-            self.clear()
-        new = list(set().union(*texts) - self.keys())
-        self.update(zip(new, map(self._value, self.fragments(new))))
-
-
-def _counted(joined: np.ndarray):
-    """Fragments of one task's texts and how often they occur."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cutter, words = _Words(joined, len), Counter()
-
-        def counts() -> pa.RecordBatch:
-            total = Counter()
-            for n, own in zip(words.values(), cutter.fragments(list(words))):
-                for fragment in own:
-                    total[fragment] += n
-            words.clear()
-            return pa.RecordBatch.from_arrays([pa.array(total.keys(), pa.string()), pa.array(total.values(), pa.int64())], names=["word", "times"])
-
-        for batch in batches:
-            for at in range(0, len(batch), ROWS):
-                words.update(chain.from_iterable(map(_words, batch.column(0)[at : at + ROWS].to_pylist())))
-                if len(words) > MOST_KEPT:
-                    yield counts()
-        yield counts()
-    return run
-
-
-def _unsent(joined: np.ndarray, sent: dict[str, bytes]):
-    """For each text, under its key, the fragments that aren't in ``sent``."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        missing = _Words(joined, lambda own: [f for f in own if f not in sent])
-        for batch in batches:
-            for at in range(0, len(batch), ROWS):
-                texts = [set(_words(t)) for t in batch.column(1)[at : at + ROWS].to_pylist()]
-                missing.learn(texts)
-                found = [{f for w in words for f in missing[w]} for words in texts]
-                keys = np.repeat(batch.column(0)[at : at + ROWS].to_numpy(), [len(x) for x in found])
-                yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array([*chain.from_iterable(found)], pa.string())], names=["key", "word"])
-    return run
-
-
-def _put_together(joined: np.ndarray, sent: dict[str, bytes]):
-    """Ids of whole texts, from ``sent`` and the fragments that came with each text."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        brought: dict[str, bytes] = {}
-        ids = _Words(joined, lambda own: b"".join([sent.get(f) or brought[f] for f in own]))
-        for batch in batches:
-            done = []
-            for at in range(0, len(batch), ROWS):
-                texts = [_words(t) for t in batch.column(1)[at : at + ROWS].to_pylist()]
-                brought.clear()
-                for f in chain.from_iterable(x or () for x in batch.column(2)[at : at + ROWS].to_pylist()):
-                    brought[f["word"]] = np.array(f["ids"], np.int32).tobytes()
-                ids.learn(texts)
-                done += [b"".join(map(ids.__getitem__, words)) for words in texts]
-            ends = np.cumsum([0, *(len(x) // 4 for x in done)])
-            values = pa.array(np.frombuffer(b"".join(done), np.int32))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)], names=["row", "ids"])
-    return run
-
-
-#: Merges over the borders of a word, kept as bits of a number. Each step takes the first piece, by rank and then place,
-#: that reaches from border to border over exactly one other, and removes that one.
-_MERGED = """
-aggregate(sequence(2, n), shiftleft(2L, n) - 1, (m, step) -> m ^ coalesce(get(filter(transform(edges, e -> if(
-        shiftright(m, e.at) & shiftright(m, e.at + e.size) & 1 = 1, m & shiftleft(shiftleft(1L, e.size - 1) - 1, e.at + 1), 0L)),
-    inner -> inner <> 0 and inner & (inner - 1) = 0), 0), 0L))
-"""
-#: Pieces between the borders that are left.
-_IDS = """
-flatten(transform(filter(sequence(0, n - 1), i -> shiftright(m, i) & 1 = 1), i -> if(shiftright(m, i + 1) & 1 = 1,
-    get(letters, i).ids, array(get(filter(edges, e -> e.at = i and shiftright(m, i + e.size) & 1 = 1
-        and m & shiftleft(shiftleft(1L, e.size - 1) - 1, i + 1) = 0), 0).id))))
-"""
-
-
-def _encoded_words(words: DataFrame, pieces: DataFrame, longest: int, first_byte: int) -> DataFrame:
-    spans = (words.withColumn("n", F.length("word"))
-             .withColumn("at", F.explode(F.expr("sequence(0, n - 1)")))
-             .withColumn("size", F.explode(F.expr(f"sequence(1, least({longest}, n - at))")))
-             .withColumn("piece", F.expr("substring(word, at + 1, size)")))
-    # A character without a piece of its own becomes its bytes.
-    octets = F.expr(f"transform(sequence(1, octet_length(piece)), j -> {first_byte}"
-                    " + cast(conv(substring(hex(piece), 2 * j - 1, 2), 16, 10) as int))")
-    one = F.col("size") == 1
-    lattice = (spans.join(F.broadcast(pieces), "piece", "left").where("id is not null or size = 1")
-               .groupBy("word", "n", "times").agg(
-                   F.array_sort(F.collect_list(F.when(~one, F.struct("rank", "at", "size", "id")))).alias("edges"),
-                   F.array_sort(F.collect_list(F.when(one, F.struct("at", F.when(F.col("id").isNotNull(), F.array("id")).otherwise(octets).alias("ids"))))).alias("letters")))
-    return lattice.withColumn("m", F.expr(_MERGED)).select("word", "times", F.expr(_IDS).alias("ids"))
+            return []
+        words = [w.replace(" ", BLANK) for w in words]
+        data = np.frombuffer("".join(words).encode(), np.uint8)
+        chars = np.flatnonzero((data & 0xC0) != 0x80)
+        sizes = np.array([*map(len, words)])
+        upto = np.cumsum(sizes)
+        prints, begins = Prints(data), np.zeros(len(data), bool)
+        begins[chars] = True
+        for i in np.flatnonzero(sizes > LONG).tolist():
+            own = chars[upto[i] - sizes[i] : upto[i]]
+            begins[own] = False
+            begins[own[_long_word(words[i], self._ranks)]] = True
+        short = np.repeat(sizes <= LONG, sizes)
+        word = np.repeat(np.arange(len(words)), sizes)
+        self._merge(prints, chars[short], np.append(chars[1:], len(data))[short], word[short], begins)
+
+        start = np.flatnonzero(begins)
+        end = np.append(start[1:], len(data))
+        found = self._found(prints, start, end, self._id, -1)
+        # A character without a piece of its own becomes its bytes.
+        times = np.where(found < 0, end - start, 1)
+        ids = np.repeat(found, times).astype(np.int32)
+        ids[ids < 0] = data[np.repeat(found < 0, end - start)].astype(np.int32) + self._first_byte
+        ends = 4 * np.concatenate([[0], np.cumsum(times)])[np.searchsorted(start, np.append(chars, len(data))[upto])]
+        raw = ids.tobytes()
+        return [raw[i:j] for i, j in pairwise([0, *ends.tolist()])]
 
 
 def encoded_texts(rows: DataFrame, model_file: str, text: str = "text") -> DataFrame:
@@ -196,38 +167,28 @@ def encoded_texts(rows: DataFrame, model_file: str, text: str = "text") -> DataF
     Returns all columns and ``ids``, as the library gives them without begin and end marks. Null and empty texts
     have no ids. Repeated rows stay, and columns of any name may come along; one named ``ids`` is replaced.
     """
-    spark, model = rows.sparkSession, _load(model_file)
-    pieces = piece_table(spark, model_file)
-    whole = [model.id_to_piece(i) for i in range(model.get_piece_size()) if not model.is_byte(i)]
-    joined = np.unique(np.concatenate([_slots(_codes(p)) for p in whole]))
-    proto, first_byte = model.serialized_model_proto(), model.piece_to_id("<0x00>")
-
-    @F.pandas_udf("array<int>")
-    def by_library(words: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        import sentencepiece
-
-        own = sentencepiece.SentencePieceProcessor(model_proto=proto)
-        # The model puts a blank before every text. A line feed, which is in no piece, keeps it apart.
-        before = len(own.encode("\n"))
-        for some in words:
-            yield some.map(lambda w: own.encode("\n" + w.replace(BLANK, " "))[before:])
-
-    # A fragment is little data but much work, so partitions are kept from being merged by size.
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    distinct = (rows.select(text).mapInArrow(_counted(joined), "word string, times long")
-                .repartition(partitions, "word").groupBy("word").agg(F.sum("times").alias("times")))
-    short = F.length("word") <= LONGEST_FOLD
-    encoded = stored(_encoded_words(distinct.where(short), pieces, max(map(len, whole)), first_byte)
-                     .union(distinct.where(~short).select("word", "times", by_library("word"))))
-    frequent = encoded.orderBy(F.desc("times"), "word").limit(MOST_SENT).select("word", "ids").toArrow()
-    sent = {w: np.array(ids, np.int32).tobytes() for w, ids in zip(*(c.to_pylist() for c in frequent.columns))}
-
-    key = F.xxhash64(rows[text]).alias("key")
-    rare = rows.select(key, text).mapInArrow(_unsent(joined, sent), "key long, word string").distinct()
-    brought = rare.join(encoded, "word").groupBy("key").agg(F.collect_list(F.struct("word", "ids")).alias("brought"))
-    source = rows.select(F.struct(*[rows[c] for c in rows.columns]).alias("row"), key).join(brought, "key", "left")
-    source = source.select("row", F.col("row")[text].alias("text"), "brought")
-    return (source.mapInArrow(_put_together(joined, sent), with_row(source, "ids array<int>"))
+    table = piece_table(model_file)
+    pieces = _Pieces(table, _load(model_file).piece_to_id("<0x00>"))
+    frequent = [p.replace(BLANK, " ") for p in table["piece"][:MOST_SENT]]
+    sent = dict(zip(frequent, pieces.ids(frequent)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = dict(sent)
+        for batch in batches:
+            for at in range(0, len(batch), ROWS):
+                texts = [_words(t) for t in batch.column(1)[at : at + ROWS].to_pylist()]
+                if len(known) > MOST_KEPT:
+                    known = dict(sent)
+                new = list(set().union(*texts) - known.keys())
+                known.update(zip(new, pieces.ids(new)))
+                done = [b"".join(map(known.__getitem__, words)) for words in texts]
+                ends = np.cumsum([0, *(len(x) // 4 for x in done)])
+                values = pa.array(np.frombuffer(b"".join(done), np.int32))
+                yield pa.RecordBatch.from_arrays([batch.column(0)[at : at + ROWS], pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)],
+                                                 names=["row", "ids"])
+
+    source = rows.select(F.struct(*[rows[c] for c in rows.columns]).alias("row"), rows[text].alias("text"))
+    return (source.mapInArrow(run, with_row(source, "ids array<int>"))
             .select(*[F.col("row")[c].alias(c) for c in rows.columns if c != "ids"], "ids"))
 
 

@@ -192,6 +192,18 @@ def test_pieces_of_texts_without_blanks(spark, monkeypatch, sent):
     assert pieces.encoded_texts(rows.limit(0), vocabulary("piece_bpe_32k.model")).count() == 0
 
 
+def test_texts_are_encoded_where_they_are(spark):
+    import sentencepiece
+
+    model = vocabulary("piece_bpe_32k.model")
+    # Made-up texts: drawn lines and words of all lengths around the limit for long ones.
+    told = [f"{'=' * n} {'weather' * n}{'né😀' * (n % 5)}\n#{'-' * n}" for n in range(1, 80)]
+    encoded = pieces.encoded_texts(spark.createDataFrame([(t,) for t in told], "text string"), model)
+    assert "Exchange" not in encoded._jdf.queryExecution().toString()
+    library = sentencepiece.SentencePieceProcessor(model_file=model)
+    assert all(r["ids"] == library.encode(r["text"]) for r in encoded.collect())
+
+
 def test_every_whole_document_is_encoded(spark, docs, tmp_path):
     import sentencepiece
 
