@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from passflow.llm.prints import in_parts
 from passflow.llm.tokens import id_table, read_tokenizer, runs
 from passflow.session import cut_lineage
 
@@ -72,7 +73,7 @@ def _pieces(definition: str, capacity: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = id_table(definition)
         end = np.array([END_ID], "<u4").tobytes()
-        for batch in batches:
+        for batch in in_parts(batches, 1):
             rows, at = [], 0
             for some in runs(batch.column(1).to_pylist()):
                 for values in table.values(some):

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from passflow.llm.prints import with_row
+from passflow.llm.prints import in_parts, with_row
 from passflow.session import cut_lineage
 
 KINDS = ["email", "ip", "card", "phone", "secret", "local_phone"]
@@ -115,7 +115,7 @@ def votes(text: str, start: int, kind: int, end: int) -> int:
 
 def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     kind = pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64()), ("votes", pa.int32())]))
-    for batch in batches:
+    for batch in in_parts(batches, 1):
         rows = []
         for text in batch.column(1).to_pylist():
             base = base_spans(text or "")
@@ -210,7 +210,7 @@ def masked_documents(docs: DataFrame) -> DataFrame:
     stays = _trained(source.mapInArrow(_find, with_row(source, _FOUND)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches, 1):
             texts = []
             for text in batch.column(1).to_pylist():
                 base = base_spans(text or "")

@@ -73,3 +73,13 @@ def packs(column: pa.Array, size: int = 1 << 20) -> Iterator[tuple[int, int, np.
         last = max(first + 1, int(np.searchsorted(at, at[first] + size, side="right")) - 1)
         yield first, last, raw[at[first] : at[last]], at[first + 1 : last + 1] - at[first]
         first = last
+
+
+def in_parts(batches: Iterator[pa.RecordBatch], text: int, size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """``batches`` cut into runs of rows with about ``size`` bytes in column number ``text``.
+
+    A task then holds what it makes of a few rows, not of thousands of texts at once.
+    """
+    for batch in batches:
+        for first, last, _, _ in packs(batch.column(text), size):
+            yield batch.slice(first, last - first)

@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from passflow.llm.prints import Prints, U, mix, packs, with_row
+from passflow.llm.prints import Prints, U, in_parts, mix, packs, with_row
 
 PIECE = 32
 BLOCK = 16
@@ -110,7 +110,7 @@ def _ranges(length: int):
 def _triples(length: int):
     """Blocks of up to 16 starts as (left bytes, name of the core, right bytes)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches, 1):
             out: list[tuple] = []
             for key, text, places in zip(*(batch.column(i).to_pylist() for i in range(3))):
                 raw = text.encode()
@@ -153,7 +153,7 @@ def _spans(settled: list | None, starts: list | None, length: int) -> list[tuple
 
 def _cut(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches, 1):
             texts = batch.column(1).cast(pa.binary())
             kept, spans = [], []
             for i, (settled, starts) in enumerate(zip(batch.column(3).to_pylist(), batch.column(4).to_pylist())):

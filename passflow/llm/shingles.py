@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from passflow.functions.joins import broadcast_if_small
 from passflow.llm.components import components
-from passflow.llm.prints import Prints, U, mix, packs
+from passflow.llm.prints import Prints, U, in_parts, mix, packs
 from passflow.session import cut_lineage, scratch_table, stored
 
 BUCKETS = 1 << 20
@@ -185,7 +185,7 @@ def _sets(size: int, percent: int, common: np.ndarray):
     tops = _classes(percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches, 1):
             n, names, fronts, parts, sketches, wide = [], [], [], [], [], []
             for _, _, data, ends in packs(batch.column(1)):
                 for grams in ngrams(data, ends, size):
@@ -208,7 +208,7 @@ def _whole_sets(size: int, common: np.ndarray):
     An n-gram takes six bytes here. Two of a pair of long texts then look alike by chance once in millions of pairs.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches, 1):
             sets = [(_ordered(g, common)[::-1] >> U(15)).astype(">u8").view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
                     for _, _, data, ends in packs(batch.column(1)) for g in ngrams(data, ends, size)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["id", "items"])

@@ -9,6 +9,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from passflow.llm import packing, personal, pieces, quality, queries, repeats, shingles, tokens
@@ -192,6 +193,17 @@ def test_pieces_of_texts_without_blanks(spark, monkeypatch, sent):
     assert pieces.encoded_texts(rows.limit(0), vocabulary("piece_bpe_32k.model")).count() == 0
 
 
+def test_a_task_makes_few_sets_at_once():
+    # Made-up words, 4 MB of them.
+    told = [" ".join(f"w{i * j}" for j in range(500)) for i in range(1000)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(1000), pa.int64()), pa.array(told)], names=["id", "text"])
+    common = np.zeros(shingles.BUCKETS, np.uint8)
+    for step in (shingles._sets(5, 80, common), shingles._whole_sets(5, common)):
+        made = [*step(iter([batch]))]
+        assert max(x.num_rows for x in made) < 500
+        assert [i for x in made for i in x.column(0).to_pylist()] == [*range(1000)]
+
+
 def test_texts_are_encoded_where_they_are(spark):
     import sentencepiece
 
