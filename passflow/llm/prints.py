@@ -25,7 +25,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     if len(_POWERS.get("up", ())) < n:
-        size = max(n, 1 << 20)
+        size = max(n, 1 << 19)
         for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 2**64))):
             steps = np.full(size, base, np.uint64)
             steps[0] = 1
@@ -56,7 +56,7 @@ def with_row(df: DataFrame, ddl: str) -> T.StructType:
     return T.StructType([df.schema["row"], *T.StructType.fromDDL(ddl).fields])
 
 
-def packs(column: pa.Array, size: int = 1 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def packs(column: pa.Array, size: int = 1 << 18) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut a text column into runs of rows of about ``size`` bytes.
 
     Yields first row, row after the last, the run's UTF-8 bytes and each text's

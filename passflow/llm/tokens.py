@@ -28,8 +28,8 @@ _PIECE = re.compile(rf" ?[{_LETTER}]+|'(?:[stmd]|re|ve|ll)| ?[{_NUMBER}]+| ?[^{_
                     rf"|[{_BLANK}]+(?![^{_BLANK}])|[{_BLANK}]")
 #: Texts with other characters are left to the tokenizer library as a whole.
 _OTHER = re.compile("[^\x00-ɏ‐-‧‰-⁞]")
-#: Pieces that a worker remembers before it starts anew.
-MEMORY = 600_000
+#: Pieces that a worker remembers before it forgets all but those of its latest texts.
+MEMORY = 200_000
 
 
 def read_tokenizer(path: str) -> str:
@@ -80,9 +80,10 @@ class PieceTable:
         """For each text the values of its pieces, in order."""
         whole = [not self._alike or _OTHER.search(t) is not None or any(s in t for s in self._special) for t in texts]
         pieces = [[] if w else _PIECE.findall(t) for t, w in zip(texts, whole)]
-        if len(self._table) > MEMORY:
-            self._table = dict(self._fixed)
-        new = list(set().union(*pieces).difference(self._table))
+        seen = set().union(*pieces)
+        if len(self._table) > MEMORY + len(self._fixed):
+            self._table = self._fixed | {p: self._table[p] for p in seen if p in self._table}
+        new = list(seen.difference(self._table))
         for piece, got in zip(new, self._tokenizer.encode_batch(new, add_special_tokens=False)):
             self._table[piece] = self._value(got.ids)
         look = self._table.__getitem__

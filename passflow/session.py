@@ -117,4 +117,4 @@ def scratch_table(df):
     try:
         yield spark.read.schema(df.schema).parquet(path)
     finally:
-        spark.createDataFrame([], df.schema).write.mode("overwrite").parquet(path)
+        df.limit(0).write.mode("overwrite").parquet(path)
